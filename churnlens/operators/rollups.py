@@ -62,8 +62,9 @@ def activity_sums(logs: DataFrame, keys: list[str]) -> DataFrame:
     to 0.
     """
     counters = [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in PLAY_COUNTERS]
+    latest = [] if "date" in keys else [F.max("date").alias("date")]
     return logs.groupBy(*keys).agg(
-        F.max("date").alias("date"),
+        *latest,
         F.max("num_unq").alias("num_unq"),
         F.coalesce(F.sum(finite_or_null("total_secs")), F.lit(0.0)).alias("total_secs"),
         F.count(F.lit(1)).alias("rows"),

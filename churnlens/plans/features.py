@@ -85,6 +85,18 @@ def fit_anchor(labels: DataFrame, payments_by_account: DataFrame) -> AnchorDate:
     return AnchorDate(row["anchor_date"], int(row["accounts"]))
 
 
+def join_accounts(base: DataFrame, members: DataFrame, payments_by_account: DataFrame,
+                  activity_by_account: DataFrame, label: str | None = "is_churn",
+                  key: str = "msno") -> DataFrame:
+    """Accounts with every member row and their roll-ups, raw dates kept."""
+    head = [key] + ([label] if label else [])
+    accounts = base.select(*head)
+    member_rows = members.select(key, *MEMBER_COLUMNS).where(F.col(key).isNotNull())
+    return (accounts.join(member_rows, key, "left")
+            .join(payments_by_account, key, "left")
+            .join(activity_by_account, key, "left"))
+
+
 def assemble_features(base: DataFrame, members: DataFrame, payments_by_account: DataFrame,
                       activity_by_account: DataFrame, anchor: AnchorDate,
                       label: str | None = "is_churn", key: str = "msno") -> DataFrame:
@@ -94,11 +106,7 @@ def assemble_features(base: DataFrame, members: DataFrame, payments_by_account:
     one gets NULL member columns.  Nothing is filled or capped here.
     """
     head = [key] + ([label] if label else [])
-    accounts = base.select(*head)
-    member_rows = members.select(key, *MEMBER_COLUMNS).where(F.col(key).isNotNull())
-    joined = (accounts.join(member_rows, key, "left")
-              .join(payments_by_account, key, "left")
-              .join(activity_by_account, key, "left"))
+    joined = join_accounts(base, members, payments_by_account, activity_by_account, label, key)
     day_columns = {out: days_to_anchor(src, anchor.anchor_date) if anchor.anchor_date
                    else F.lit(None).cast("int") for src, out in DAY_FEATURES}
     return joined.withColumns(day_columns).select(*head, *FEATURE_COLUMNS)

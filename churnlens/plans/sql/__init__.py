@@ -65,3 +65,113 @@ SELECT max({valid_date_sql('membership_expire_date')}) AS anchor_date,
        CAST(count(*) AS BIGINT) AS accounts
 FROM pay WHERE msno IN (SELECT msno FROM churn_labels)
 """
+
+
+def _valid(column: str) -> str:
+    return f"({valid_date_sql(column)} IS NOT NULL)"
+
+
+SOURCE_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_keys, "
+    f"CAST(count(*) - count(DISTINCT msno) - max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
+    f"AS duplicate_key_rows FROM {t}"
+    for t in ("churn_labels", "score_requests", "member_profiles", "payments", "listening_logs"))
+
+INVALID_DATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, msno, CAST({c} AS BIGINT) AS value "
+    f"FROM {t} WHERE {c} IS NOT NULL AND NOT {_valid(c)}"
+    for t, c in (("member_profiles", "registration_init_time"), ("payments", "transaction_date"),
+                 ("payments", "membership_expire_date"), ("listening_logs", "date")))
+
+LABEL_COVERAGE_AUDIT_SQL = f"""
+WITH labelled AS (SELECT DISTINCT msno FROM churn_labels),
+logs AS (
+  SELECT msno, sum(coalesce(num_25, 0) + coalesce(num_50, 0) + coalesce(num_75, 0)
+                   + coalesce(num_985, 0) + coalesce(num_100, 0)) AS plays
+  FROM listening_logs WHERE {_valid('date')} GROUP BY msno)
+SELECT CAST(count(*) AS BIGINT) AS labelled_accounts,
+       CAST(count(*) FILTER (WHERE msno NOT IN (SELECT msno FROM member_profiles)) AS BIGINT) AS no_member_row,
+       CAST(count(*) FILTER (WHERE msno NOT IN (SELECT msno FROM payments)) AS BIGINT) AS no_payment,
+       CAST(count(*) FILTER (WHERE msno NOT IN (SELECT msno FROM logs)) AS BIGINT) AS no_log,
+       CAST(count(*) FILTER (WHERE msno IN (SELECT msno FROM logs WHERE plays = 0)) AS BIGINT) AS zero_plays
+FROM labelled
+"""
+
+AGE_VALUE_COUNTS_SQL = """
+SELECT m.bd AS bd, CAST(count(*) AS BIGINT) AS rows
+FROM churn_labels l JOIN member_profiles m ON m.msno = l.msno
+WHERE m.bd IS NOT NULL GROUP BY m.bd
+"""
+
+DATE_MAXIMA_SQL = f"""
+WITH pay AS ({PAYMENT_ROLLUP_SQL}),
+act AS ({ACTIVITY_ROLLUP_SQL}),
+joined AS (
+  SELECT m.registration_init_time, pay.transaction_date, pay.membership_expire_date, act.date
+  FROM churn_labels b
+  LEFT JOIN member_profiles m ON m.msno = b.msno
+  LEFT JOIN pay ON pay.msno = b.msno
+  LEFT JOIN act ON act.msno = b.msno)
+SELECT 'registration_init_time' AS column_name, max({valid_date_sql('registration_init_time')}) AS latest FROM joined
+UNION ALL SELECT 'transaction_date', max({valid_date_sql('transaction_date')}) FROM joined
+UNION ALL SELECT 'membership_expire_date', max({valid_date_sql('membership_expire_date')}) FROM joined
+UNION ALL SELECT 'date', max({valid_date_sql('date')}) FROM joined
+"""
+
+LISTENING_DAILY_TOTALS_SQL = f"""
+SELECT {valid_date_sql('date')} AS date, CAST(count(DISTINCT msno) AS BIGINT) AS accounts,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(sum(coalesce(num_25, 0) + coalesce(num_50, 0) + coalesce(num_75, 0)
+                + coalesce(num_985, 0) + coalesce(num_100, 0)) AS BIGINT) AS plays,
+       coalesce(sum(CASE WHEN NOT isnan(total_secs) THEN total_secs END), 0.0) AS total_secs
+FROM listening_logs WHERE {_valid('date')} GROUP BY date
+"""
+
+
+def _churn_rate_sql(*columns: str) -> str:
+    cols = ", ".join(columns)
+    return f"""
+WITH f AS ({ACCOUNT_FEATURES_SQL})
+SELECT {cols}, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE is_churn = 1) AS BIGINT) AS churned,
+       CAST(count(*) FILTER (WHERE is_churn = 1) AS DOUBLE) / count(*) AS churn_rate
+FROM f GROUP BY {cols}
+"""
+
+
+CHURN_RATE_BY_CITY_SQL = _churn_rate_sql("city")
+CHURN_RATE_BY_REGISTRATION_CHANNEL_SQL = _churn_rate_sql("registered_via")
+CHURN_RATE_BY_PLAN_DAYS_SQL = _churn_rate_sql("payment_plan_days")
+CHURN_RATE_BY_PAYMENT_METHOD_SQL = _churn_rate_sql("payment_method_id")
+CHURN_RATE_BY_RENEWAL_AND_CANCEL_SQL = _churn_rate_sql("is_auto_renew", "is_cancel")
+
+_FEATURE_TYPES = (
+    ("msno", "STRING"), ("is_churn", "INT"), ("city", "BIGINT"), ("registered_via", "BIGINT"),
+    ("payment_method_id", "BIGINT"), ("payment_plan_days", "BIGINT"),
+    ("plan_list_price", "BIGINT"), ("actual_amount_paid", "BIGINT"), ("is_auto_renew", "INT"),
+    ("is_cancel", "INT"), ("num_unq", "BIGINT"), ("total_secs", "DOUBLE"),
+    ("percent_25", "DOUBLE"), ("percent_50", "DOUBLE"), ("percent_100", "DOUBLE"),
+    ("registration_day", "INT"), ("transaction_day", "INT"), ("membership_expire_day", "INT"),
+    ("last_play_day", "INT"))
+
+FEATURE_MISSING_PROFILE_SQL = f"WITH f AS ({ACCOUNT_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "DOUBLE" else "") + ") AS BIGINT) AS missing FROM f"
+    for c, t in _FEATURE_TYPES)
+
+
+def _quarantine_condition(table: str) -> str:
+    dates = {"member_profiles": ["registration_init_time"],
+             "payments": ["transaction_date", "membership_expire_date"],
+             "listening_logs": ["date"]}.get(table, [])
+    parts = ["msno IS NULL", "msno = ''"] + [f"({c} IS NOT NULL AND NOT {_valid(c)})" for c in dates]
+    return " OR ".join(parts)
+
+
+INGEST_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(*) FILTER (WHERE NOT coalesce({_quarantine_condition(t)}, false)) AS BIGINT) AS rows_kept, "
+    f"CAST(count(*) FILTER (WHERE coalesce({_quarantine_condition(t)}, false)) AS BIGINT) AS rows_quarantined "
+    f"FROM {t}"
+    for t in ("churn_labels", "score_requests", "member_profiles", "payments", "listening_logs"))
