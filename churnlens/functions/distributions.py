@@ -70,3 +70,46 @@ def f_sf(stat: float, dfn: float, dfd: float) -> float:
         return 0.0
     x = dfd / (dfd + dfn * stat)
     return betainc_regularized(dfd / 2.0, dfn / 2.0, x)
+
+
+def _gamma_q(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma Q(a, x)."""
+    if x <= 0:
+        return 1.0
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        ap = a
+        for _ in range(1000):
+            ap += 1.0
+            term *= x / ap
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+    tiny = 1e-300
+    b = x + 1.0 - a
+    c = 1.0 / tiny
+    d = 1.0 / b
+    h = d
+    for i in range(1, 1000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = tiny if abs(d) < tiny else d
+        c = b + an / c
+        c = tiny if abs(c) < tiny else c
+        d = 1.0 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1.0) < 1e-16:
+            break
+    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+
+
+def chi2_sf(stat: float, dof: int) -> float:
+    """P(X > stat) for a chi-squared variable with ``dof`` degrees of freedom."""
+    if stat is None or math.isnan(stat):
+        return float("nan")
+    if dof == 1:
+        return chi2_sf_1dof(stat)
+    return _gamma_q(dof / 2.0, stat / 2.0)

@@ -175,3 +175,87 @@ INGEST_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
     f"CAST(count(*) FILTER (WHERE coalesce({_quarantine_condition(t)}, false)) AS BIGINT) AS rows_quarantined "
     f"FROM {t}"
     for t in ("churn_labels", "score_requests", "member_profiles", "payments", "listening_logs"))
+
+
+# ---------------------------------------------------------------------------
+# Cleaning chain, split and folds
+# ---------------------------------------------------------------------------
+
+_MODE_COLS = ("city", "registered_via", "payment_method_id", "payment_plan_days",
+              "is_auto_renew", "is_cancel")
+_MEAN_COLS = ("plan_list_price", "actual_amount_paid", "num_unq", "total_secs", "percent_25",
+              "percent_50", "percent_100", "registration_day", "transaction_day",
+              "membership_expire_day", "last_play_day")
+
+
+def _mode_filled_sql() -> str:
+    selects = ", ".join(
+        f"coalesce(f.{c}, (SELECT v FROM (SELECT {c} AS v, count(*) AS n FROM f "
+        f"WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY n DESC, v LIMIT 1))) AS {c}"
+        for c in _MODE_COLS)
+    rest = ", ".join(f"f.{c}" for c in _MEAN_COLS)
+    return f"SELECT f.msno, f.is_churn, {selects}, {rest} FROM f"
+
+
+def _mean_filled_sql() -> str:
+    mode = ", ".join(f"m.{c}" for c in _MODE_COLS)
+    means = ", ".join(
+        f"coalesce(CASE WHEN NOT isnan(CAST(m.{c} AS DOUBLE)) THEN CAST(m.{c} AS DOUBLE) END, "
+        f"(SELECT avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) FROM m)) AS {c}"
+        for c in _MEAN_COLS)
+    return f"SELECT m.msno, m.is_churn, {mode}, {means} FROM m"
+
+
+def _capped_sql() -> str:
+    mode = ", ".join(f"e.{c}" for c in _MODE_COLS)
+    caps = ", ".join(
+        f"CASE WHEN e.{c} < b.m_{c} - 3 * b.s_{c} THEN b.m_{c} - 3 * b.s_{c} "
+        f"WHEN e.{c} > b.m_{c} + 3 * b.s_{c} THEN b.m_{c} + 3 * b.s_{c} ELSE e.{c} END AS {c}"
+        for c in _MEAN_COLS)
+    bounds = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _MEAN_COLS)
+    return (f"SELECT e.msno, e.is_churn, {mode}, {caps} FROM e "
+            f"CROSS JOIN (SELECT {bounds} FROM e) b")
+
+
+MODE_IMPUTATION_SQL = f"WITH f AS ({ACCOUNT_FEATURES_SQL})\n{_mode_filled_sql()}"
+MEAN_IMPUTATION_SQL = (f"WITH f AS ({ACCOUNT_FEATURES_SQL}),\nm AS ({_mode_filled_sql()})\n"
+                       f"{_mean_filled_sql()}")
+CLEAN_FEATURES_SQL = (f"WITH f AS ({ACCOUNT_FEATURES_SQL}),\nm AS ({_mode_filled_sql()}),\n"
+                      f"e AS ({_mean_filled_sql()})\n{_capped_sql()}")
+OUTLIER_CAPPING_SQL = CLEAN_FEATURES_SQL
+
+
+def _hash_sql(expr: str) -> str:
+    return f"CAST(concat('0x', substr(md5({expr}), 1, 8)) AS BIGINT)"
+
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH f AS ({ACCOUNT_FEATURES_SQL})
+SELECT msno, is_churn, {_hash_sql("concat('0:', msno)")} / 4294967296.0 < 0.3 AS is_test FROM f
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH f AS ({ACCOUNT_FEATURES_SQL}),
+t AS (SELECT * FROM f WHERE NOT ({_hash_sql("concat('0:', msno)")} / 4294967296.0 < 0.3)),
+acc AS (SELECT DISTINCT msno, is_churn FROM t),
+r AS (SELECT msno, is_churn,
+             CAST((row_number() OVER (PARTITION BY is_churn
+                  ORDER BY {_hash_sql("concat('0:', msno)")}, msno) - 1) % 10 AS INTEGER) AS fold
+      FROM acc)
+SELECT t.msno, t.is_churn, r.fold FROM t JOIN r ON r.msno = t.msno AND r.is_churn = t.is_churn
+"""
+
+_SUMMARY_COLS = ("is_churn",) + _MODE_COLS + _MEAN_COLS
+
+FEATURE_SUMMARY_SQL = (
+    f"WITH f AS ({ACCOUNT_FEATURES_SQL}),\nm AS ({_mode_filled_sql()}),\n"
+    f"e AS ({_mean_filled_sql()}),\nc AS ({_capped_sql()})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{col}' AS column_name, CAST(count({col}) AS BIGINT) AS count, "
+        f"avg(CAST({col} AS DOUBLE)) AS mean, stddev_samp(CAST({col} AS DOUBLE)) AS std, "
+        f"CAST(min({col}) AS DOUBLE) AS min, "
+        f"quantile_cont(CAST({col} AS DOUBLE), 0.25) AS q25, "
+        f"quantile_cont(CAST({col} AS DOUBLE), 0.5) AS q50, "
+        f"quantile_cont(CAST({col} AS DOUBLE), 0.75) AS q75, "
+        f"CAST(max({col}) AS DOUBLE) AS max FROM c"
+        for col in _SUMMARY_COLS))
