@@ -1,0 +1,130 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), grown as level-wise jobs.
+
+All trees of the forest grow together.  The training rows are replicated
+once per tree (no resampling), and each level takes two aggregate jobs:
+
+1. per (tree, node): row count, churned rows, and the minimum and maximum of
+   every feature;
+2. per candidate split: class counts on the left side.  Each splittable node
+   draws floor(sqrt(d)) non-constant features and one uniform threshold
+   between the node's minimum and maximum of each; the candidates are a
+   small broadcast table joined to the rows by (tree, node).
+
+The driver keeps only per-node numbers and picks the candidate with the
+lowest weighted Gini impurity.  Nodes that are pure, or cannot be split,
+become leaves whose value is their share of churned rows; the forest's
+probability is the mean leaf value.  Random draws are seeded per (tree,
+level), so the same input and seed give the same forest.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import TypeConverters
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnlens.models.treeutil import TreeBuilder, apply_ensemble
+from churnlens.operators.stages import StageEstimator, StageModel, param
+from churnlens.session import checkpoint_dir
+
+
+class ExtraTrees(StageEstimator):
+    n_estimators = param("n_estimators", "number of trees", TypeConverters.toInt)
+    max_features = param("max_features", "candidate features per node (0: floor(sqrt(d)))",
+                         TypeConverters.toInt)
+    seed = param("seed", "random seed", TypeConverters.toInt)
+    checkpoint_every = param("checkpoint_every", "levels between lineage cuts",
+                             TypeConverters.toInt)
+
+    def __init__(self, **kwargs):
+        super().__init__(**kwargs)
+        self._setDefault(n_estimators=100, max_features=0, seed=0, checkpoint_every=8)
+
+    def _fit(self, df: DataFrame) -> "ExtraTreesModel":
+        checkpoint_dir(df.sparkSession)
+        d = len(df.select("features").first()[0])
+        k = self.value("max_features") or max(1, int(math.floor(math.sqrt(d))))
+        n_trees, seed = self.value("n_estimators"), self.value("seed")
+        builders = [TreeBuilder() for _ in range(n_trees)]
+        for b in builders:
+            b.new_node()
+        rows = (df.select(vector_to_array("features").alias("x"),
+                          F.col("label").cast("double").alias("y"))
+                .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+                .withColumn("node", F.lit(0)).cache())
+        level = 0
+        while True:
+            stats = rows.groupBy("tree", "node").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"),
+                *[F.min(F.col("x")[j]).alias(f"lo{j}") for j in range(d)],
+                *[F.max(F.col("x")[j]).alias(f"hi{j}") for j in range(d)]).collect()
+            if not stats:
+                break
+            candidates, node_info = [], {}
+            for r in sorted(stats, key=lambda r: (r["tree"], r["node"])):
+                t, node, n, pos = r["tree"], r["node"], r["n"], r["pos"]
+                node_info[(t, node)] = (n, pos)
+                usable = [j for j in range(d) if r[f"hi{j}"] > r[f"lo{j}"]]
+                if n < 2 or pos == 0 or pos == n or not usable:
+                    continue
+                rng = np.random.default_rng([seed, t, level, node])
+                chosen = rng.choice(usable, size=min(k, len(usable)), replace=False)
+                for j in sorted(int(c) for c in chosen):
+                    lo, hi = r[f"lo{j}"], r[f"hi{j}"]
+                    thr = float(lo + (hi - lo) * rng.random())
+                    if thr >= hi:
+                        thr = lo
+                    candidates.append((t, node, j, thr))
+            for (t, node), (n, pos) in node_info.items():
+                builders[t].leaf(node, pos / n)
+            if not candidates:
+                break
+            spark = df.sparkSession
+            cands = spark.createDataFrame(candidates, "tree int, node int, feature int, thr double")
+            sides = (rows.join(F.broadcast(cands), ["tree", "node"])
+                     .where(F.element_at("x", F.col("feature") + 1) <= F.col("thr"))
+                     .groupBy("tree", "node", "feature", "thr")
+                     .agg(F.count(F.lit(1)).alias("nl"), F.sum("y").alias("pl")).collect())
+            left = {(r["tree"], r["node"], r["feature"]): (r["nl"], r["pl"]) for r in sides}
+            best = {}
+            for t, node, j, thr in candidates:
+                n, pos = node_info[(t, node)]
+                nl, pl = left.get((t, node, j), (0, 0.0))
+                nr, pr = n - nl, pos - pl
+                if nl == 0 or nr == 0:
+                    continue
+                imp = nl * 2 * (pl / nl) * (1 - pl / nl) + nr * 2 * (pr / nr) * (1 - pr / nr)
+                if (t, node) not in best or imp < best[(t, node)][0]:
+                    best[(t, node)] = (imp, j, thr)
+            if not best:
+                break
+            splits = []
+            for (t, node), (_, j, thr) in sorted(best.items()):
+                l_id, r_id = builders[t].split(node, j, thr)
+                splits.append((t, node, j, thr, l_id, r_id))
+            table = spark.createDataFrame(
+                splits, "tree int, node int, feature int, thr double, l int, r int")
+            nxt = (rows.join(F.broadcast(table), ["tree", "node"])
+                   .withColumn("node", F.when(F.element_at("x", F.col("feature") + 1)
+                                              <= F.col("thr"), F.col("l")).otherwise(F.col("r")))
+                   .select("x", "y", "tree", "node"))
+            level += 1
+            nxt = nxt.checkpoint() if level % self.value("checkpoint_every") == 0 else nxt.cache()
+            nxt.count()
+            rows.unpersist()
+            rows = nxt
+        rows.unpersist()
+        return ExtraTreesModel(trees=[b.to_dict() for b in builders])
+
+
+class ExtraTreesModel(StageModel):
+    trees = param("trees", "node arrays of every tree")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        prob = apply_ensemble(vector_to_array("features"), self.value("trees"), "mean")
+        return df.withColumn("probability", prob).withColumn(
+            "prediction", (F.col("probability") > 0.5).cast("double"))

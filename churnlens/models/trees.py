@@ -140,7 +140,7 @@ class RealAdaBoost(StageEstimator):
     def _fit(self, df: DataFrame) -> "RealAdaBoostModel":
         checkpoint_dir(df.sparkSession)
         n = df.count()
-        rows = df.select("features", "label").withColumn("_w", F.lit(1.0 / n))
+        rows = df.select("features", "label").withColumn("_w", F.lit(1.0))
         trees = []
         lr = self.value("learning_rate")
         for r in range(self.value("n_estimators")):
@@ -160,7 +160,11 @@ class RealAdaBoost(StageEstimator):
             rows = (scored.withColumn("_w", F.col("_w") * F.exp(-0.5 * lr * y_log_p))
                     .select("features", "label", "_w"))
             total = rows.agg(F.sum("_w")).first()[0]
-            rows = rows.withColumn("_w", F.col("_w") / F.lit(total)).checkpoint()
+            # Normalise; the floor keeps rows that are fitted very well from underflowing to a
+            # zero weight, which would leave leaves without any weight at all.
+            # Weights are kept with mean 1 (the scale does not change a tree).
+            rows = rows.withColumn("_w", F.greatest(F.col("_w") * F.lit(n / total),
+                                                    F.lit(1e-8))).checkpoint()
         out = RealAdaBoostModel(rounds=len(trees), learning_rate=lr)
         out.trees = trees
         return out
