@@ -18,8 +18,6 @@ few rounds so that the lineage stays short.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
@@ -102,16 +100,23 @@ class NewtonBoosting(StageEstimator):
                 for node, (j, b) in splits.items():
                     left, right = builder.split(ids[node], j, cuts[j][b])
                     ids[2 * node], ids[2 * node + 1] = left, right
-                cur = cur.withColumn("node", reduce(
-                    lambda acc, kv: acc.when(F.col("node") == kv[0], 2 * F.col("node") + (
-                        F.element_at("b", kv[1][0] + 1) > kv[1][1]).cast("int")),
-                    splits.items(), F).otherwise(F.col("node")))
+                # A join with the level's (small, broadcast) split table keeps the node
+                # expression flat instead of nesting one CASE per level.
+                table = spark.createDataFrame([(n, j, b) for n, (j, b) in splits.items()],
+                                              "node int, sf int, sb int")
+                cur = (cur.join(F.broadcast(table), "node", "left")
+                       .withColumn("node", F.when(F.col("sf").isNull(), F.col("node"))
+                                   .otherwise(2 * F.col("node") + (
+                                       F.element_at("b", F.col("sf") + 1) > F.col("sb"))
+                                       .cast("int")))
+                       .drop("sf", "sb"))
             for node, w in leaves.items():
                 builder.leaf(ids[node], eta * w)
             trees.append(builder.to_dict())
-            update = reduce(lambda acc, kv: acc.when(F.col("node") == kv[0], F.lit(eta * kv[1])),
-                            leaves.items(), F).otherwise(F.lit(0.0))
-            nxt = cur.select("b", "y", (F.col("m") + update).alias("m"))
+            weights = spark.createDataFrame([(n, eta * w) for n, w in leaves.items()],
+                                            "node int, lw double")
+            nxt = (cur.join(F.broadcast(weights), "node", "left")
+                   .select("b", "y", (F.col("m") + F.coalesce(F.col("lw"), F.lit(0.0))).alias("m")))
             nxt = (nxt.checkpoint() if (rnd + 1) % self.value("checkpoint_every") == 0
                    else nxt.cache())
             nxt.count()
