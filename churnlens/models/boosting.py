@@ -1,30 +1,38 @@
 """Second-order gradient boosting of trees on log loss (Chen and Guestrin, 2016).
 
-Each round grows one tree of depth at most ``max_depth`` on the gradient g =
-p - y and curvature h = p(1 - p) of the current scores.  Features are cut
-into ``max_bins`` quantile bins once, before training; each level of a tree
-is one aggregate job that builds (node, feature, bin) histograms of g and h,
-turns them into left-side running sums with a window per (node, feature),
-scores every candidate split by its gain
+Each round grows one tree of depth at most ``max_depth`` on the gradient
+g = p - y and curvature h = p(1 - p) of the current scores.  Features are cut
+into ``max_bins`` quantile bins once.  Each level of a tree is one pass over
+the cached rows: every partition walks its rows down the partial tree and
+builds (node, feature, bin) histograms of g and h with NumPy; a keyed Spark
+aggregate adds the partitions' histograms, whose size is bounded by nodes x
+features x bins whatever the number of rows.  The driver scores every split
+by
 
     GL^2 / (HL + l2) + GR^2 / (HR + l2) - G^2 / (H + l2)
 
-and keeps the best split per node (children need a curvature of at least
-``min_child_weight``).  Only one row per node reaches the driver.  A leaf's
-weight is -G / (H + l2), shrunk by ``eta``; scores start at 0 (probability
-0.5).  The training rows are cached between rounds and checkpointed every
-few rounds so that the lineage stays short.
+keeps the best per node (each child needs a curvature of at least
+``min_child_weight``) and gives a leaf the weight -G / (H + l2), shrunk by
+``eta``.  Scores start at 0 (probability 0.5).
+
+Several models can grow in lockstep over the same pass ("slots"): a row
+lists the slots it trains.  Cross-validation uses one slot per fold, so ten
+fold models cost the passes of one.  Scores of the trees grown since the last
+materialisation are recomputed inside the pass; every ``materialize_every``
+rounds they are folded into a stored score column and the rows are
+checkpointed, which keeps both the per-row work and the lineage short.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.models.treeutil import TreeBuilder, apply_ensemble
+from churnlens.models.treeutil import TreeBuilder, apply_ensemble, predict_tree
 from churnlens.operators.stages import StageEstimator, StageModel, param
 from churnlens.session import checkpoint_dir
 
@@ -37,11 +45,109 @@ def quantile_cuts(df: DataFrame, d: int, bins: int) -> list[list[float]]:
     return [sorted(set(float(v) for v in row[f"c{j}"])) for j in range(d)]
 
 
-def bin_index(x, cuts: list[float]):
-    """Number of cut points below x: x <= cuts[b] exactly when the bin is at most b."""
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < x))
+def _stack(series: pd.Series, width: int) -> np.ndarray:
+    if len(series) == 0:
+        return np.zeros((0, width))
+    return np.stack(series.to_numpy()).astype(float)
+
+
+def _node_of(tree: dict, x: np.ndarray) -> np.ndarray:
+    """Index of the node each row reaches in a (partial) tree: its current leaf."""
+    feature = np.asarray(tree["feature"])
+    threshold = np.asarray(tree["threshold"], dtype=float)
+    left, right = np.asarray(tree["left"]), np.asarray(tree["right"])
+    idx = np.zeros(len(x), dtype=np.int64)
+    active = feature[idx] >= 0
+    rows = np.arange(len(x))
+    while active.any():
+        i = idx[active]
+        go_left = x[rows[active], feature[i]] <= threshold[i]
+        idx[active] = np.where(go_left, left[i], right[i])
+        active = feature[idx] >= 0
+    return idx
+
+
+def _histograms(d: int, n_slots: int, cuts, pending, partial, open_nodes, n_bins: int):
+    """Per-partition (slot, node, feature, bin) sums of g and h for the open nodes."""
+    cut_arrays = [np.asarray(c) for c in cuts]
+
+    def run(batches):
+        for pdf in batches:
+            x = _stack(pdf["x"], d)
+            y = pdf["y"].to_numpy(dtype=float)
+            member = _stack(pdf["slots"], n_slots).astype(bool)
+            base = _stack(pdf["m"], n_slots)
+            bins = np.column_stack([np.searchsorted(cut_arrays[j], x[:, j], side="left")
+                                    for j in range(d)]) if d else np.zeros((len(x), 0), int)
+            out = []
+            for s in range(n_slots):
+                rows = member[:, s]
+                if not rows.any() or not open_nodes[s]:
+                    continue
+                xs, ys = x[rows], y[rows]
+                margin = base[rows, s].copy()
+                for tree in pending[s]:
+                    margin += predict_tree(tree, xs)
+                p = 1.0 / (1.0 + np.exp(-margin))
+                g, h = p - ys, p * (1.0 - p)
+                node = _node_of(partial[s], xs)
+                lookup = {n: k for k, n in enumerate(open_nodes[s])}
+                local = np.array([lookup.get(n, -1) for n in node], dtype=np.int64)
+                keep = local >= 0
+                if not keep.any():
+                    continue
+                local, g, h, b = local[keep], g[keep], h[keep], bins[rows][keep]
+                size = len(open_nodes[s]) * d * n_bins
+                flat = ((local[:, None] * d + np.arange(d)[None, :]) * n_bins + b).ravel()
+                sg = np.bincount(flat, weights=np.repeat(g, d), minlength=size)
+                sh = np.bincount(flat, weights=np.repeat(h, d), minlength=size)
+                nz = np.nonzero(np.bincount(flat, minlength=size))[0]
+                k_node, rem = np.divmod(nz, d * n_bins)
+                j, bb = np.divmod(rem, n_bins)
+                out.append(pd.DataFrame({
+                    "slot": s, "node": np.asarray(open_nodes[s])[k_node].astype(np.int64),
+                    "feature": j.astype(np.int64), "bin": bb.astype(np.int64),
+                    "g": sg[nz], "h": sh[nz]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
+def _fold_in(d: int, n_slots: int, pending):
+    """Add the scores of pending trees to the stored score column."""
+
+    def run(batches):
+        for pdf in batches:
+            x = _stack(pdf["x"], d)
+            member = _stack(pdf["slots"], n_slots).astype(bool)
+            m = _stack(pdf["m"], n_slots)
+            for s in range(n_slots):
+                rows = member[:, s]
+                for tree in pending[s]:
+                    if rows.any():
+                        m[rows, s] += predict_tree(tree, x[rows])
+            pdf = pdf.copy()
+            pdf["m"] = list(m)
+            yield pdf
+
+    return run
+
+
+def _best_split(hist: pd.DataFrame, d: int, n_bins: int, lam: float, mcw: float):
+    """Best (feature, bin, gain) of one node from its histogram, plus its totals G and H."""
+    sg = np.zeros((d, n_bins))
+    sh = np.zeros((d, n_bins))
+    sg[hist["feature"].to_numpy(), hist["bin"].to_numpy()] = hist["g"].to_numpy()
+    sh[hist["feature"].to_numpy(), hist["bin"].to_numpy()] = hist["h"].to_numpy()
+    G, H = sg[0].sum(), sh[0].sum()
+    gl, hl = np.cumsum(sg, axis=1), np.cumsum(sh, axis=1)
+    gr, hr = G - gl, H - hl
+    gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - G ** 2 / (H + lam)
+    gain[(hl < mcw) | (hr < mcw)] = -np.inf
+    flat = int(np.argmax(gain))
+    j, b = divmod(flat, n_bins)
+    return j, b, float(gain[j, b]), G, H
 
 
 class NewtonBoosting(StageEstimator):
@@ -52,99 +158,65 @@ class NewtonBoosting(StageEstimator):
     min_child_weight = param("min_child_weight", "smallest curvature per child",
                              TypeConverters.toFloat)
     max_bins = param("max_bins", "histogram bins per feature", TypeConverters.toInt)
-    checkpoint_every = param("checkpoint_every", "rounds between lineage cuts",
-                             TypeConverters.toInt)
+    materialize_every = param("materialize_every", "rounds between stored score updates",
+                              TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
         self._setDefault(n_estimators=100, eta=0.3, max_depth=6, l2=1.0, min_child_weight=1.0,
-                         max_bins=256, checkpoint_every=10)
+                         max_bins=256, materialize_every=10)
 
     def _fit(self, df: DataFrame) -> "NewtonBoostingModel":
-        spark = df.sparkSession
+        rows = df.select(vector_to_array("features").alias("x"),
+                         F.col("label").cast("double").alias("y"),
+                         F.array(F.lit(1.0)).alias("slots"))
+        return NewtonBoostingModel(trees=self.fit_slots(rows, 1)[0])
+
+    def fit_slots(self, rows: DataFrame, n_slots: int) -> list[list[dict]]:
+        """Grow ``n_slots`` models together; ``rows`` has x, y and a 0/1 ``slots`` array."""
+        spark = rows.sparkSession
         checkpoint_dir(spark)
-        d = len(df.select("features").first()[0])
-        base = df.select(vector_to_array("features").alias("x"),
-                         F.col("label").cast("double").alias("y"))
-        cuts = quantile_cuts(base, d, self.value("max_bins"))
-        rows = base.select(F.array(*[bin_index(F.col("x")[j], cuts[j]) for j in range(d)])
-                           .alias("b"), "y", F.lit(0.0).alias("m")).cache()
+        d = len(rows.select("x").first()[0])
+        n_bins = self.value("max_bins")
+        cuts = quantile_cuts(rows, d, n_bins)
         lam, eta = self.value("l2"), self.value("eta")
         mcw, depth = self.value("min_child_weight"), self.value("max_depth")
-        trees = []
+        data = rows.withColumn("m", F.array_repeat(F.lit(0.0), n_slots)).checkpoint()
+        schema = data.schema
+        trees = [[] for _ in range(n_slots)]
+        pending = [[] for _ in range(n_slots)]
         for rnd in range(self.value("n_estimators")):
-            p = F.lit(1.0) / (1 + F.exp(-F.col("m")))
-            cur = rows.withColumns({"g": p - F.col("y"), "h": p * (1 - p), "node": F.lit(1)})
-            builder = TreeBuilder()
-            ids = {1: builder.new_node()}
-            leaves = {}
+            builders = [TreeBuilder() for _ in range(n_slots)]
+            for b in builders:
+                b.new_node()
+            open_nodes = [[0] for _ in range(n_slots)]
             for level in range(depth + 1):
-                first = 2 ** level
-                active = cur.where(F.col("node") >= first)
-                if level == depth:
-                    tot = active.groupBy("node").agg(F.sum("g").alias("G"),
-                                                     F.sum("h").alias("H")).collect()
-                    for r in tot:
-                        leaves[r["node"]] = -r["G"] / (r["H"] + lam)
+                if not any(open_nodes):
                     break
-                best = self._best_splits(active, lam, mcw).collect()
-                splits = {}
-                for r in best:
-                    node = r["node"]
-                    if r["gain"] is not None and r["gain"] > 0:
-                        splits[node] = (r["feature"], r["bin"])
+                partial = [b.to_dict() for b in builders]
+                hist = (data.mapInPandas(
+                    _histograms(d, n_slots, cuts, pending, partial, open_nodes, n_bins),
+                    "slot long, node long, feature long, bin long, g double, h double")
+                    .groupBy("slot", "node", "feature", "bin")
+                    .agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas())
+                next_open = [[] for _ in range(n_slots)]
+                for (s, node), part in hist.groupby(["slot", "node"]):
+                    s, node = int(s), int(node)
+                    j, b, gain, G, H = _best_split(part, d, n_bins, lam, mcw)
+                    if level < depth and gain > 0 and b < len(cuts[j]):
+                        left, right = builders[s].split(node, j, cuts[j][b])
+                        next_open[s] += [left, right]
                     else:
-                        leaves[node] = -r["G"] / (r["H"] + lam)
-                if not splits:
-                    break
-                for node, (j, b) in splits.items():
-                    left, right = builder.split(ids[node], j, cuts[j][b])
-                    ids[2 * node], ids[2 * node + 1] = left, right
-                # A join with the level's (small, broadcast) split table keeps the node
-                # expression flat instead of nesting one CASE per level.
-                table = spark.createDataFrame([(n, j, b) for n, (j, b) in splits.items()],
-                                              "node int, sf int, sb int")
-                cur = (cur.join(F.broadcast(table), "node", "left")
-                       .withColumn("node", F.when(F.col("sf").isNull(), F.col("node"))
-                                   .otherwise(2 * F.col("node") + (
-                                       F.element_at("b", F.col("sf") + 1) > F.col("sb"))
-                                       .cast("int")))
-                       .drop("sf", "sb"))
-            for node, w in leaves.items():
-                builder.leaf(ids[node], eta * w)
-            trees.append(builder.to_dict())
-            weights = spark.createDataFrame([(n, eta * w) for n, w in leaves.items()],
-                                            "node int, lw double")
-            nxt = (cur.join(F.broadcast(weights), "node", "left")
-                   .select("b", "y", (F.col("m") + F.coalesce(F.col("lw"), F.lit(0.0))).alias("m")))
-            nxt = (nxt.checkpoint() if (rnd + 1) % self.value("checkpoint_every") == 0
-                   else nxt.cache())
-            nxt.count()
-            rows.unpersist()
-            rows = nxt
-        rows.unpersist()
-        return NewtonBoostingModel(trees=trees)
-
-    @staticmethod
-    def _best_splits(active: DataFrame, lam: float, mcw: float) -> DataFrame:
-        hist = (active.select("node", F.posexplode("b").alias("feature", "bin"), "g", "h")
-                .groupBy("node", "feature", "bin").agg(F.sum("g").alias("sg"),
-                                                       F.sum("h").alias("sh")))
-        running = Window.partitionBy("node", "feature").orderBy("bin").rowsBetween(
-            Window.unboundedPreceding, 0)
-        whole = Window.partitionBy("node", "feature")
-        scored = (hist.withColumns({"GL": F.sum("sg").over(running), "HL": F.sum("sh").over(running),
-                                    "G": F.sum("sg").over(whole), "H": F.sum("sh").over(whole)})
-                  .withColumns({"GR": F.col("G") - F.col("GL"), "HR": F.col("H") - F.col("HL")}))
-        gain = (F.col("GL") ** 2 / (F.col("HL") + lam) + F.col("GR") ** 2 / (F.col("HR") + lam)
-                - F.col("G") ** 2 / (F.col("H") + lam))
-        valid = (F.col("HL") >= mcw) & (F.col("HR") >= mcw)
-        scored = scored.withColumn("gain", F.when(valid, gain))
-        return scored.groupBy("node").agg(
-            F.max_by(F.struct("feature", "bin"), F.struct(F.col("gain"), -F.col("feature"),
-                                                          -F.col("bin"))).alias("best"),
-            F.max("gain").alias("gain"), F.first("G").alias("G"), F.first("H").alias("H")
-        ).select("node", "best.feature", "best.bin", "gain", "G", "H")
+                        builders[s].leaf(node, eta * (-G / (H + lam)))
+                open_nodes = next_open
+            for s in range(n_slots):
+                tree = builders[s].to_dict()
+                trees[s].append(tree)
+                pending[s].append(tree)
+            if (rnd + 1) % self.value("materialize_every") == 0:
+                data = data.mapInPandas(_fold_in(d, n_slots, pending), schema).checkpoint()
+                pending = [[] for _ in range(n_slots)]
+        return trees
 
 
 class NewtonBoostingModel(StageModel):

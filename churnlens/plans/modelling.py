@@ -16,14 +16,16 @@ from statistics import mean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from churnlens.models.base import churn_scores, with_features
-from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, fit_predict,
-                                       score_kind, tuned_forest)
+from churnlens.models.boosting import NewtonBoostingModel
+from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
+                                       fit_predict, score_kind, tuned_forest)
 from churnlens.operators.metrics import (classification_metrics, confusion_counts,
                                          f1_from_counts)
 from churnlens.plans.preparation import (KEY, LABEL, fit_chain, folds_of, stored_features,
@@ -98,9 +100,29 @@ def bagging_churn_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cross-validation
 # ---------------------------------------------------------------------------
 
+def _newton_fold_scores(data: ModelData) -> list[tuple[int, int, float]]:
+    """All fold models of Newton boosting grown in lockstep over one pass per level."""
+    folded = data.folds()
+    slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
+    rows = folded.select(vector_to_array("features").alias("x"),
+                         F.col("label").cast("double").alias("y"), slots.alias("slots"))
+    booster = estimator("newton_boosting", data.n_features, SEED)
+    per_fold = booster.fit_slots(rows, FOLDS)
+    out = []
+    for f in range(FOLDS):
+        model = NewtonBoostingModel(trees=per_fold[f])
+        held = folded.where(F.col("fold") == f).drop("fold")
+        c = confusion_counts(churn_scores(model.transform(held), "probability")).first()
+        out.append((f, c["tp"] + c["fp"] + c["fn"] + c["tn"],
+                    f1_from_counts(c["tp"], c["fp"], c["fn"])))
+    return out
+
+
 def fold_scores(data: ModelData, name: str, tuned_bagging: bool = False,
                 fit=None) -> list[tuple[int, int, float]]:
     """(fold, rows scored, F1 of class 1) for every fold, fits submitted in parallel."""
+    if name == "newton_boosting" and fit is None:
+        return _newton_fold_scores(data)
     folded = data.folds()
 
     def one(f: int):
