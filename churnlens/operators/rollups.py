@@ -32,20 +32,21 @@ def payment_rollup(payments: DataFrame, key: str = "msno") -> DataFrame:
     ``yyyyMMdd`` integers.  A column whose values are all missing for the
     account is NULL.
     """
-    return (
-        payments.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            group_mode("payment_method_id"),
-            F.max("payment_plan_days").alias("payment_plan_days"),
-            F.max("plan_list_price").alias("plan_list_price"),
-            F.max("actual_amount_paid").alias("actual_amount_paid"),
-            group_mode("is_auto_renew"),
-            F.min("transaction_date").alias("transaction_date"),
-            F.max("membership_expire_date").alias("membership_expire_date"),
-            group_mode("is_cancel"),
-        )
-    )
+    return payments.where(F.col(key).isNotNull()).groupBy(key).agg(*payment_aggregates())
+
+
+def payment_aggregates() -> list[Column]:
+    """The aggregates of the payment roll-up, in table order."""
+    return [
+        group_mode("payment_method_id"),
+        F.max("payment_plan_days").alias("payment_plan_days"),
+        F.max("plan_list_price").alias("plan_list_price"),
+        F.max("actual_amount_paid").alias("actual_amount_paid"),
+        group_mode("is_auto_renew"),
+        F.min("transaction_date").alias("transaction_date"),
+        F.max("membership_expire_date").alias("membership_expire_date"),
+        group_mode("is_cancel"),
+    ]
 
 
 def finite_or_null(column: str) -> Column:
@@ -61,15 +62,19 @@ def activity_sums(logs: DataFrame, keys: list[str]) -> DataFrame:
     missing or NaN seconds are skipped, and a group without any seconds sums
     to 0.
     """
+    return logs.groupBy(*keys).agg(*activity_aggregates(latest="date" not in keys))
+
+
+def activity_aggregates(latest: bool = True) -> list[Column]:
+    """The aggregates behind :func:`activity_sums`; ``latest`` adds the last day."""
     counters = [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in PLAY_COUNTERS]
-    latest = [] if "date" in keys else [F.max("date").alias("date")]
-    return logs.groupBy(*keys).agg(
-        *latest,
+    return [
+        *([F.max("date").alias("date")] if latest else []),
         F.max("num_unq").alias("num_unq"),
         F.coalesce(F.sum(finite_or_null("total_secs")), F.lit(0.0)).alias("total_secs"),
         F.count(F.lit(1)).alias("rows"),
         *counters,
-    )
+    ]
 
 
 def play_shares(df: DataFrame) -> DataFrame:
