@@ -20,9 +20,11 @@ Distance ties are broken by the smaller training key.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.hashing import unit_hash_int
@@ -123,3 +125,67 @@ def knn_vote(train: DataFrame, queries: DataFrame, k: int = 5, key: str = "msno"
     return (q.join(votes, "_qid", "left")
             .withColumn("prediction", (F.col("_churned") * 2 > F.col("_n")).cast("int"))
             .drop("_qid", "_churned", "_n"))
+
+
+def _dot(col: str, weights) -> Column:
+    return F.aggregate(F.zip_with(F.col(col), F.array(*[F.lit(float(w)) for w in weights]),
+                                  lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def approx_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: str = "msno",
+                      label: str = "is_churn", vector: str = "components", tables: int = 8,
+                      bucket_rows: int = 64, width: float = 0.5, seed: int = 0) -> DataFrame:
+    """Approximate k nearest training rows of every query row, by random-projection hashing.
+
+    Each of ``tables`` hash tables cuts ``m`` random projections into
+    intervals of ``width`` standard deviations (with a random offset) and
+    keys a row by the cells it falls in; rows sharing a key in any table are
+    candidates, ranked by their exact distance.  ``m`` grows with the log of
+    the number of distinct training vectors so that a bucket holds about
+    ``bucket_rows`` of them on average, whatever the table size: each query
+    compares against a few hundred rows instead of all of them.  More tables
+    raise recall; there is no cap on candidates, so a true neighbour is
+    missed only when it shares no bucket with the query.
+
+    The candidate join is an equi-join on the bucket key, spread by hash over
+    the cluster; adaptive execution splits a bucket that turns out hot.
+    Identical training vectors are collapsed to their ``k`` smallest keys
+    first.  Returns per query row its key, ``neighbour_<key>``,
+    ``neighbour_<label>``, ``rank`` (1 = nearest, ties by key) and
+    ``distance``; a query sharing no bucket with any training row gets one
+    row with NULL neighbour columns.
+    """
+    t = _collapse_duplicates(train.select(F.col(key).alias("_tkey"), F.col(label).alias("_tlabel"),
+                                          F.col(vector).alias("_x")), "_tkey", k)
+    q = queries.select(F.col(key).alias("_qkey"), F.col(vector).alias("_q")).dropDuplicates()
+    q = q.withColumn("_qh", F.xxhash64(F.col("_q")))
+    stats = t.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_x")).alias("d")).first()
+    n, d = int(stats["n"]), int(stats["d"] or 0)
+    rng = np.random.default_rng(seed)
+    share = min(0.9, 0.4 * width)
+    m = max(1, math.ceil(math.log(max(n, 2) / bucket_rows) / math.log(1.0 / share)))
+    planes = rng.standard_normal((tables, m, d)) if d else np.zeros((tables, m, 0))
+    proj = {f"_p{i}_{j}": _dot("_x", planes[i, j]) for i in range(tables) for j in range(m)}
+    spread = t.select(*[F.stddev_pop(e).alias(c) for c, e in proj.items()]).first()
+    cell = {c: max(width * float(spread[c] or 0.0), 1e-12) for c in proj}
+    offset = {c: float(rng.uniform(0.0, cell[c])) for c in proj}
+
+    def buckets(col: str):
+        keys = []
+        for i in range(tables):
+            cells = [F.floor((_dot(col, planes[i, j]) + offset[f"_p{i}_{j}"]) / cell[f"_p{i}_{j}"])
+                     for j in range(m)]
+            keys.append(F.xxhash64(F.lit(i), *cells))
+        return F.explode(F.array_distinct(F.array(*keys)))
+
+    tb = t.withColumn("_b", buckets("_x"))
+    qb = q.withColumn("_b", buckets("_q"))
+    pairs = qb.join(tb, "_b").select("_qkey", "_qh", "_tkey", "_tlabel",
+                                     _sq_distance("_q", "_x").alias("_d2"))
+    w = Window.partitionBy("_qkey", "_qh").orderBy("_d2", "_tkey")
+    top = (pairs.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+           .dropDuplicates(["_qkey", "_qh", "_tkey"]))
+    return (q.join(top, ["_qkey", "_qh"], "left")
+            .select(F.col("_qkey").alias(key), F.col("_tkey").alias(f"neighbour_{key}"),
+                    F.col("_tlabel").alias(f"neighbour_{label}"), F.col("rank").cast("int"),
+                    F.sqrt("_d2").alias("distance")))

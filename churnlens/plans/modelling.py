@@ -24,6 +24,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from churnlens.models.base import churn_scores, with_features
 from churnlens.models.boosting import NewtonBoostingModel
+from churnlens.models.neighbors import approx_neighbours
 from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
                                        fit_predict, score_kind, tuned_forest)
 from churnlens.operators.metrics import (classification_metrics, confusion_counts,
@@ -88,6 +89,18 @@ extra_trees_churn_predictions = _prediction_query("extra_trees")
 newton_boosting_churn_predictions = _prediction_query("newton_boosting")
 
 
+def knn_approx_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five approximate nearest training accounts of every hold-out account.
+
+    Random-projection hashing on the model matrix limits each account's
+    comparisons to the training rows that share one of its buckets, which
+    trades some recall for work that stays proportional to the bucket size.
+    """
+    data = ModelData(spark, base_dir)
+    return approx_neighbours(data.train.select(KEY, LABEL, "components"),
+                             data.test.select(KEY, "components"), k=5, seed=SEED)
+
+
 def bagging_churn_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of bagged full-depth trees tuned to 80% of rows and features."""
     data = ModelData(spark, base_dir)
