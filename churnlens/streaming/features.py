@@ -94,10 +94,13 @@ def with_day_offsets(raw: DataFrame, anchor: AnchorDate) -> DataFrame:
 
 
 def current_anchor(rows: DataFrame) -> AnchorDate:
-    """The latest valid expiry over the stored rows (one column scan, one scalar back)."""
+    """The latest valid expiry over the stored rows (one column scan, one scalar back).
+
+    ``accounts`` counts stored rows with an expiry; the anchor alone decides the offsets.
+    """
     found = rows.where(F.col(KEY).isNotNull() & F.col("membership_expire_date").isNotNull())
     row = found.agg(F.max(yyyymmdd_to_date("membership_expire_date")).alias("anchor_date"),
-                    F.countDistinct(KEY).alias("accounts")).first()
+                    F.count(F.lit(1)).alias("accounts")).first()
     return AnchorDate(row["anchor_date"], int(row["accounts"]))
 
 
