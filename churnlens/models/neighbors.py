@@ -134,18 +134,19 @@ def _dot(col: str, weights) -> Column:
 
 def approx_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: str = "msno",
                       label: str = "is_churn", vector: str = "components", tables: int = 8,
-                      bucket_rows: int = 64, width: float = 0.5, seed: int = 0) -> DataFrame:
+                      bucket_rows: int = 64, seed: int = 0) -> DataFrame:
     """Approximate k nearest training rows of every query row, by random-projection hashing.
 
-    Each of ``tables`` hash tables cuts ``m`` random projections into
-    intervals of ``width`` standard deviations (with a random offset) and
-    keys a row by the cells it falls in; rows sharing a key in any table are
-    candidates, ranked by their exact distance.  ``m`` grows with the log of
-    the number of distinct training vectors so that a bucket holds about
-    ``bucket_rows`` of them on average, whatever the table size: each query
-    compares against a few hundred rows instead of all of them.  More tables
-    raise recall; there is no cap on candidates, so a true neighbour is
-    missed only when it shares no bucket with the query.
+    Each of ``tables`` hash tables cuts ``m`` random projections of the
+    training vectors at ``q`` quantiles and keys a row by the cells it falls
+    in; rows sharing a key in any table are candidates, ranked by their exact
+    distance.  Quantile cuts follow the data's density, so a dense cluster is
+    split as finely as a sparse region, and ``m`` and ``q`` grow with the
+    number of distinct training vectors so that a bucket holds about
+    ``bucket_rows`` of them whatever the table size: each query compares
+    against a few hundred rows instead of all of them.  More tables raise
+    recall; there is no cap on candidates, so a true neighbour is missed only
+    when it shares no bucket with the query.
 
     The candidate join is an equi-join on the bucket key, spread by hash over
     the cluster; adaptive execution splits a bucket that turns out hot.
@@ -161,21 +162,20 @@ def approx_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: str
     q = q.withColumn("_qh", F.xxhash64(F.col("_q")))
     stats = t.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_x")).alias("d")).first()
     n, d = int(stats["n"]), int(stats["d"] or 0)
-    rng = np.random.default_rng(seed)
-    share = min(0.9, 0.4 * width)
-    m = max(1, math.ceil(math.log(max(n, 2) / bucket_rows) / math.log(1.0 / share)))
-    planes = rng.standard_normal((tables, m, d)) if d else np.zeros((tables, m, 0))
-    proj = {f"_p{i}_{j}": _dot("_x", planes[i, j]) for i in range(tables) for j in range(m)}
-    spread = t.select(*[F.stddev_pop(e).alias(c) for c, e in proj.items()]).first()
-    cell = {c: max(width * float(spread[c] or 0.0), 1e-12) for c in proj}
-    offset = {c: float(rng.uniform(0.0, cell[c])) for c in proj}
+    ratio = max(1.0, n / bucket_rows)
+    m = max(1, math.ceil(math.log(ratio) / math.log(64)))
+    per_projection = max(1, math.ceil(ratio ** (1.0 / m)))
+    planes = np.random.default_rng(seed).standard_normal((tables, m, d))
+    probs = [i / per_projection for i in range(1, per_projection)]
+    cuts = {(i, j): [] for i in range(tables) for j in range(m)}
+    if probs and d:
+        row = t.select(*[F.percentile_approx(_dot("_x", planes[i, j]), probs, 10000)
+                         .alias(f"c{i}_{j}") for i, j in cuts]).first()
+        cuts = {(i, j): sorted(set(row[f"c{i}_{j}"])) for i, j in cuts}
 
     def buckets(col: str):
-        keys = []
-        for i in range(tables):
-            cells = [F.floor((_dot(col, planes[i, j]) + offset[f"_p{i}_{j}"]) / cell[f"_p{i}_{j}"])
-                     for j in range(m)]
-            keys.append(F.xxhash64(F.lit(i), *cells))
+        keys = [F.xxhash64(F.lit(i), *[_cell(_dot(col, planes[i, j]), cuts[(i, j)])
+                                       for j in range(m)]) for i in range(tables)]
         return F.explode(F.array_distinct(F.array(*keys)))
 
     tb = t.withColumn("_b", buckets("_x"))

@@ -54,8 +54,7 @@ def test_approx_neighbours_are_true_distances_and_mostly_exact(spark):
 
 def test_one_wide_bucket_is_exact(spark):
     train_df, query_df, train, queries = _rows(spark)
-    got = approx_neighbours(train_df, query_df, k=3, tables=1, bucket_rows=10_000,
-                            width=1e6).toPandas()
+    got = approx_neighbours(train_df, query_df, k=3, tables=1, bucket_rows=10_000).toPandas()
     for qkey, qvec in queries[:20]:
         mine = got[got["msno"] == qkey].sort_values("rank")
         assert [round(d, 9) for d in mine["distance"]] == \
