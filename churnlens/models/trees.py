@@ -32,12 +32,19 @@ from churnlens.session import checkpoint_dir
 MAX_DEPTH = 30
 MAX_BINS = 256
 
+# Executors keep each row's current node id between level passes instead of
+# receiving every tree again on each pass, which matters for deep trees; the
+# cached ids are checkpointed every 10 passes (when a checkpoint folder is set)
+# so a lost executor does not replay the whole lineage.  The trees are the same.
+# Shallow boosted trees gain nothing from it and skip it.
+DEEP_TREE_TRAINING = dict(cacheNodeIds=True, checkpointInterval=10)
+
 
 def decision_tree(seed: int = 0, max_bins: int = MAX_BINS) -> DecisionTreeClassifier:
     """One fully grown Gini tree (at least 2 rows to split, 1 per leaf)."""
     return DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini",
                                   maxDepth=MAX_DEPTH, maxBins=max_bins, minInstancesPerNode=1,
-                                  seed=seed)
+                                  seed=seed, **DEEP_TREE_TRAINING)
 
 
 def random_forest(n_features: int, n_trees: int = 100, max_depth: int = MAX_DEPTH,
@@ -52,7 +59,7 @@ def random_forest(n_features: int, n_trees: int = 100, max_depth: int = MAX_DEPT
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=max_depth,
         featureSubsetStrategy=str(k), minInstancesPerNode=min_leaf, impurity=impurity,
-        bootstrap=True, subsamplingRate=1.0, maxBins=max_bins, seed=seed)
+        bootstrap=True, subsamplingRate=1.0, maxBins=max_bins, seed=seed, **DEEP_TREE_TRAINING)
 
 
 def bagged_trees_all_features(n_trees: int = 10, max_samples: float = 1.0, seed: int = 0,
@@ -61,7 +68,7 @@ def bagged_trees_all_features(n_trees: int = 10, max_samples: float = 1.0, seed:
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=MAX_DEPTH,
         featureSubsetStrategy="all", minInstancesPerNode=1, impurity="gini", bootstrap=True,
-        subsamplingRate=max_samples, maxBins=max_bins, seed=seed)
+        subsamplingRate=max_samples, maxBins=max_bins, seed=seed, **DEEP_TREE_TRAINING)
 
 
 def gradient_boosting(seed: int = 0, n_rounds: int = 100, step: float = 0.1,
