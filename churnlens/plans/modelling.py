@@ -17,7 +17,7 @@ from statistics import mean, pstdev
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -254,10 +254,21 @@ def bagging_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
                                    float(best["max_features"]), float(best_score))], schema)
 
 
+def tuned_forest_model(data: ModelData) -> RandomForestClassificationModel:
+    """The tuned forest refit on all training rows.
+
+    The fold fits only pick among the grid's combinations, so with a single
+    combination they cannot change the model and are skipped.
+    """
+    if len(FOREST_GRID) == 1:
+        return tuned_forest_with(data.n_features, FOREST_GRID[0]).fit(data.train)
+    return tune_forest(data)[2]
+
+
 def churn_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall and churn F1 of the tuned forest."""
     data = ModelData(spark, base_dir)
-    _, _, model = tune_forest(data)
+    model = tuned_forest_model(data)
     scored = churn_scores(model.transform(data.test), "probability").select(
         KEY, LABEL, "prediction", "probability")
     path = work_dir(spark, "holdout_predictions")
@@ -317,7 +328,7 @@ def score_accounts(chain: PipelineModel, forest, rows: DataFrame) -> DataFrame:
 def churn_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn probabilities of the accounts awaiting a score, from the stored chain and forest."""
     data = ModelData(spark, base_dir)
-    _, _, model = tune_forest(data)
+    model = tuned_forest_model(data)
     base = _save_chain_and_forest(spark, data, model)
     chain = PipelineModel.load(os.path.join(base, "chain"))
     forest = RandomForestClassificationModel.load(os.path.join(base, "forest"))
@@ -329,10 +340,15 @@ def churn_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _holdout_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hold-out rows of the feature table, each with a content hash identifying it."""
+    """Hold-out rows of the feature table."""
     feats = stored_features(spark, base_dir)
-    content = F.xxhash64(*[F.col(c) for c in feats.columns])
-    return with_split(feats).where(F.col("is_test")).drop("is_test").withColumn("_row", content)
+    return with_split(feats).where(F.col("is_test")).drop("is_test")
+
+
+def _row_identity() -> Column:
+    """A content hash of a prepared row: its principal components are a fixed function of the
+    feature row, so the same row gets the same hash under the saved and the reloaded chain."""
+    return F.xxhash64(F.col("components"))
 
 
 def _paired(df: DataFrame, prediction: str) -> DataFrame:
@@ -344,18 +360,20 @@ def _paired(df: DataFrame, prediction: str) -> DataFrame:
 def churn_model_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save chain and tuned forest, reload them in a new session, compare hold-out predictions."""
     data = ModelData(spark, base_dir)
-    _, _, model = tune_forest(data)
+    model = tuned_forest_model(data)
     base = _save_chain_and_forest(spark, data, model)
-    before = score_accounts(data.chain, model, _holdout_features(spark, base_dir)).select(
-        KEY, LABEL, "_row", F.col("prediction").alias("prediction_before"))
+    before = score_accounts(data.chain, model, _holdout_features(spark, base_dir))
+    before = before.select(KEY, LABEL, _row_identity().alias("_row"),
+                           F.col("prediction").alias("prediction_before"))
     before_path = os.path.join(base, "before")
     before.write.mode("overwrite").parquet(before_path)
 
     fresh = spark.newSession()
     chain = PipelineModel.load(os.path.join(base, "chain"))
     forest = RandomForestClassificationModel.load(os.path.join(base, "forest"))
-    after = score_accounts(chain, forest, _holdout_features(fresh, base_dir)).select(
-        KEY, "_row", F.col("prediction").alias("prediction_after"))
+    after = score_accounts(chain, forest, _holdout_features(fresh, base_dir))
+    after = after.select(KEY, _row_identity().alias("_row"),
+                         F.col("prediction").alias("prediction_after"))
     left = _paired(fresh.read.parquet(before_path), "prediction_before")
     right = _paired(after, "prediction_after")
     return (left.join(right, [KEY, "_row", "_copy"], "full")
