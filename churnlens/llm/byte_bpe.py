@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -78,10 +78,6 @@ class PerfectHash:
         return self.slots[~d if d < 0 else self._slot(h, d)]
 
 
-def _pair(left: int, right: int) -> int:
-    return left << 32 | right
-
-
 class ByteBPE:
     """Encoder and decoder for a vocabulary that holds all 256 single bytes."""
 
@@ -89,31 +85,34 @@ class ByteBPE:
         self.tokens, self.index = tokens, PerfectHash(tokens)
         ids = {token: i for i, token in enumerate(tokens)}
         self.bytes = [ids[bytes([b])] for b in range(256)]
-        self.merges = {ids[t[:k]] << 32 | ids[t[k:]]: i for i, t in enumerate(tokens)
-                       for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids}
+        self.merges: list[dict[int, int]] = [{} for _ in tokens]  # left part -> right part -> merged
+        for i, token in enumerate(tokens):
+            for k in range(1, len(token)):
+                if (left := ids.get(token[:k])) is not None and (right := ids.get(token[k:])) is not None:
+                    self.merges[left][right] = i
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge bytes by rank, the leftmost of equal ranks first."""
         merges, n = self.merges, len(piece)
         parts = [self.bytes[b] for b in piece]
-        # A heap entry is rank and place in one number; the place takes the lower 32 bits.
-        heap = [merges[pair] << 32 | i for i, pair in enumerate(map(_pair, parts, parts[1:])) if pair in merges]
-        heapq.heapify(heap)
+        # A heap entry is rank * n + place, a single number that sorts by both.
+        heap = [merges[a][b] * n + i for i, (a, b) in enumerate(zip(parts, parts[1:])) if b in merges[a]]
+        heapify(heap)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while heap:
-            entry = heapq.heappop(heap)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
-            j = after[i]
-            if parts[i] < 0 or j >= n or merges.get(parts[i] << 32 | parts[j]) != rank:
+            rank, i = divmod(heappop(heap), n)
+            j, left = after[i], parts[i]
+            if left < 0 or j >= n or merges[left].get(parts[j]) != rank:
                 continue  # one of the two parts has been merged since
             parts[i], parts[j] = rank, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := rank << 32 | parts[k]) in merges:
-                    heapq.heappush(heap, merges[pair] << 32 | i)
-            if (k := before[i]) >= 0 and (pair := parts[k] << 32 | rank) in merges:
-                heapq.heappush(heap, merges[pair] << 32 | k)
+                if (found := merges[rank].get(parts[k])) is not None:
+                    heappush(heap, found * n + i)
+            k = before[i]
+            if k >= 0 and (found := merges[parts[k]].get(rank)) is not None:
+                heappush(heap, found * n + k)
         return [p for p in parts if p >= 0]
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -157,6 +156,12 @@ def encode_texts(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
     return docs.mapInArrow(run, schema_with(docs, ids="array<int>"))
 
 
+def id_rows(column: pa.ListArray) -> list[np.ndarray]:
+    """The ids of each row; a null row has none."""
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return np.split(column.flatten().to_numpy(zero_copy_only=False), ends[:-1]) if len(ends) else []
+
+
 def decode_ids(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
     """Every row's columns with ``decoded``, the bytes its ``ids`` stand for (null: empty)."""
     encoded = encoded.drop("decoded")
@@ -166,7 +171,7 @@ def decode_ids(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                decoded = pa.array([held.value.decode(ids or []) for ids in part["ids"].to_pylist()], pa.binary())
+                decoded = pa.array([held.value.decode(ids.tolist()) for ids in id_rows(part["ids"])], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema_with(encoded, decoded="binary"))
@@ -176,10 +181,7 @@ def ids_digest(encoded: DataFrame) -> DataFrame:
     """Every row's columns with ``ids_sha256`` of the ids as little-endian 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            ids = part["ids"]
-            flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), ids.value_lengths()
-            ends = np.concatenate(([0], np.cumsum(ends.fill_null(0).to_numpy(zero_copy_only=False))))
-            found = [hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])]
+            found = [hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in id_rows(part["ids"])]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())],
                                              [*part.schema.names, "ids_sha256"])
 

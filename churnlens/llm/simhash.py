@@ -78,7 +78,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         for i, mask in enumerate(masks)])).alias("block")).select("fingerprint", "block.*")
     shared = (blocked.groupBy("pair", "bits").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
               .where("a < b").select("pair", "bits"))
-    close = store(blocked.join(shared, ["pair", "bits"], "left_semi").select("fingerprint").distinct(),
+    # Both joins are merged: planning from the size before explode() would broadcast far more than it expects.
+    close = store(blocked.join(shared.hint("merge"), ["pair", "bits"], "left_semi").select("fingerprint").distinct(),
                   "block-partners")
 
     flips = [0] + [_bits(i, i + 1) for i in range(64)] if max_bits else [0]
@@ -88,7 +89,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         F.array(*map(F.lit, flips)), lambda flip: print_.bitwiseXOR(flip))).alias("midpoint"))
     heads = (near.groupBy("midpoint").agg(F.min("fingerprint").alias("v"), F.max("fingerprint").alias("last"))
              .where("v < last").select("midpoint", "v"))
-    return (near.join(heads, "midpoint").select(print_.alias("u"), "v").where("u > v").distinct()
+    return (near.join(heads.hint("merge"), "midpoint").select(print_.alias("u"), "v").where("u > v").distinct()
             .where(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits))
 
 
