@@ -32,8 +32,8 @@ ROLES = frozenset("navigation banner contentinfo complementary search form alert
                   "menubar toolbar".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
-CONTAINERS = frozenset("div section ul ol dl table figure header details center fieldset".split())
-BLOCKS = CONTAINERS | frozenset("address article aside blockquote body br caption dd dt figcaption footer form h1 h2 "
+CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset".split())
+BLOCKS = CONTAINERS | frozenset("header address article aside blockquote body br caption dd dt figcaption footer form h1 h2 "
                                 "h3 h4 h5 h6 hr legend li main menu nav option p pre summary tbody td tfoot th thead "
                                 "tr html head dialog optgroup select textarea button".split())
 # A start tag that ends open elements: those it ends, and where the search for them stops.
@@ -124,7 +124,10 @@ class Page:
         roots = [i for i, tag in enumerate(self.tags) if not beside[i] and self.sizes[i]
                  and (tag in ("article", "main") or 'role="main"' in self.attributes[i])]
         inside_main: set[int] = set()
-        best = max(roots, key=lambda i: (self.tags[i] == "article", self.sizes[i]), default=None)
+        depth = [0] * len(self.tags)  # elements around this one that are named as something beside an article
+        for i in range(1, len(self.tags)):
+            depth[i] = depth[self.parents[i]] + beside[i]
+        best = max(roots, key=lambda i: (self.tags[i] == "article", -depth[i], self.sizes[i]), default=None)
         around, node = set(), best
         while node is not None and node > 0:  # whatever is named around the article stays
             around.add(node)

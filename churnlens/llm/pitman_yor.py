@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, frequent_share: float = 2
     total = float(np.log10(model.n_tokens + model.n_distinct + 1))
     rows = model.words.where(F.col("n") >= max(1, frequent_share * model.n_tokens)).toArrow()
     common = {key: i for i, key in enumerate(rows["key"].to_pylist())}
-    parents = np.array(rows["parent"].to_pylist()).reshape(len(common), -1)
+    parents = np.array(rows["parent"].to_pylist()).reshape(len(common), len(model.unknown))
     table = np.full((len(common), len(model.contexts)), -np.inf, np.float32)
     if common:
         table[:] = np.log10(parents @ model.new_table.T / parents.shape[1])
