@@ -44,17 +44,25 @@ def item_windows(items: DataFrame, words: int) -> DataFrame:
                     F.explode(F.sequence(F.lit(0), F.size("terms") - size)).alias("start")))
 
 
-def alignments(index: DataFrame, items: DataFrame, words: int) -> DataFrame:
-    """Places ``doc_key``, ``item_key``, ``shift`` where an item could begin, from each window's rarest term."""
+def alignments(index: DataFrame, items: DataFrame, words: int, rarest: int = 3) -> DataFrame:
+    """Places ``doc_key``, ``item_key``, ``shift`` where an item could begin.
+
+    The positions of each window's rarest terms are moved back by the terms'
+    offsets in the item; a place is where all of them meet.
+    """
     placed = item_windows(items, words).select(
         "item_key", "start", F.posexplode(F.slice("terms", F.col("start") + 1, F.col("size"))).alias("at", "term"))
     wanted = store(placed.select("term").distinct(), "searched-terms")
     frequency = index.groupBy("term").agg(F.count("*").alias("n")).join(wanted, "term", "left_semi")
-    rarest = store(placed.join(frequency, "term", "left").groupBy("item_key", "start")
-                   .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).alias("r"))
-                   .where("r.n > 0").select("item_key", F.col("r.term").alias("term"),
-                                            (F.col("start") + F.col("r.at")).alias("offset")).distinct(), "rarest-terms")
-    return index.join(rarest, "term").select("doc_key", "item_key", (F.col("pos") - F.col("offset")).alias("shift")).distinct()
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"),
+                                                  (F.col("start") + F.col("at")).alias("offset"), "term")))
+    anchors = (placed.join(frequency, "term", "left").groupBy("item_key", "start").agg(F.slice(ranked, 1, rarest).alias("r"))
+               .where(F.col("r")[0]["n"] > 0).withColumn("anchor", F.xxhash64("item_key", "r.offset"))
+               .dropDuplicates(["anchor"]).select("item_key", "anchor", F.size("r").alias("n_terms"), F.explode("r").alias("r")))
+    lists = index.join(store(anchors.select("item_key", "anchor", "n_terms", "r.offset", "r.term"), "rarest-terms"), "term")
+    return (lists.select("doc_key", "item_key", "anchor", "n_terms", "offset", (F.col("pos") - F.col("offset")).alias("shift"))
+            .distinct().groupBy("doc_key", "item_key", "anchor", "shift", "n_terms").agg(F.count("*").alias("met"))
+            .where("met = n_terms").select("doc_key", "item_key", "shift").distinct())
 
 
 def find_phrases(index: DataFrame, items: DataFrame, words: int = 10) -> DataFrame:
@@ -64,11 +72,13 @@ def find_phrases(index: DataFrame, items: DataFrame, words: int = 10) -> DataFra
     words, or all words of a shorter item, and is as long as the match.
     """
     items = store(items.where(F.size("terms") > 0).select("item_key", "terms"), "searched-items")
-    needed = (alignments(index, items, words).join(items, "item_key")
+    places = store(alignments(index, items, words), "possible-places")
+    nearby = index.join(store(places.select("doc_key").distinct(), "possible-documents"), "doc_key", "left_semi")
+    needed = (places.join(items, "item_key")
               .select("doc_key", "item_key", "shift", F.size("terms").alias("n_terms"),
                       F.posexplode("terms").alias("at", "term"))
               .withColumn("pos", F.col("shift") + F.col("at")).where("pos >= 0"))
-    met = needed.join(index, ["doc_key", "pos", "term"])
+    met = needed.join(nearby, ["doc_key", "pos", "term"]).distinct()  # repeated documents have their postings twice
     # Neighbouring matches share the difference between their position and their rank.
     along = Window.partitionBy("doc_key", "item_key", "shift").orderBy("pos")
     runs = (met.withColumn("run", F.col("pos") - F.row_number().over(along))
