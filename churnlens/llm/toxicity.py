@@ -1,8 +1,8 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Documents carry the labels, so tokens are labelled first: in toxic documents,
-words seen in many more contexts there than in clean ones are toxic, all other
-tokens are clean.  A two-state chain learns to tag them from the word and its
+words and stems seen in many more contexts there than in clean ones are toxic,
+all other tokens are clean.  A two-state chain learns to tag them from the word and its
 neighbours.  Forward-backward marginals give each token's probability, and a
 logistic layer turns them into the document's score.
 """
@@ -103,9 +103,9 @@ class ToxicityModel:
         left, right = neighbours(ids, first)
         return self.bias + self.own[ids] + self.before[left] + self.after[right]
 
-    def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def tag(self, texts: list[str], met: WordIds | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Marginals of all tokens, and the offsets of each text's tokens among them."""
-        ids, offsets = token_ids(texts, self.words)
+        ids, offsets = token_ids(texts, WordIds(self.words) if met is None else met)
         first = chain_starts(offsets)
         return marginals(self.emission(ids, first), first, self.transition)[0], offsets
 
@@ -113,10 +113,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-summary(p, offsets) @ self.layer))
 
 
-def token_ids(texts: list[str], words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    get, found, offsets = words.get, [], [0]
+def token_ids(texts: list[str], words: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    number, found, offsets = words.__getitem__, [], [0]
     for text in texts:
-        found.extend(get(w, 0) for w in WORD.findall(text))
+        found.extend(map(number, WORD.findall(text)))
         offsets.append(len(found))
     return np.array(found, np.int64), np.array(offsets)
 
@@ -148,22 +148,50 @@ def summary(p: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack((np.ones(len(offsets) - 1), any_, np.log1p(np.maximum(per_doc(p), 0))), 1)
 
 
-def label_tokens(texts: list[list[str]], toxic: list[int], min_documents: int = 5,
-                 ratio: float = 10.0) -> set[str]:
-    """Words that ``ratio`` times more toxic documents than clean ones use in a new context.
+def stems(word: str) -> list[str]:
+    """The beginnings of a longer word, marked so that they are no words themselves."""
+    return [word[:k] + "~" for k in (4, 5, 6) if len(word) > k]
+
+
+class WordIds(dict):
+    """Numbers of the words met so far: that of a known stem, else the word's own, else 0."""
+
+    def __init__(self, words: dict[str, int], limit: int = 500_000):
+        super().__init__()
+        self.words, self.limit = words, limit
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = found = next((self.words[x] for x in (*stems(word), word) if x in self.words), 0)
+        return found
+
+
+def label_tokens(texts: list[list[str]], toxic: list[int], ratio: float = 10.0, endings: int = 5) -> set[str]:
+    """Words and stems that ``ratio`` times more toxic documents than clean ones use in a new context.
 
     A context is the pair of neighbouring words; copies of a document repeat
-    its contexts and so add nothing.
+    its contexts and so add nothing.  The excess must be too large for chance
+    among all words tried.  A stem counts if it has at least ``endings`` and no
+    single word makes up half of it.
     """
     seen: set[tuple] = set()
-    found = Counter(), Counter()
+    found, forms = (Counter(), Counter()), Counter()
     for words, label in zip(texts, toxic):
         new = set(zip(["", *words], words, [*words[1:], ""])) - seen
         seen |= new
-        found[label].update({w for _, w, _ in new})
-    share = (len(toxic) - sum(toxic) + 1) / (sum(toxic) + 1)
-    return {w for w, n in found[1].items()
-            if n >= min_documents and n * share >= ratio * (found[0][w] + 0.5)}
+        new_words = {w for _, w, _ in new}
+        found[label].update(new_words | {x for w in new_words for x in stems(w)})
+    main: dict[str, int] = {}
+    for word in set().union(*texts):
+        for stem in stems(word):
+            forms[stem] += 1
+            main[stem] = max(main.get(stem, 0), found[1][word])
+    n_toxic = sum(toxic)
+    share = (len(toxic) - n_toxic + 1) / (n_toxic + 1)
+    least = np.log(10 * (len(found[1]) + 1)) / np.log((len(toxic) + 1) / n_toxic)
+    return {w for w, n in found[1].items() if n >= least and n * share >= ratio * (found[0][w] + 0.5)
+            and (not w.endswith("~") or forms[w] >= endings and 2 * main[w] < n)}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 6000,
@@ -182,10 +210,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_
     split = [WORD.findall(t) for t in texts]
     bad = label_tokens(split, toxic)
     counts = Counter(w for words in split for w in set(words))
-    model = ToxicityModel(words={w: i + 1 for i, w in enumerate(sorted(w for w, n in counts.items() if n >= 3))})
-    ids, offsets = token_ids(texts, model.words)
+    known = bad | {w for w, n in counts.items() if n >= 3}
+    model = ToxicityModel(words={w: i + 1 for i, w in enumerate(sorted(known))})
+    ids, offsets = token_ids(texts, WordIds(model.words))
     first, size = chain_starts(offsets), len(model.words) + 1
-    y = (np.isin(ids, [model.words[w] for w in bad if w in model.words])
+    y = (np.isin(ids, [model.words[w] for w in bad])
          & np.repeat(np.array(toxic, bool), np.diff(offsets))).astype(float)
     left, right = neighbours(ids, first)
     inner = np.flatnonzero(~first)
@@ -232,9 +261,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = WordIds(held.value.words)
         for part in text_slices(batches, "text"):
             texts = [lowered(t) for t in part["text"].to_pylist()]
-            p, offsets = held.value.tag(texts)
+            p, offsets = held.value.tag(texts, met)
             scores = held.value.score(p, offsets)
             hits, spans = np.flatnonzero(p >= span_threshold), [[] for _ in texts]
             for doc in np.unique(np.searchsorted(offsets, hits, side="right") - 1):
