@@ -255,13 +255,7 @@ def bagging_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tuned_forest_model(data: ModelData) -> RandomForestClassificationModel:
-    """The tuned forest refit on all training rows.
-
-    The fold fits only pick among the grid's combinations, so with a single
-    combination they cannot change the model and are skipped.
-    """
-    if len(FOREST_GRID) == 1:
-        return tuned_forest_with(data.n_features, FOREST_GRID[0]).fit(data.train)
+    """The forest with the settings that the grid search chose, refit on all training rows."""
     return tune_forest(data)[2]
 
 

@@ -15,12 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session tuned for the library's jobs."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session tuned for the library's jobs.
+
+    ``shuffle_partitions`` is 8 on a single machine and Spark's own default on
+    a cluster, unless it is given.
+    """
+    if shuffle_partitions is None and master.startswith("local["):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "churnlens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -38,7 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` (or an earlier
     ``setCheckpointDir``) and is shared by all executors.  A private temporary
-    folder is only made when nothing is configured, as on a single machine.
+    folder is only made on a single machine; a cluster without a configured
+    folder is an error, as its executors could not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="churnlens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

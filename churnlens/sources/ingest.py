@@ -45,8 +45,9 @@ def read_clean(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Quarantined rows of one source with the rule each one broke."""
-    return spark.read.parquet(os.path.join(out_dir, name, f"status={QUARANTINE}"))
+    """Quarantined rows of one source with the rule each one broke; no rows if none did."""
+    written = spark.read.parquet(os.path.join(out_dir, name))
+    return written.where(F.col("status") == QUARANTINE).drop("status")
 
 
 def ingest_counts(spark: SparkSession, out_dir: str, names=SOURCE_NAMES) -> DataFrame:
