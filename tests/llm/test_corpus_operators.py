@@ -175,7 +175,7 @@ def test_terms_standing_close_together_are_found(spark):
     assert [tuple(r) for r in near] == [(1, 7, 0, 6)]
 
 
-def test_token_ids_equal_the_reference_encoder_and_decode_back(spark):
+def test_token_ids_equal_tiktoken_and_decode_back(spark):
     tokens = byte_bpe.read_ranks(rank_file())
     bpe = byte_bpe.ByteBPE(tokens)
     assert sorted(bpe.index.slots) == list(range(len(tokens)))
