@@ -1,19 +1,25 @@
-"""Second-order gradient boosting of trees on log loss (Chen and Guestrin, 2016).
+"""Gradient boosting of trees on log loss.
+
+:class:`NewtonBoosting` is the second-order form (Chen and Guestrin, 2016);
+:class:`GradientBoosting` fits least-squares trees to the gradient (Friedman,
+2001) with the same passes over the data.
 
 Each round grows one tree of depth at most ``max_depth`` on the gradient
 g = p - y and curvature h = p(1 - p) of the current scores.  Features are cut
-into ``max_bins`` quantile bins once.  Each level of a tree is one pass over
-the cached rows: every partition walks its rows down the partial tree and
-builds (node, feature, bin) histograms of g and h with NumPy; a keyed Spark
-aggregate adds the partitions' histograms, whose size is bounded by nodes x
-features x bins whatever the number of rows.  The driver scores every split
-by
+into ``max_bins`` quantile bins of the model's own rows once.  Each level of
+splits is one pass over the stored rows: every partition walks its rows down
+the partial tree and builds one (node, feature, bin) histogram of g, h and
+rows with NumPy; a keyed Spark aggregate adds the partitions' histograms, whose
+size is bounded by nodes x features x bins whatever the number of rows.  The
+driver scores every split by
 
     GL^2 / (HL + l2) + GR^2 / (HR + l2) - G^2 / (H + l2)
 
 keeps the best per node (each child needs a curvature of at least
 ``min_child_weight``) and gives a leaf the weight -G / (H + l2), shrunk by
-``eta``.  Scores start at 0 (probability 0.5).
+``eta``.  Scores start at 0 (probability 0.5).  Least-squares trees put the
+number of rows in place of H when they score splits, and start from the
+log-odds of the training labels.
 
 Several models can grow in lockstep over the same pass ("slots"): a row
 lists the slots it trains.  Cross-validation uses one slot per fold, so ten
@@ -37,12 +43,13 @@ from churnlens.operators.stages import StageEstimator, StageModel, param
 from churnlens.session import checkpoint_dir
 
 
-def quantile_cuts(df: DataFrame, d: int, bins: int) -> list[list[float]]:
-    """Sorted distinct cut points per feature from approximate quantiles of the rows."""
+def quantile_cuts(df: DataFrame, d: int, bins: int, n_slots: int) -> list[list[list[float]]]:
+    """Sorted distinct cut points per slot and feature, from the rows the slot trains on."""
     probs = [i / bins for i in range(1, bins)]
-    row = df.agg(*[F.percentile_approx(F.col("x")[j], probs, 10000).alias(f"c{j}")
-                   for j in range(d)]).first()
-    return [sorted(set(float(v) for v in row[f"c{j}"])) for j in range(d)]
+    row = df.agg(*[F.percentile_approx(F.when(F.col("slots")[s] == 1, F.col("x")[j]), probs, 10000)
+                   .alias(f"c{s}_{j}") for s in range(n_slots) for j in range(d)]).first()
+    return [[sorted({float(v) for v in row[f"c{s}_{j}"] or []}) for j in range(d)]
+            for s in range(n_slots)]
 
 
 def _stack(series: pd.Series, width: int) -> np.ndarray:
@@ -68,48 +75,38 @@ def _node_of(tree: dict, x: np.ndarray) -> np.ndarray:
 
 
 def _histograms(d: int, n_slots: int, cuts, pending, partial, open_nodes, n_bins: int):
-    """Per-partition (slot, node, feature, bin) sums of g and h for the open nodes."""
-    cut_arrays = [np.asarray(c) for c in cuts]
+    """One histogram a partition: (slot, node, feature, bin) sums of g, h and rows at open nodes."""
 
     def run(batches):
+        sums = {s: np.zeros((3, len(nodes) * d * n_bins)) for s, nodes in enumerate(open_nodes) if nodes}
         for pdf in batches:
             x = _stack(pdf["x"], d)
             y = pdf["y"].to_numpy(dtype=float)
             member = _stack(pdf["slots"], n_slots).astype(bool)
             base = _stack(pdf["m"], n_slots)
-            bins = np.column_stack([np.searchsorted(cut_arrays[j], x[:, j], side="left")
-                                    for j in range(d)]) if d else np.zeros((len(x), 0), int)
-            out = []
-            for s in range(n_slots):
+            for s, total in sums.items():
                 rows = member[:, s]
-                if not rows.any() or not open_nodes[s]:
-                    continue
-                xs, ys = x[rows], y[rows]
-                margin = base[rows, s].copy()
+                xs, margin = x[rows], base[rows, s].copy()
                 for tree in pending[s]:
                     margin += predict_tree(tree, xs)
                 p = 1.0 / (1.0 + np.exp(-margin))
-                g, h = p - ys, p * (1.0 - p)
-                node = _node_of(partial[s], xs)
-                lookup = {n: k for k, n in enumerate(open_nodes[s])}
-                local = np.array([lookup.get(n, -1) for n in node], dtype=np.int64)
+                lookup = np.full(len(partial[s]["feature"]), -1)
+                lookup[open_nodes[s]] = np.arange(len(open_nodes[s]))
+                local = lookup[_node_of(partial[s], xs)]
                 keep = local >= 0
                 if not keep.any():
                     continue
-                local, g, h, b = local[keep], g[keep], h[keep], bins[rows][keep]
-                size = len(open_nodes[s]) * d * n_bins
-                flat = ((local[:, None] * d + np.arange(d)[None, :]) * n_bins + b).ravel()
-                sg = np.bincount(flat, weights=np.repeat(g, d), minlength=size)
-                sh = np.bincount(flat, weights=np.repeat(h, d), minlength=size)
-                nz = np.nonzero(np.bincount(flat, minlength=size))[0]
-                k_node, rem = np.divmod(nz, d * n_bins)
-                j, bb = np.divmod(rem, n_bins)
-                out.append(pd.DataFrame({
-                    "slot": s, "node": np.asarray(open_nodes[s])[k_node].astype(np.int64),
-                    "feature": j.astype(np.int64), "bin": bb.astype(np.int64),
-                    "g": sg[nz], "h": sh[nz]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                bins = np.column_stack([np.searchsorted(cuts[s][j], xs[keep, j], side="left")
+                                        for j in range(d)])
+                flat = ((local[keep, None] * d + np.arange(d)) * n_bins + bins).ravel()
+                for k, v in enumerate((p - y[rows], p * (1.0 - p), np.ones(len(p)))):
+                    total[k] += np.bincount(flat, np.repeat(v[keep], d), total.shape[1])
+        for s, total in sums.items():
+            cell = np.flatnonzero(total[2])
+            node, rest = np.divmod(cell, d * n_bins)
+            yield pd.DataFrame({"slot": s, "node": np.asarray(open_nodes[s])[node],
+                                "feature": rest // n_bins, "bin": rest % n_bins,
+                                "g": total[0, cell], "h": total[1, cell], "n": total[2, cell]})
 
     return run
 
@@ -134,20 +131,28 @@ def _fold_in(d: int, n_slots: int, pending):
     return run
 
 
-def _best_split(hist: pd.DataFrame, d: int, n_bins: int, lam: float, mcw: float):
-    """Best (feature, bin, gain) of one node from its histogram, plus its totals G and H."""
-    sg = np.zeros((d, n_bins))
-    sh = np.zeros((d, n_bins))
-    sg[hist["feature"].to_numpy(), hist["bin"].to_numpy()] = hist["g"].to_numpy()
-    sh[hist["feature"].to_numpy(), hist["bin"].to_numpy()] = hist["h"].to_numpy()
-    G, H = sg[0].sum(), sh[0].sum()
-    gl, hl = np.cumsum(sg, axis=1), np.cumsum(sh, axis=1)
-    gr, hr = G - gl, H - hl
-    gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - G ** 2 / (H + lam)
-    gain[(hl < mcw) | (hr < mcw)] = -np.inf
-    flat = int(np.argmax(gain))
-    j, b = divmod(flat, n_bins)
-    return j, b, float(gain[j, b]), G, H
+def _best_split(hist: pd.DataFrame, d: int, n_bins: int, lam: float, least: float, weight: str):
+    """Best split of one node from its histogram: feature, bin, gain and (G, H) of both children.
+
+    ``weight`` names the column that divides squared gradients: ``h`` or ``n``.
+    """
+    sums = np.zeros((3, d, n_bins))
+    for k, column in enumerate(("g", "h", weight)):
+        sums[k, hist["feature"], hist["bin"]] = hist[column]
+    left = np.cumsum(sums, axis=2)
+    total = left[:, :1, -1:]
+    right = total - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = sum(side[0] ** 2 / (side[2] + lam) for side in (left, right)) \
+            - total[0] ** 2 / (total[2] + lam)
+    gain[(left[2] < least) | (right[2] < least)] = -np.inf
+    j, b = divmod(int(np.argmax(gain)), n_bins)
+    return j, b, float(gain[j, b]), left[:2, j, b], right[:2, j, b]
+
+
+def _leaf_weight(sums: np.ndarray, lam: float) -> float:
+    """-G / (H + l2), or 0 where no curvature is left to divide by."""
+    return float(-sums[0] / (sums[1] + lam)) if sums[1] + lam > 1e-12 else 0.0
 
 
 class NewtonBoosting(StageEstimator):
@@ -157,6 +162,7 @@ class NewtonBoosting(StageEstimator):
     l2 = param("l2", "L2 penalty on leaf weights", TypeConverters.toFloat)
     min_child_weight = param("min_child_weight", "smallest curvature per child",
                              TypeConverters.toFloat)
+    split_weight = "h"
     max_bins = param("max_bins", "histogram bins per feature", TypeConverters.toInt)
     materialize_every = param("materialize_every", "rounds between stored score updates",
                               TypeConverters.toInt)
@@ -170,18 +176,23 @@ class NewtonBoosting(StageEstimator):
         rows = df.select(vector_to_array("features").alias("x"),
                          F.col("label").cast("double").alias("y"),
                          F.array(F.lit(1.0)).alias("slots"))
-        return NewtonBoostingModel(trees=self.fit_slots(rows, 1)[0])
+        return self.fit_slots(rows, 1)[0]
+
+    def starts(self, rows: DataFrame, n_slots: int) -> list[float]:
+        """Score of every row before the first tree, per slot."""
+        return [0.0] * n_slots
 
-    def fit_slots(self, rows: DataFrame, n_slots: int) -> list[list[dict]]:
+    def fit_slots(self, rows: DataFrame, n_slots: int) -> list["NewtonBoostingModel"]:
         """Grow ``n_slots`` models together; ``rows`` has x, y and a 0/1 ``slots`` array."""
         spark = rows.sparkSession
         checkpoint_dir(spark)
         d = len(rows.select("x").first()[0])
         n_bins = self.value("max_bins")
-        cuts = quantile_cuts(rows, d, n_bins)
+        cuts = quantile_cuts(rows, d, n_bins, n_slots)
+        starts = self.starts(rows, n_slots)
         lam, eta = self.value("l2"), self.value("eta")
         mcw, depth = self.value("min_child_weight"), self.value("max_depth")
-        data = rows.withColumn("m", F.array_repeat(F.lit(0.0), n_slots)).checkpoint()
+        data = rows.withColumn("m", F.array(*[F.lit(v) for v in starts])).checkpoint()
         schema = data.schema
         trees = [[] for _ in range(n_slots)]
         pending = [[] for _ in range(n_slots)]
@@ -190,24 +201,26 @@ class NewtonBoosting(StageEstimator):
             for b in builders:
                 b.new_node()
             open_nodes = [[0] for _ in range(n_slots)]
-            for level in range(depth + 1):
+            for level in range(depth):
                 if not any(open_nodes):
                     break
                 partial = [b.to_dict() for b in builders]
                 hist = (data.mapInPandas(
                     _histograms(d, n_slots, cuts, pending, partial, open_nodes, n_bins),
-                    "slot long, node long, feature long, bin long, g double, h double")
+                    "slot long, node long, feature long, bin long, g double, h double, n double")
                     .groupBy("slot", "node", "feature", "bin")
-                    .agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas())
+                    .agg(*[F.sum(c).alias(c) for c in ("g", "h", "n")]).toPandas())
                 next_open = [[] for _ in range(n_slots)]
                 for (s, node), part in hist.groupby(["slot", "node"]):
                     s, node = int(s), int(node)
-                    j, b, gain, G, H = _best_split(part, d, n_bins, lam, mcw)
-                    if level < depth and gain > 0 and b < len(cuts[j]):
-                        left, right = builders[s].split(node, j, cuts[j][b])
-                        next_open[s] += [left, right]
-                    else:
-                        builders[s].leaf(node, eta * (-G / (H + lam)))
+                    j, b, gain, low, high = _best_split(part, d, n_bins, lam, mcw, self.split_weight)
+                    if gain > 1e-12 and b < len(cuts[s][j]):
+                        children = builders[s].split(node, j, cuts[s][j][b])
+                        for child, sums in zip(children, (low, high)):
+                            builders[s].leaf(child, eta * _leaf_weight(sums, lam))
+                        next_open[s] += children
+                    elif level == 0:
+                        builders[s].leaf(node, eta * _leaf_weight(low + high, lam))
                 open_nodes = next_open
             for s in range(n_slots):
                 tree = builders[s].to_dict()
@@ -216,14 +229,39 @@ class NewtonBoosting(StageEstimator):
             if (rnd + 1) % self.value("materialize_every") == 0:
                 data = data.mapInPandas(_fold_in(d, n_slots, pending), schema).checkpoint()
                 pending = [[] for _ in range(n_slots)]
-        return trees
+        return [NewtonBoostingModel(trees=t, start=v) for t, v in zip(trees, starts)]
+
+
+class GradientBoosting(NewtonBoosting):
+    """Least-squares trees on the log-loss gradient, from the training log-odds.
+
+    Splits minimise the squared error of the gradient with at least one row a
+    side; a leaf takes one Newton step.  With one class only, the start is the
+    log-odds of a share a hair from 0 or 1.
+    """
+
+    split_weight = "n"
+
+    def __init__(self, **kwargs):
+        super().__init__(**{"eta": 0.1, "max_depth": 3, "l2": 0.0, "min_child_weight": 1.0} | kwargs)
+
+    def starts(self, rows: DataFrame, n_slots: int) -> list[float]:
+        shares = rows.agg(*[F.avg(F.when(F.col("slots")[s] == 1, F.col("y"))) for s in range(n_slots)])
+        p = np.clip([0.5 if v is None else v for v in shares.first()], 1e-7, 1 - 1e-7)
+        return np.log(p / (1 - p)).tolist()
 
 
 class NewtonBoostingModel(StageModel):
     trees = param("trees", "node arrays of every tree (leaf values already shrunk)")
+    start = param("start", "score before the first tree", TypeConverters.toFloat)
+
+    def __init__(self, **kwargs):
+        super().__init__(**kwargs)
+        self._setDefault(start=0.0)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        margin = apply_ensemble(vector_to_array("features"), self.value("trees"), "sum")
+        margin = apply_ensemble(vector_to_array("features"), self.value("trees"), "sum",
+                                base=self.value("start"))
         return (df.withColumn("_m", margin)
                 .withColumn("probability", F.lit(1.0) / (1 + F.exp(-F.col("_m"))))
                 .withColumn("prediction", (F.col("_m") > 0).cast("double")).drop("_m"))

@@ -2,7 +2,9 @@
 
 ``C``-parameterised objectives (sum of losses + 0.5 |w|^2, intercept not
 penalised) map to Spark's mean-loss objectives with ``regParam = 1 / (C n)``
-and no feature standardisation, ``n`` being counted at fit time.  The radial
+and no feature standardisation, ``n`` being counted at fit time.  The linear
+machine has a solver of its own, as a hinge's corner stops general ones early.
+The radial
 kernel machine is approximated with random Fourier features (Rahimi and
 Recht, 2007): ``z(x) = sqrt(2/D) cos(W x + b)`` with ``W ~ N(0, 2 gamma)``,
 then a linear machine on ``z``; the projection runs in an Arrow-batched
@@ -42,23 +44,104 @@ class PenalisedLogistic(StageEstimator):
             tol=self.value("tol"), maxIter=self.value("max_iter")).fit(df)
 
 
+def _hinge_sums(rows: DataFrame, width: float, run) -> np.ndarray:
+    """Add up the equally long vectors that ``run(x, y)`` returns for the batches of all partitions."""
+
+    def partition(batches):
+        total = 0.0
+        for pdf in batches:
+            if len(pdf):
+                total = total + run(np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(), width)
+        if not np.isscalar(total):
+            yield pd.DataFrame({"i": np.arange(len(total)), "v": total})
+
+    sums = rows.mapInPandas(partition, "i long, v double").groupBy("i").agg(F.sum("v").alias("v"))
+    return sums.toPandas().sort_values("i")["v"].to_numpy()
+
+
+def _hinge(gap: np.ndarray, width: float) -> np.ndarray:
+    """Hinge loss of ``gap`` = 1 - margin, rounded to a parabola over a corner of the given width."""
+    inside = np.clip(gap, 0, width)
+    return inside * inside / (2 * width) + np.maximum(gap - width, 0)
+
+
 class SoftMarginLinearSVM(StageEstimator):
-    """Linear soft-margin machine: 0.5 |w|^2 + C * sum of hinge losses."""
+    """Linear soft-margin machine: 0.5 |w|^2 + C * sum of hinge losses.
+
+    Newton's method on a hinge with a rounded corner, whose width shrinks to
+    ``tol`` and is then carried on to zero, the exact hinge.
+    A step takes two passes over the rows: one adds up slope and curvature, one
+    the losses at several step lengths.  Only sums of (d + 1)^2 numbers leave
+    the executors.  With one class only, the machine always answers it.
+    """
 
     C = param("C", "penalty of margin violations", TypeConverters.toFloat)
-    tol = param("tol", "convergence tolerance", TypeConverters.toFloat)
-    max_iter = param("max_iter", "iteration limit", TypeConverters.toInt)
+    tol = param("tol", "last width of the rounded corner", TypeConverters.toFloat)
+    max_iter = param("max_iter", "largest number of steps per width", TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
-        self._setDefault(C=1.0, tol=1e-10, max_iter=2000)
+        self._setDefault(C=1.0, tol=1e-5, max_iter=50)
+
+    def _fit(self, df: DataFrame) -> "LinearMarginModel":
+        rows = df.select(vector_to_array("features").alias("x"),
+                         (2 * F.col("label") - 1).cast("double").alias("y")).persist()
+        n, low, high = rows.agg(F.count("*"), F.min("y"), F.max("y")).first()
+        if low == high:
+            rows.unpersist()
+            return LinearMarginModel(coef=[], intercept=float(low or -1.0))
+        d, C = len(rows.first()["x"]), self.value("C")
+        at, penalty = np.zeros(d + 1), np.append(np.ones(d), 0.0)
+        lengths = 0.5 ** np.arange(16)
+        width = 10.0  # all rows are inside the corner at first
+        while width:
+            for _ in range(self.value("max_iter")):
+                def slopes(x, y, width, at=at):
+                    x1 = np.column_stack([x, np.ones(len(x))])
+                    gap = 1 - y * (x1 @ at)
+                    inside = (gap > 0) & (gap < width)
+                    corner = x1[inside]
+                    return np.concatenate([-(y * np.clip(gap / width, 0, 1)) @ x1,
+                                           (y * gap / width)[inside] @ corner,
+                                           (corner.T @ corner / width).ravel()])
+
+                sums = _hinge_sums(rows, width, slopes)
+                slope = penalty * at + C * sums[:d + 1]
+                curve = np.diag(penalty) + C * sums[2 * d + 2:].reshape(d + 1, d + 1)
+                curve[d, d] += 1e-9 * C * n
+                move = -np.linalg.solve(curve, slope)
+                if -slope @ move < 1e-12 * C * n:
+                    break
+
+                def losses(x, y, width, at=at, move=move):
+                    f, g = x @ at[:d] + at[d], x @ move[:d] + move[d]
+                    return np.array([_hinge(1 - y * (f + t * g), width).sum() for t in (0.0, *lengths)])
+
+                points = at + np.append(0.0, lengths)[:, None] * move
+                values = C * _hinge_sums(rows, width, losses) + 0.5 * (points**2 @ penalty)
+                best = int(np.argmin(values))
+                if best == 0:
+                    break
+                at = points[best]
+            # While the same rows stay in the corner, the solution moves in a line with its width.
+            narrower = width / 10 if width > self.value("tol") else 0.0
+            at = at + (1 - narrower / width) * np.linalg.solve(curve, C * sums[d + 1:2 * d + 2])
+            width = narrower
+        rows.unpersist()
+        return LinearMarginModel(coef=at[:d].tolist(), intercept=float(at[d]))
+
+
+class LinearMarginModel(StageModel):
+    """``decision`` = w.x + b and ``prediction`` = decision > 0."""
+
+    coef = param("coef", "weight of each feature")
+    intercept = param("intercept", "intercept", TypeConverters.toFloat)
 
-    def _fit(self, df: DataFrame):
-        n = df.count()
-        return LinearSVC(featuresCol="features", labelCol="label",
-                         regParam=1.0 / (self.value("C") * n), standardization=False,
-                         fitIntercept=True, tol=self.value("tol"),
-                         maxIter=self.value("max_iter")).fit(df)
+    def _transform(self, df: DataFrame) -> DataFrame:
+        x = vector_to_array(F.col("features"))
+        decision = sum((x[j] * w for j, w in enumerate(self.value("coef"))), F.lit(self.value("intercept")))
+        return df.withColumn("decision", decision).withColumn(
+            "prediction", (F.col("decision") > 0).cast("double"))
 
 
 def rff_udf(weights: np.ndarray, offsets: np.ndarray):
@@ -103,7 +186,9 @@ class RandomFourierSVM(StageEstimator):
                                       gamma=gamma)
         lifted = model.lift(df).cache()
         # The kernel is itself approximate, so a looser solver tolerance suffices.
-        svm = SoftMarginLinearSVM(C=self.value("C"), tol=1e-6, max_iter=300).fit(lifted)
+        svm = LinearSVC(featuresCol="features", labelCol="label", standardization=False,
+                        regParam=1.0 / (self.value("C") * lifted.count()), tol=1e-6,
+                        maxIter=300).fit(lifted)
         lifted.unpersist()
         model._set(coef=svm.coefficients.toArray().tolist(), intercept=float(svm.intercept))
         return model

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from churnlens.models.base import churn_scores
+from churnlens.models.boosting import GradientBoosting, NewtonBoosting
 from churnlens.models.discriminant import (GaussianNaiveBayes, LinearDiscriminant,
                                            QuadraticDiscriminant)
 from churnlens.models.linear import PenalisedLogistic, RandomFourierSVM, SoftMarginLinearSVM
 from churnlens.models.neighbors import knn_vote
 from churnlens.models.trees import (FeatureBagging, RealAdaBoost, bagged_trees_all_features,
-                                    decision_tree, gradient_boosting, random_forest)
+                                    decision_tree, fit_forest, random_forest)
 
 MODEL_NAMES = (
     "knn", "logistic_regression", "linear_discriminant", "quadratic_discriminant",
@@ -31,8 +32,11 @@ def score_kind(name: str) -> str:
     return "decision" if name in MARGIN_MODELS else "probability"
 
 
-def estimator(name: str, n_features: int, seed: int = 0, tuned_bagging: bool = False):
-    """A fresh estimator for model ``name`` reading ``features`` and ``label``."""
+def estimator(name: str, n_features: int, seed: int = 0, bagging: dict | None = None):
+    """A fresh estimator for model ``name`` reading ``features`` and ``label``.
+
+    ``bagging`` holds settings of tuned bagging; without it, bagging takes all rows and features.
+    """
     if name == "logistic_regression":
         return PenalisedLogistic(C=1.0)
     if name == "linear_discriminant":
@@ -48,33 +52,33 @@ def estimator(name: str, n_features: int, seed: int = 0, tuned_bagging: bool = F
     if name == "rbf_svm":
         return RandomFourierSVM(C=1.0, seed=seed)
     if name == "bagging":
-        if tuned_bagging:
-            return FeatureBagging(seed=seed, **TUNED_BAGGING)
+        if bagging:
+            return FeatureBagging(seed=seed, **bagging)
         return bagged_trees_all_features(n_trees=10, max_samples=1.0, seed=seed)
     if name == "adaboost":
         return RealAdaBoost(n_estimators=50, learning_rate=1.0, seed=seed)
     if name == "gradient_boosting":
-        return gradient_boosting(seed=seed)
+        return GradientBoosting(n_estimators=100, eta=0.1, max_depth=3)
     if name == "random_forest":
         return random_forest(n_features, seed=seed)
     if name == "extra_trees":
         from churnlens.models.randomized import ExtraTrees
         return ExtraTrees(n_estimators=100, seed=seed)
     if name == "newton_boosting":
-        from churnlens.models.boosting import NewtonBoosting
         return NewtonBoosting(n_estimators=100, eta=0.3, max_depth=6, l2=1.0)
     raise ValueError(f"unknown model {name!r}")
 
 
-def tuned_forest(n_features: int, seed: int = 0):
-    t = TUNED_FOREST
-    return random_forest(n_features, n_trees=t["n_trees"], max_depth=t["max_depth"],
-                         max_features=t["max_features"], min_leaf=t["min_samples_leaf"],
-                         impurity=t["criterion"], seed=seed)
+def fit_tuned_forest(train: DataFrame, n_features: int, params: dict, seed: int = 0):
+    """The forest with the settings of one grid combination, fitted on ``train``."""
+    forest = random_forest(n_features, n_trees=params["n_trees"], max_depth=params["max_depth"],
+                           max_features=params["max_features"], min_leaf=params["min_samples_leaf"],
+                           impurity=params["criterion"], seed=seed)
+    return fit_forest(forest, train, params["min_samples_split"])
 
 
 def fit_predict(name: str, train: DataFrame, test: DataFrame, n_features: int,
-                seed: int = 0, tuned_bagging: bool = False) -> DataFrame:
+                seed: int = 0, bagging: dict | None = None) -> DataFrame:
     """Fit model ``name`` on ``train`` and score ``test``.
 
     Both frames carry ``msno``, ``is_churn``, ``components`` and (from
@@ -85,5 +89,5 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, n_features: int,
         out = knn_vote(train.select("msno", "is_churn", "components"),
                        test.drop("features", "label"), k=5)
         return out
-    model = estimator(name, n_features, seed, tuned_bagging).fit(train)
+    model = estimator(name, n_features, seed, bagging).fit(train)
     return churn_scores(model.transform(test), score_kind(name))

@@ -19,15 +19,15 @@ import math
 
 import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
-                                       GBTClassifier, RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.stages import StageEstimator, StageModel, param
-from churnlens.session import checkpoint_dir
+from churnlens.session import checkpoint_dir, work_dir
 
 MAX_DEPTH = 30
 MAX_BINS = 256
@@ -36,7 +36,6 @@ MAX_BINS = 256
 # receiving every tree again on each pass, which matters for deep trees; the
 # cached ids are checkpointed every 10 passes (when a checkpoint folder is set)
 # so a lost executor does not replay the whole lineage.  The trees are the same.
-# Shallow boosted trees gain nothing from it and skip it.
 DEEP_TREE_TRAINING = dict(cacheNodeIds=True, checkpointInterval=10)
 
 
@@ -62,6 +61,50 @@ def random_forest(n_features: int, n_trees: int = 100, max_depth: int = MAX_DEPT
         bootstrap=True, subsamplingRate=1.0, maxBins=max_bins, seed=seed, **DEEP_TREE_TRAINING)
 
 
+def fit_forest(forest: RandomForestClassifier, train: DataFrame,
+               min_split: int = 2) -> RandomForestClassificationModel:
+    """Fit a forest in which only nodes of at least ``min_split`` drawn rows are split.
+
+    Spark's learner has no such setting, so smaller nodes become leaves
+    afterwards.  Everything below them is smaller still, hence the trees equal
+    those grown under the limit.  The nodes are edited as a table in the saved
+    model, which numbers each tree's nodes from 0 without gaps.
+    """
+    model = forest.fit(train)
+    if min_split <= 2:
+        return model
+    spark = train.sparkSession
+    full, pruned = work_dir(spark, "forest"), work_dir(spark, "forest")
+    model.save(full)
+    nodes = spark.read.parquet(f"{full}/data").select("treeID", "nodeData.*")
+    split = nodes.where((F.col("leftChild") >= 0) & (F.col("rawCount") >= min_split))
+    reached = split.select("treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
+    kept = nodes.join(reached.withColumn("reached", F.lit(True)), ["treeID", "id"], "left") \
+        .where("id = 0 or reached")
+    number = F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1
+    kept = kept.withColumn("new", number)
+    ids = kept.select("treeID", F.col("id").alias("old"), "new")
+    for child in ("leftChild", "rightChild"):
+        renamed = ids.select("treeID", F.col("old").alias(child), F.col("new").alias(f"new_{child}"))
+        kept = kept.join(renamed, ["treeID", child], "left")
+    leaf = F.col("rawCount") < min_split
+    no_split = F.struct(F.lit(-1).alias("featureIndex"),
+                        F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
+                        F.lit(-1).alias("numCategories"))
+    node = F.struct(
+        F.col("new").alias("id"), "prediction", "impurity", "impurityStats", "rawCount",
+        F.when(leaf, -1.0).otherwise(F.col("gain")).alias("gain"),
+        *[F.when(leaf, -1).otherwise(F.coalesce(f"new_{c}", F.lit(-1))).alias(c)
+          for c in ("leftChild", "rightChild")],
+        F.when(leaf, no_split).otherwise(F.col("split")).alias("split"))
+    kept.select("treeID", node.alias("nodeData")).write.parquet(f"{pruned}/data")
+    for part in ("metadata", "treesMetadata"):
+        source = spark.read.text if part == "metadata" else spark.read.parquet
+        rows = source(f"{full}/{part}").coalesce(1)
+        rows.write.format("text" if part == "metadata" else "parquet").save(f"{pruned}/{part}")
+    return RandomForestClassificationModel.load(pruned)
+
+
 def bagged_trees_all_features(n_trees: int = 10, max_samples: float = 1.0, seed: int = 0,
                               max_bins: int = MAX_BINS) -> RandomForestClassifier:
     """Bagging over every feature: a forest whose splits consider all features."""
@@ -71,14 +114,6 @@ def bagged_trees_all_features(n_trees: int = 10, max_samples: float = 1.0, seed:
         subsamplingRate=max_samples, maxBins=max_bins, seed=seed, **DEEP_TREE_TRAINING)
 
 
-def gradient_boosting(seed: int = 0, n_rounds: int = 100, step: float = 0.1,
-                      depth: int = 3, max_bins: int = MAX_BINS) -> GBTClassifier:
-    """Boosted shallow regression trees on log loss (Spark's first-order leaf values)."""
-    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=n_rounds,
-                         stepSize=step, maxDepth=depth, lossType="logistic", maxBins=max_bins,
-                         seed=seed)
-
-
 class FeatureBagging(StageEstimator):
     """Bagged full-depth trees, each on a bootstrap sample of ``max_samples`` x rows
     and a random ``max_features`` share of the features drawn once per tree."""
@@ -200,4 +235,4 @@ class RealAdaBoostModel(StageModel):
 
 
 __all__ = ["DecisionTreeClassificationModel", "FeatureBagging", "RealAdaBoost", "decision_tree",
-           "random_forest", "bagged_trees_all_features", "gradient_boosting"]
+           "random_forest", "fit_forest", "bagged_trees_all_features"]

@@ -23,10 +23,9 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from churnlens.models.base import churn_scores, with_features
-from churnlens.models.boosting import NewtonBoostingModel
 from churnlens.models.neighbors import approx_neighbours
 from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
-                                       fit_predict, score_kind, tuned_forest)
+                                       fit_predict, fit_tuned_forest, score_kind)
 from churnlens.operators.metrics import (classification_metrics, confusion_counts,
                                          f1_from_counts)
 from churnlens.plans.preparation import (KEY, LABEL, fit_chain, folds_of, stored_features,
@@ -105,7 +104,7 @@ def bagging_churn_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out predictions of bagged full-depth trees tuned to 80% of rows and features."""
     data = ModelData(spark, base_dir)
     out = fit_predict("bagging", data.train, data.test, data.n_features, SEED,
-                      tuned_bagging=True)
+                      bagging=TUNED_BAGGING)
     return out.select(KEY, LABEL, "prediction", "probability")
 
 
@@ -113,17 +112,15 @@ def bagging_churn_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cross-validation
 # ---------------------------------------------------------------------------
 
-def _newton_fold_scores(data: ModelData) -> list[tuple[int, int, float]]:
-    """All fold models of Newton boosting grown in lockstep over one pass per level."""
+def _boosted_fold_scores(data: ModelData, name: str) -> list[tuple[int, int, float]]:
+    """All fold models of a boosted ensemble grown in lockstep over one pass per level."""
     folded = data.folds()
     slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
     rows = folded.select(vector_to_array("features").alias("x"),
                          F.col("label").cast("double").alias("y"), slots.alias("slots"))
-    booster = estimator("newton_boosting", data.n_features, SEED)
-    per_fold = booster.fit_slots(rows, FOLDS)
+    booster = estimator(name, data.n_features, SEED)
     out = []
-    for f in range(FOLDS):
-        model = NewtonBoostingModel(trees=per_fold[f])
+    for f, model in enumerate(booster.fit_slots(rows, FOLDS)):
         held = folded.where(F.col("fold") == f).drop("fold")
         c = confusion_counts(churn_scores(model.transform(held), "probability")).first()
         out.append((f, c["tp"] + c["fp"] + c["fn"] + c["tn"],
@@ -131,11 +128,11 @@ def _newton_fold_scores(data: ModelData) -> list[tuple[int, int, float]]:
     return out
 
 
-def fold_scores(data: ModelData, name: str, tuned_bagging: bool = False,
+def fold_scores(data: ModelData, name: str, bagging: dict | None = None,
                 fit=None) -> list[tuple[int, int, float]]:
     """(fold, rows scored, F1 of class 1) for every fold, fits submitted in parallel."""
-    if name == "newton_boosting" and fit is None:
-        return _newton_fold_scores(data)
+    if name in ("gradient_boosting", "newton_boosting") and fit is None:
+        return _boosted_fold_scores(data, name)
     folded = data.folds()
 
     def one(f: int):
@@ -144,7 +141,7 @@ def fold_scores(data: ModelData, name: str, tuned_bagging: bool = False,
         if fit is not None:
             scored = fit(train, held)
         else:
-            scored = fit_predict(name, train, held, data.n_features, SEED, tuned_bagging)
+            scored = fit_predict(name, train, held, data.n_features, SEED, bagging)
         c = confusion_counts(scored).first()
         rows = c["tp"] + c["fp"] + c["fn"] + c["tn"]
         return f, rows, f1_from_counts(c["tp"], c["fp"], c["fn"])
@@ -196,18 +193,11 @@ BAGGING_GRID = [dict(TUNED_BAGGING)]
 
 def _forest_fit(data: ModelData, params: dict):
     def fit(train, held):
-        model = tuned_forest_with(data.n_features, params).fit(train)
+        model = fit_tuned_forest(train, data.n_features, params, SEED)
         return churn_scores(model.transform(held), "probability")
     return fit
 
 
-def tuned_forest_with(n_features: int, params: dict):
-    from churnlens.models.trees import random_forest
-    return random_forest(n_features, n_trees=params["n_trees"], max_depth=params["max_depth"],
-                         max_features=params["max_features"], min_leaf=params["min_samples_leaf"],
-                         impurity=params["criterion"], seed=SEED)
-
-
 def tune_forest(data: ModelData) -> tuple[dict, float, RandomForestClassificationModel]:
     """Grid search by mean fold F1 (ties to the first combination), then refit on all rows."""
     best, best_score = None, -math.inf
@@ -216,7 +206,7 @@ def tune_forest(data: ModelData) -> tuple[dict, float, RandomForestClassificatio
                                                fit=_forest_fit(data, params)))
         if score > best_score:
             best, best_score = params, score
-    model = tuned_forest_with(data.n_features, best).fit(data.train)
+    model = fit_tuned_forest(data.train, data.n_features, best, SEED)
     return best, best_score, model
 
 
@@ -241,10 +231,9 @@ def bagging_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     data = ModelData(spark, base_dir)
     best, best_score = None, -math.inf
     for params in BAGGING_GRID:
-        score = mean(s[2] for s in fold_scores(data, "bagging", tuned_bagging=True))
+        score = mean(s[2] for s in fold_scores(data, "bagging", bagging=params))
         if score > best_score:
             best, best_score = params, score
-    fit_predict("bagging", data.train, data.test, data.n_features, SEED, tuned_bagging=True)
     schema = StructType([StructField("model", StringType()),
                          StructField("n_estimators", IntegerType()),
                          StructField("max_samples", DoubleType()),
@@ -273,7 +262,7 @@ def churn_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def churn_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised impurity importance of each principal component in a tuned forest."""
     data = ModelData(spark, base_dir)
-    model = tuned_forest(data.n_features, seed=SEED).fit(data.train)
+    model = fit_tuned_forest(data.train, data.n_features, TUNED_FOREST, SEED)
     imp = model.featureImportances.toArray()
     total = float(imp.sum()) or 1.0
     rows = [(f"pc_{i + 1}", float(v / total)) for i, v in enumerate(imp)]
@@ -292,7 +281,7 @@ def holdout_metrics_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     data = ModelData(spark, base_dir)
 
     def one(name):
-        kw = {"tuned_bagging": True} if name == "bagging" else {}
+        kw = {"bagging": TUNED_BAGGING} if name == "bagging" else {}
         scored = fit_predict(name, data.train, data.test, data.n_features, SEED, **kw)
         return classification_metrics(scored, name).first()
 
@@ -363,8 +352,8 @@ def churn_model_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     before.write.mode("overwrite").parquet(before_path)
 
     fresh = spark.newSession()
-    chain = PipelineModel.load(os.path.join(base, "chain"))
-    forest = RandomForestClassificationModel.load(os.path.join(base, "forest"))
+    chain = PipelineModel.read().session(fresh).load(os.path.join(base, "chain"))
+    forest = RandomForestClassificationModel.read().session(fresh).load(os.path.join(base, "forest"))
     after = score_accounts(chain, forest, _holdout_features(fresh, base_dir))
     after = after.select(KEY, _row_identity().alias("_row"),
                          F.col("prediction").alias("prediction_after"))
