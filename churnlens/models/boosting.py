@@ -27,10 +27,16 @@ fold models cost the passes of one.  Scores of the trees grown since the last
 materialisation are recomputed inside the pass; every ``materialize_every``
 rounds they are folded into a stored score column and the rows are
 checkpointed, which keeps both the per-row work and the lineage short.
+
+A model with at most ``task_rows`` training rows needs no pass over the cluster
+for each level: one task per slot adds up the same histograms and takes the same
+steps.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
@@ -40,7 +46,7 @@ from pyspark.sql import functions as F
 
 from churnlens.models.treeutil import TreeBuilder, apply_ensemble, predict_tree
 from churnlens.operators.stages import StageEstimator, StageModel, param
-from churnlens.session import checkpoint_dir
+from churnlens.session import checkpoint_dir, spread
 
 
 def quantile_cuts(df: DataFrame, d: int, bins: int, n_slots: int) -> list[list[list[float]]]:
@@ -58,7 +64,7 @@ def _stack(series: pd.Series, width: int) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(float)
 
 
-def _node_of(tree: dict, x: np.ndarray) -> np.ndarray:
+def node_of(tree: dict, x: np.ndarray) -> np.ndarray:
     """Index of the node each row reaches in a (partial) tree: its current leaf."""
     feature = np.asarray(tree["feature"])
     threshold = np.asarray(tree["threshold"], dtype=float)
@@ -92,7 +98,7 @@ def _histograms(d: int, n_slots: int, cuts, pending, partial, open_nodes, n_bins
                 p = 1.0 / (1.0 + np.exp(-margin))
                 lookup = np.full(len(partial[s]["feature"]), -1)
                 lookup[open_nodes[s]] = np.arange(len(open_nodes[s]))
-                local = lookup[_node_of(partial[s], xs)]
+                local = lookup[node_of(partial[s], xs)]
                 keep = local >= 0
                 if not keep.any():
                     continue
@@ -155,6 +161,48 @@ def _leaf_weight(sums: np.ndarray, lam: float) -> float:
     return float(-sums[0] / (sums[1] + lam)) if sums[1] + lam > 1e-12 else 0.0
 
 
+def grow_rounds(settings: dict, cuts, starts, histogram, fold_in) -> list[list[dict]]:
+    """Trees of every slot, one a round.
+
+    ``histogram(pending, partial, open_nodes)`` returns the summed histograms of the open nodes and
+    ``fold_in(pending)`` adds the trees not yet folded in to the stored scores.
+    """
+    n_slots, d, n_bins = len(starts), len(cuts[0]), settings["max_bins"]
+    lam, eta = settings["l2"], settings["eta"]
+    trees = [[] for _ in range(n_slots)]
+    pending = [[] for _ in range(n_slots)]
+    for rnd in range(settings["n_estimators"]):
+        builders = [TreeBuilder() for _ in range(n_slots)]
+        for b in builders:
+            b.new_node()
+        open_nodes = [[0] for _ in range(n_slots)]
+        for level in range(settings["max_depth"]):
+            if not any(open_nodes):
+                break
+            hist = histogram(pending, [b.to_dict() for b in builders], open_nodes)
+            next_open = [[] for _ in range(n_slots)]
+            for (s, node), part in hist.groupby(["slot", "node"]):
+                s, node = int(s), int(node)
+                j, b, gain, low, high = _best_split(part, d, n_bins, lam, settings["min_child_weight"],
+                                                    settings["split_weight"])
+                if gain > 1e-12 and b < len(cuts[s][j]):
+                    children = builders[s].split(node, j, cuts[s][j][b])
+                    for child, sums in zip(children, (low, high)):
+                        builders[s].leaf(child, eta * _leaf_weight(sums, lam))
+                    next_open[s] += children
+                elif level == 0:
+                    builders[s].leaf(node, eta * _leaf_weight(low + high, lam))
+            open_nodes = next_open
+        for s in range(n_slots):
+            tree = builders[s].to_dict()
+            trees[s].append(tree)
+            pending[s].append(tree)
+        if (rnd + 1) % settings["materialize_every"] == 0:
+            fold_in(pending)
+            pending = [[] for _ in range(n_slots)]
+    return trees
+
+
 class NewtonBoosting(StageEstimator):
     n_estimators = param("n_estimators", "number of rounds", TypeConverters.toInt)
     eta = param("eta", "shrinkage of every tree", TypeConverters.toFloat)
@@ -166,11 +214,12 @@ class NewtonBoosting(StageEstimator):
     max_bins = param("max_bins", "histogram bins per feature", TypeConverters.toInt)
     materialize_every = param("materialize_every", "rounds between stored score updates",
                               TypeConverters.toInt)
+    task_rows = param("task_rows", "most rows that one task trains on alone", TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
         self._setDefault(n_estimators=100, eta=0.3, max_depth=6, l2=1.0, min_child_weight=1.0,
-                         max_bins=256, materialize_every=10)
+                         max_bins=256, materialize_every=10, task_rows=50_000)
 
     def _fit(self, df: DataFrame) -> "NewtonBoostingModel":
         rows = df.select(vector_to_array("features").alias("x"),
@@ -184,53 +233,60 @@ class NewtonBoosting(StageEstimator):
 
     def fit_slots(self, rows: DataFrame, n_slots: int) -> list["NewtonBoostingModel"]:
         """Grow ``n_slots`` models together; ``rows`` has x, y and a 0/1 ``slots`` array."""
-        spark = rows.sparkSession
-        checkpoint_dir(spark)
+        checkpoint_dir(rows.sparkSession)
         d = len(rows.select("x").first()[0])
-        n_bins = self.value("max_bins")
-        cuts = quantile_cuts(rows, d, n_bins, n_slots)
+        cuts = quantile_cuts(rows, d, self.value("max_bins"), n_slots)
         starts = self.starts(rows, n_slots)
-        lam, eta = self.value("l2"), self.value("eta")
-        mcw, depth = self.value("min_child_weight"), self.value("max_depth")
-        data = rows.withColumn("m", F.array(*[F.lit(v) for v in starts])).checkpoint()
-        schema = data.schema
-        trees = [[] for _ in range(n_slots)]
-        pending = [[] for _ in range(n_slots)]
-        for rnd in range(self.value("n_estimators")):
-            builders = [TreeBuilder() for _ in range(n_slots)]
-            for b in builders:
-                b.new_node()
-            open_nodes = [[0] for _ in range(n_slots)]
-            for level in range(depth):
-                if not any(open_nodes):
-                    break
-                partial = [b.to_dict() for b in builders]
-                hist = (data.mapInPandas(
-                    _histograms(d, n_slots, cuts, pending, partial, open_nodes, n_bins),
-                    "slot long, node long, feature long, bin long, g double, h double, n double")
-                    .groupBy("slot", "node", "feature", "bin")
-                    .agg(*[F.sum(c).alias(c) for c in ("g", "h", "n")]).toPandas())
-                next_open = [[] for _ in range(n_slots)]
-                for (s, node), part in hist.groupby(["slot", "node"]):
-                    s, node = int(s), int(node)
-                    j, b, gain, low, high = _best_split(part, d, n_bins, lam, mcw, self.split_weight)
-                    if gain > 1e-12 and b < len(cuts[s][j]):
-                        children = builders[s].split(node, j, cuts[s][j][b])
-                        for child, sums in zip(children, (low, high)):
-                            builders[s].leaf(child, eta * _leaf_weight(sums, lam))
-                        next_open[s] += children
-                    elif level == 0:
-                        builders[s].leaf(node, eta * _leaf_weight(low + high, lam))
-                open_nodes = next_open
-            for s in range(n_slots):
-                tree = builders[s].to_dict()
-                trees[s].append(tree)
-                pending[s].append(tree)
-            if (rnd + 1) % self.value("materialize_every") == 0:
-                data = data.mapInPandas(_fold_in(d, n_slots, pending), schema).checkpoint()
-                pending = [[] for _ in range(n_slots)]
+        settings = {name: self.value(name) for name in (
+            "n_estimators", "eta", "max_depth", "l2", "min_child_weight", "max_bins", "materialize_every")}
+        settings["split_weight"] = self.split_weight
+        rows = rows.withColumn("m", F.array(*[F.lit(v) for v in starts]))
+        small = rows.count() <= self.value("task_rows")
+        trees = (self._grow_in_tasks if small else self._grow_in_passes)(rows, settings, cuts, starts)
         return [NewtonBoostingModel(trees=t, start=v) for t, v in zip(trees, starts)]
 
+    @staticmethod
+    def _grow_in_passes(rows: DataFrame, settings: dict, cuts, starts) -> list[list[dict]]:
+        data, schema = rows.checkpoint(), rows.schema
+        d, n_slots = len(cuts[0]), len(starts)
+
+        def histogram(pending, partial, open_nodes):
+            return (data.mapInPandas(
+                _histograms(d, n_slots, cuts, pending, partial, open_nodes, settings["max_bins"]),
+                "slot long, node long, feature long, bin long, g double, h double, n double")
+                .groupBy("slot", "node", "feature", "bin")
+                .agg(*[F.sum(c).alias(c) for c in ("g", "h", "n")]).toPandas())
+
+        def fold_in(pending):
+            nonlocal data
+            data = data.mapInPandas(_fold_in(d, n_slots, pending), schema).checkpoint()
+
+        return grow_rounds(settings, cuts, starts, histogram, fold_in)
+
+    @staticmethod
+    def _grow_in_tasks(rows: DataFrame, settings: dict, cuts, starts) -> list[list[dict]]:
+        def grow(key, data):
+            s, d = int(key[0]), len(cuts[0])
+            # The order of shuffled rows would show in the last digits of the sums.
+            data = data.sort_values(["x", "y"], key=lambda v: v.map(tuple) if v.name == "x" else v)
+
+            def histogram(pending, partial, open_nodes):
+                run = _histograms(d, 1, [cuts[s]], pending, partial, open_nodes, settings["max_bins"])
+                return pd.concat(run([data]))
+
+            def fold_in(pending):
+                nonlocal data
+                data = next(_fold_in(d, 1, pending)([data]))
+
+            trees = grow_rounds(settings, [cuts[s]], [starts[s]], histogram, fold_in)
+            return pd.DataFrame({"slot": [s], "trees": [json.dumps(trees[0])]})
+
+        own = (rows.select("x", "y", "m", F.posexplode("slots").alias("slot", "member")).where("member = 1")
+               .select("slot", "x", "y", F.array("member").alias("slots"), F.array(F.col("m")[F.col("slot")]).alias("m")))
+        grown = spread(own, "slot").groupBy("slot").applyInPandas(grow, "slot int, trees string").collect()
+        trees = {r["slot"]: json.loads(r["trees"]) for r in grown}
+        return [trees.get(s, []) for s in range(len(starts))]
+
 
 class GradientBoosting(NewtonBoosting):
     """Least-squares trees on the log-loss gradient, from the training log-odds.

@@ -8,10 +8,10 @@ from churnlens.models.base import churn_scores
 from churnlens.models.boosting import GradientBoosting, NewtonBoosting
 from churnlens.models.discriminant import (GaussianNaiveBayes, LinearDiscriminant,
                                            QuadraticDiscriminant)
+from churnlens.models.forest import FullTrees, RealAdaBoost
 from churnlens.models.linear import PenalisedLogistic, RandomFourierSVM, SoftMarginLinearSVM
 from churnlens.models.neighbors import knn_vote
-from churnlens.models.trees import (FeatureBagging, RealAdaBoost, bagged_trees_all_features,
-                                    decision_tree, fit_forest, random_forest)
+from churnlens.models.trees import fit_forest, random_forest
 
 MODEL_NAMES = (
     "knn", "logistic_regression", "linear_discriminant", "quadratic_discriminant",
@@ -46,24 +46,21 @@ def estimator(name: str, n_features: int, seed: int = 0, bagging: dict | None =
     if name == "gaussian_nb":
         return GaussianNaiveBayes(label_col="label")
     if name == "decision_tree":
-        return decision_tree(seed=seed)
+        return FullTrees(seed=seed)
     if name == "linear_svm":
         return SoftMarginLinearSVM(C=1.0)
     if name == "rbf_svm":
         return RandomFourierSVM(C=1.0, seed=seed)
     if name == "bagging":
-        if bagging:
-            return FeatureBagging(seed=seed, **bagging)
-        return bagged_trees_all_features(n_trees=10, max_samples=1.0, seed=seed)
+        return FullTrees(seed=seed, **(bagging or dict(n_estimators=10, max_samples=1.0)))
     if name == "adaboost":
         return RealAdaBoost(n_estimators=50, learning_rate=1.0, seed=seed)
     if name == "gradient_boosting":
         return GradientBoosting(n_estimators=100, eta=0.1, max_depth=3)
     if name == "random_forest":
-        return random_forest(n_features, seed=seed)
+        return FullTrees(n_estimators=100, max_samples=1.0, split_features="sqrt", seed=seed)
     if name == "extra_trees":
-        from churnlens.models.randomized import ExtraTrees
-        return ExtraTrees(n_estimators=100, seed=seed)
+        return FullTrees(n_estimators=100, split_features="sqrt", random_cuts=True, seed=seed)
     if name == "newton_boosting":
         return NewtonBoosting(n_estimators=100, eta=0.3, max_depth=6, l2=1.0)
     raise ValueError(f"unknown model {name!r}")

@@ -1,35 +1,20 @@
-"""Tree classifiers built on Spark's distributed tree learner.
+"""Forests of limited depth on Spark's distributed tree learner.
 
-Spark grows all nodes of a level in one pass over the data with binned
-split candidates (``max_bins`` per feature; with at least as many bins as
-distinct values the splits are exact).  Full-depth trees are capped at
-Spark's limit of 30 levels.  Ensembles that Spark does not offer are
-compositions of its fits:
-
-* bagging with a random feature subset per tree: each tree sees a seeded
-  bootstrap sample of the rows and a seeded subset of the features;
-* real AdaBoost (SAMME.R; Friedman, Hastie and Tibshirani, 2000): a loop of
-  weighted trees whose row weights are updated as a column, stopping early
-  when a round fits the weighted rows perfectly.
+Spark grows all nodes of a level in one pass over the data, with at most
+``max_bins`` candidate cuts per feature.  Trees without a depth limit are in
+:mod:`churnlens.models.forest`.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import TypeConverters
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.stages import StageEstimator, StageModel, param
-from churnlens.session import checkpoint_dir, work_dir
+from churnlens.session import work_dir
 
-MAX_DEPTH = 30
 MAX_BINS = 256
 
 # Executors keep each row's current node id between level passes instead of
@@ -39,14 +24,7 @@ MAX_BINS = 256
 DEEP_TREE_TRAINING = dict(cacheNodeIds=True, checkpointInterval=10)
 
 
-def decision_tree(seed: int = 0, max_bins: int = MAX_BINS) -> DecisionTreeClassifier:
-    """One fully grown Gini tree (at least 2 rows to split, 1 per leaf)."""
-    return DecisionTreeClassifier(featuresCol="features", labelCol="label", impurity="gini",
-                                  maxDepth=MAX_DEPTH, maxBins=max_bins, minInstancesPerNode=1,
-                                  seed=seed, **DEEP_TREE_TRAINING)
-
-
-def random_forest(n_features: int, n_trees: int = 100, max_depth: int = MAX_DEPTH,
+def random_forest(n_features: int, n_trees: int = 100, max_depth: int = 20,
                   max_features: int | None = None, min_leaf: int = 1, impurity: str = "gini",
                   seed: int = 0, max_bins: int = MAX_BINS) -> RandomForestClassifier:
     """Bootstrap trees with a random feature subset per split, probabilities averaged.
@@ -103,136 +81,3 @@ def fit_forest(forest: RandomForestClassifier, train: DataFrame,
         rows = source(f"{full}/{part}").coalesce(1)
         rows.write.format("text" if part == "metadata" else "parquet").save(f"{pruned}/{part}")
     return RandomForestClassificationModel.load(pruned)
-
-
-def bagged_trees_all_features(n_trees: int = 10, max_samples: float = 1.0, seed: int = 0,
-                              max_bins: int = MAX_BINS) -> RandomForestClassifier:
-    """Bagging over every feature: a forest whose splits consider all features."""
-    return RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=n_trees, maxDepth=MAX_DEPTH,
-        featureSubsetStrategy="all", minInstancesPerNode=1, impurity="gini", bootstrap=True,
-        subsamplingRate=max_samples, maxBins=max_bins, seed=seed, **DEEP_TREE_TRAINING)
-
-
-class FeatureBagging(StageEstimator):
-    """Bagged full-depth trees, each on a bootstrap sample of ``max_samples`` x rows
-    and a random ``max_features`` share of the features drawn once per tree."""
-
-    n_estimators = param("n_estimators", "number of trees", TypeConverters.toInt)
-    max_samples = param("max_samples", "rows per tree as a share", TypeConverters.toFloat)
-    max_features = param("max_features", "features per tree as a share", TypeConverters.toFloat)
-    seed = param("seed", "random seed", TypeConverters.toInt)
-
-    def __init__(self, **kwargs):
-        super().__init__(**kwargs)
-        self._setDefault(n_estimators=10, max_samples=0.8, max_features=0.8, seed=0)
-
-    def _fit(self, df: DataFrame) -> "FeatureBaggingModel":
-        d = len(df.select("features").first()[0])
-        rng = np.random.default_rng(self.value("seed"))
-        k = max(1, int(self.value("max_features") * d))
-        trees, subsets = [], []
-        for t in range(self.value("n_estimators")):
-            subset = sorted(rng.choice(d, size=k, replace=False).tolist())
-            sample = df.sample(withReplacement=True, fraction=self.value("max_samples"),
-                               seed=int(rng.integers(0, 2**31 - 1)))
-            sliced = VectorSlicer(inputCol="features", outputCol="_sub", indices=subset) \
-                .transform(sample).drop("features").withColumnRenamed("_sub", "features")
-            model = decision_tree(seed=int(rng.integers(0, 2**31 - 1))).fit(sliced)
-            trees.append(model)
-            subsets.append(subset)
-        out = FeatureBaggingModel(subsets=subsets)
-        out.trees = trees
-        return out
-
-
-class FeatureBaggingModel(StageModel):
-    subsets = param("subsets", "feature indices of each tree")
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        out = df
-        probs = []
-        for i, (tree, subset) in enumerate(zip(self.trees, self.value("subsets"))):
-            sliced = VectorSlicer(inputCol="features", outputCol=f"_f{i}", indices=subset)
-            out = sliced.transform(out)
-            tree = tree.copy({tree.featuresCol: f"_f{i}", tree.probabilityCol: f"_p{i}",
-                              tree.rawPredictionCol: f"_r{i}", tree.predictionCol: f"_y{i}"})
-            out = tree.transform(out)
-            probs.append(vector_to_array(F.col(f"_p{i}"))[1])
-        mean = sum(probs[1:], probs[0]) / F.lit(float(len(probs)))
-        drop = [c for c in out.columns if c.startswith(("_f", "_p", "_r", "_y"))]
-        return out.withColumn("probability", mean).drop(*drop).withColumn(
-            "prediction", (F.col("probability") > 0.5).cast("double"))
-
-
-_EPS = float(np.finfo(float).eps)
-
-
-class RealAdaBoost(StageEstimator):
-    """SAMME.R boosting of full-depth trees; stops early on a perfect weighted fit."""
-
-    n_estimators = param("n_estimators", "largest number of rounds", TypeConverters.toInt)
-    learning_rate = param("learning_rate", "shrinkage", TypeConverters.toFloat)
-    seed = param("seed", "random seed", TypeConverters.toInt)
-
-    def __init__(self, **kwargs):
-        super().__init__(**kwargs)
-        self._setDefault(n_estimators=50, learning_rate=1.0, seed=0)
-
-    def _fit(self, df: DataFrame) -> "RealAdaBoostModel":
-        checkpoint_dir(df.sparkSession)
-        n = df.count()
-        rows = df.select("features", "label").withColumn("_w", F.lit(1.0))
-        trees = []
-        lr = self.value("learning_rate")
-        for r in range(self.value("n_estimators")):
-            tree = decision_tree(seed=self.value("seed") + r).setWeightCol("_w").fit(rows)
-            trees.append(tree)
-            scored = tree.transform(rows)
-            p1 = F.greatest(F.least(vector_to_array(F.col("probability"))[1], F.lit(1 - _EPS)),
-                            F.lit(_EPS))
-            stats = scored.agg(F.sum(F.when(F.col("prediction") != F.col("label"),
-                                            F.col("_w")).otherwise(0.0)).alias("err"),
-                               F.sum("_w").alias("total")).first()
-            if stats["err"] <= 0 or r == self.value("n_estimators") - 1:
-                break
-            # y * log p with y coded +1 for the true class and -1 for the other.
-            y_log_p = F.when(F.col("label") == 1, F.log(p1) - F.log(1 - p1)) \
-                .otherwise(F.log(1 - p1) - F.log(p1))
-            rows = (scored.withColumn("_w", F.col("_w") * F.exp(-0.5 * lr * y_log_p))
-                    .select("features", "label", "_w"))
-            total = rows.agg(F.sum("_w")).first()[0]
-            # Normalise; the floor keeps rows that are fitted very well from underflowing to a
-            # zero weight, which would leave leaves without any weight at all.
-            # Weights are kept with mean 1 (the scale does not change a tree).
-            rows = rows.withColumn("_w", F.greatest(F.col("_w") * F.lit(n / total),
-                                                    F.lit(1e-8))).checkpoint()
-        out = RealAdaBoostModel(rounds=len(trees), learning_rate=lr)
-        out.trees = trees
-        return out
-
-
-class RealAdaBoostModel(StageModel):
-    rounds = param("rounds", "number of fitted rounds", TypeConverters.toInt)
-    learning_rate = param("learning_rate", "shrinkage", TypeConverters.toFloat)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        out = df
-        parts = []
-        for i, tree in enumerate(self.trees):
-            tree = tree.copy({tree.probabilityCol: f"_p{i}", tree.rawPredictionCol: f"_r{i}",
-                              tree.predictionCol: f"_y{i}"})
-            out = tree.transform(out)
-            p1 = F.greatest(F.least(vector_to_array(F.col(f"_p{i}"))[1], F.lit(1 - _EPS)),
-                            F.lit(_EPS))
-            parts.append(F.log(p1) - F.log(1 - p1))
-        decision = sum(parts[1:], parts[0]) / F.lit(float(len(parts)))
-        drop = [c for c in out.columns if c.startswith(("_p", "_r", "_y"))]
-        return (out.withColumn("decision", decision).drop(*drop)
-                .withColumn("probability", F.lit(1.0) / (1 + F.exp(-F.col("decision"))))
-                .withColumn("prediction", (F.col("decision") > 0).cast("double"))
-                .drop("decision"))
-
-
-__all__ = ["DecisionTreeClassificationModel", "FeatureBagging", "RealAdaBoost", "decision_tree",
-           "random_forest", "fit_forest", "bagged_trees_all_features"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from statistics import mean, pstdev
 
 from pyspark.ml import PipelineModel
@@ -23,6 +24,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from churnlens.models.base import churn_scores, with_features
+from churnlens.models.boosting import NewtonBoosting
+from churnlens.models.forest import FullTrees
 from churnlens.models.neighbors import approx_neighbours
 from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
                                        fit_predict, fit_tuned_forest, score_kind)
@@ -112,28 +115,33 @@ def bagging_churn_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cross-validation
 # ---------------------------------------------------------------------------
 
-def _boosted_fold_scores(data: ModelData, name: str) -> list[tuple[int, int, float]]:
-    """All fold models of a boosted ensemble grown in lockstep over one pass per level."""
-    folded = data.folds()
-    slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
-    rows = folded.select(vector_to_array("features").alias("x"),
-                         F.col("label").cast("double").alias("y"), slots.alias("slots"))
-    booster = estimator(name, data.n_features, SEED)
+def _held_out_scores(scored: DataFrame) -> list[tuple[int, int, float]]:
+    """(fold, rows scored, F1 of class 1) of every fold, from held-out predictions."""
+    counts = {c["fold"]: c for c in confusion_counts(scored, by=["fold"]).collect()}
     out = []
-    for f, model in enumerate(booster.fit_slots(rows, FOLDS)):
-        held = folded.where(F.col("fold") == f).drop("fold")
-        c = confusion_counts(churn_scores(model.transform(held), "probability")).first()
-        out.append((f, c["tp"] + c["fp"] + c["fn"] + c["tn"],
-                    f1_from_counts(c["tp"], c["fp"], c["fn"])))
+    for f in range(FOLDS):
+        tp, fp, fn, tn = (counts[f][c] if f in counts else 0 for c in ("tp", "fp", "fn", "tn"))
+        out.append((f, tp + fp + fn + tn, f1_from_counts(tp, fp, fn)))
     return out
 
 
 def fold_scores(data: ModelData, name: str, bagging: dict | None = None,
                 fit=None) -> list[tuple[int, int, float]]:
-    """(fold, rows scored, F1 of class 1) for every fold, fits submitted in parallel."""
-    if name in ("gradient_boosting", "newton_boosting") and fit is None:
-        return _boosted_fold_scores(data, name)
+    """(fold, rows scored, F1 of class 1) for every fold.
+
+    Trees of all folds grow together; the other models are fitted fold by fold,
+    several at a time.
+    """
     folded = data.folds()
+    model = estimator(name, data.n_features, SEED, bagging) if fit is None and name != "knn" else None
+    if isinstance(model, (FullTrees, NewtonBoosting)):
+        slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
+        grown = model.fit_slots(folded.select(vector_to_array("features").alias("x"),
+                                              F.col("label").alias("y"), slots.alias("slots")), FOLDS)
+        if isinstance(model, FullTrees):
+            return _held_out_scores(churn_scores(grown.score_slots(folded, "fold"), "probability"))
+        parts = [m.transform(folded.where(F.col("fold") == f)) for f, m in enumerate(grown)]
+        return _held_out_scores(churn_scores(reduce(DataFrame.unionByName, parts), "probability"))
 
     def one(f: int):
         train = folded.where(F.col("fold") != f).drop("fold")

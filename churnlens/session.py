@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnlens",
@@ -68,3 +68,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "churnlens-work", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys for groups that are small to move but long to compute.
+
+    Adaptive execution would merge partitions of few bytes and leave all groups
+    to one task; it keeps a partition count that is asked for.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
