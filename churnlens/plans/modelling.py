@@ -49,7 +49,7 @@ class ModelData:
         self.chain = fit_chain(feats, branch)
         matrix = self.chain.transform(feats).select(KEY, LABEL, "components")
         matrix = save_matrix(self.chain, matrix, f"model_matrix_{branch}")
-        rows = with_features(with_split(matrix)).cache()
+        rows = self._rows = with_features(with_split(matrix)).cache()
         self.branch = branch
         self.train = rows.where(~F.col("is_test")).drop("is_test")
         self.test = rows.where(F.col("is_test")).drop("is_test")
@@ -62,6 +62,13 @@ class ModelData:
             self._folds = folds_of(self.train, FOLDS).cache()
         return self._folds
 
+    def release(self) -> None:
+        """Give back the memory of the cached rows."""
+        for cached in (self._folds, self._rows):
+            if cached is not None:
+                cached.unpersist()
+        self._folds = None
+
 
 def predictions(data: ModelData, name: str, seed: int = SEED) -> DataFrame:
     out = fit_predict(name, data.train, data.test, data.n_features, seed)
@@ -179,6 +186,7 @@ def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
             f1s = [s[2] for s in scores]
             rows.append((branch, name, float(mean(f1s)), float(pstdev(f1s))))
             detail += [(branch, name, f, n, s) for f, n, s in scores]
+        data.release()
     detail_schema = StructType([StructField("branch", StringType()),
                                 StructField("model", StringType()),
                                 StructField("fold", IntegerType()),
