@@ -3,7 +3,7 @@
 Test statistics are computed by Spark aggregates; only one number per feature
 reaches the driver, where these closed forms turn it into a p-value.  The F
 tail uses the regularised incomplete beta function, evaluated by its continued
-fraction (modified Lentz method).
+fraction.
 """
 
 from __future__ import annotations
@@ -20,31 +20,21 @@ def chi2_sf_1dof(stat: float) -> float:
     return math.erfc(math.sqrt(stat / 2.0))
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-16) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + t1 / (1 + t2 / ...)), worked out from its far end with ever more terms until it settles."""
+
+    def term(n: int) -> float:
+        m = n // 2
+        top = -(a + m) * (a + b + m) if n % 2 else m * (b - m)
+        return top * x / ((a + n - 1) * (a + n))
+
+    terms, before, value = 32, 0.0, 1.0
+    while abs(value - before) > 1e-15 * abs(value) and terms < 1_000_000:
+        before, value = value, 1.0
+        for n in range(terms, 0, -1):
+            value = 1.0 + term(n) / value
+        terms *= 2
+    return 1.0 / value
 
 
 def betainc_regularized(a: float, b: float, x: float) -> float:
@@ -56,8 +46,8 @@ def betainc_regularized(a: float, b: float, x: float) -> float:
     log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
                  + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
+        return math.exp(log_front) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def f_sf(stat: float, dfn: float, dfd: float) -> float:
