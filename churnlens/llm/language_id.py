@@ -110,20 +110,29 @@ def fit_network(rows: np.ndarray, labels: np.ndarray, languages: list[str], step
     return ByteNetwork(languages, values[0], values[1:-2], values[-2], values[-1])
 
 
-def fit_language_id(docs: DataFrame, max_texts: int = 4000, max_chars: int = 20_000) -> ByteNetwork | None:
-    """Train on at most ``max_texts`` texts of up to ``max_chars`` with a language, by smallest hash of the id.
-
-    ``docs`` has ``doc_id``, ``text`` and ``lang`` and holds the rows to learn
-    from only.  Null without any labelled text.
+def fit_language_id(docs: DataFrame, max_texts: int = 4000, max_chars: int = 20_000,
+                    per_language: int = 100) -> ByteNetwork | None:
+    """Train on about ``max_texts`` texts with a language, and on about ``per_language`` of each one that is rarer.
+
+    Every language is learned, whatever its share: one with up to
+    ``per_language`` texts gives all of them.  Texts are chosen by the hash of
+    their id and read up to ``max_chars``.  ``docs`` has ``doc_id``, ``text``
+    and ``lang`` and holds the rows to learn from only.  Null without any
+    labelled text.
     """
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    ids = (docs.where("lang is not null and doc_id is not null").select("doc_id").distinct()
-           .orderBy(*order).limit(max_texts))
-    rows = (docs.select("doc_id", "text", "lang").where("lang is not null").where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(ids), "doc_id").orderBy(*order, F.xxhash64("text")).select("text", "lang").collect())
-    if not rows:
+    labelled = docs.select("doc_id", "text", "lang").where("lang is not null and doc_id is not null and text <> ''")
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id", 0.02)).collect())
+    if not sizes:
         return None
-    languages = sorted({r["lang"] for r in rows})
+    overall = max_texts / sum(sizes.values())
+    # An estimated size may be a little high; small languages are taken whole all the same.
+    shares = [(lang, max(overall, 1.0 if n <= 1.2 * per_language else per_language / n)) for lang, n in sizes.items()]
+    chosen = docs.sparkSession.createDataFrame(shares, "lang string, share double")
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    rows = (labelled.join(F.broadcast(chosen), "lang").where(place <= F.col("share"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+            .select(F.left("text", F.lit(max_chars)).alias("text"), "lang").collect())
+    languages = sorted(sizes)
     cut, owner, _ = windows(pa.array([r["text"] for r in rows]))
     labels = np.array([languages.index(r["lang"]) for r in rows])
     return fit_network(cut, labels[owner], languages)

@@ -115,6 +115,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.identify_language(docs, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    # Made-up languages: two common ones, one with three texts, and one with long texts only.
+    rng = random.Random(8)
+    sounds = {"xa": ["ka", "zu", "ki"], "yb": ["él", "mé", "ñe"], "zc": ["þø", "øð", "åþ"], "wd": ["жи", "шу", "ба"]}
+    langs = ["zc"] * 3 + ["wd"] * 3 + ["xa", "yb"] * 500
+    rows = [(i, " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(90 if lang == "wd" else 20)), lang)
+            for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language_id.fit_language_id(docs, max_texts=40, max_chars=400)
+    assert network.languages == ["wd", "xa", "yb", "zc"]
+    said = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(docs.where("doc_id < 50"), network).collect()}
+    assert all(said[i] == langs[i] for i in range(50))
+
+
 def test_language_model_is_a_distribution_and_counts_exactly(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice(["of", "The", "a", f"n{rng.randrange(40)}"]) for _ in range(rng.randrange(40))), "e")
