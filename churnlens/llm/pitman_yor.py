@@ -1,21 +1,19 @@
 """A hierarchical Pitman-Yor language model of a corpus.
 
-The context of a word is the nearest frequent word before it (``of``, ``die``),
-so there are few contexts, whatever the corpus.  Each context is a restaurant
-that serves words; a new table's dish comes from one parent restaurant that all
-contexts share, and its new dishes are uniform over the vocabulary and one
-unknown word.
-
-Gibbs sampling reseats the customers of every word.  A word's seats depend on
-other words only through the restaurants' totals, so Spark samples the words in
-parallel and only the totals meet.  Every draw is seeded by its rows, so a task
-that runs again draws the same.  Predictive probabilities are averaged over
-samples.
+The context of a word is the word before it, or the start of the text.  Each
+context is a restaurant that serves words; a new table's dish comes from one
+parent restaurant that all contexts share, and its new dishes are uniform over
+the vocabulary and one unknown word.
+
+Gibbs sampling reseats the customers of every pair of context and word.  Pairs
+and words are Spark tables, so neither the vocabulary nor the pairs have to fit
+in one place.  A pair that occurs once always has one table and is not sampled.
+Every draw is seeded by its rows, which are sorted, so a task that runs again
+draws the same.  Predictive probabilities are averaged over samples.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.llm.batches import store, text_slices
+from churnlens.llm.batches import schema_with, store, text_slices
 
 STRENGTH = 1.0
-END = b""  # the token that ends a text; no word is empty
+END = b""  # the token that ends a text and is the context of its first word; no word is empty
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -50,37 +48,23 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return tables
 
 
-@dataclass
-class Totals:
-    """What the restaurants hold in all: customers and tables by context, and those of their parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
-
-    def parent(self, tables: np.ndarray, parent_tables: np.ndarray, discount: float, n_distinct: int) -> np.ndarray:
-        """Probability of dishes in the parent restaurant; its customers are the contexts' tables."""
-        own = tables - discount * parent_tables
-        new = (STRENGTH + discount * self.parent_tables) / (n_distinct + 1)
-        return (own + new) / (STRENGTH + self.tables.sum())
-
-    def new_table(self, discount: float) -> np.ndarray:
-        """Probability in each context that a customer opens a table."""
-        return (STRENGTH + discount * self.tables) / (STRENGTH + self.customers)
-
-
 @dataclass
 class LanguageModel:
-    contexts: list[bytes]  # context 0 is the start of a text
-    words: DataFrame  # key, n, parent (by sample) and seen (context -> log10 probability)
+    pairs: DataFrame  # context, key, n, word_n and score (log10 probability) of every pair of the corpus
+    words: DataFrame  # key, n, opens (a customer's odds to open a table after this word) and parent, both by sample
     n_tokens: int
     n_distinct: int
-    new_table: np.ndarray  # context, sample
-    unknown: np.ndarray  # probability of the unknown word in the parent, by sample
+    unknown: list[float]  # probability of the unknown word in the parent, by sample
 
+    def unseen(self, opens: Column, parent: Column) -> Column:
+        """Probability of a word after a context it never followed; null for an unknown context or word."""
+        parent = F.coalesce(parent, F.array(*map(F.lit, self.unknown)))
+        opens = F.coalesce(opens, F.array(*[F.lit(1.0)] * len(self.unknown)))
+        return sum((opens[i] * parent[i] for i in range(len(self.unknown))), F.lit(0.0)) / len(self.unknown)
 
-def tokens(texts: Iterable[str | None], contexts: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, ...]:
-    """Distinct words of some texts, and for every token its word's number, its context and its text.
+
+def tokens(texts: Iterable[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts, and for every token its word's number, that of the word before and its text.
 
     Words are split at ASCII white space after lower-casing A-Z; every text,
     null ones too, closes with ``END``.
@@ -93,210 +77,174 @@ def tokens(texts: Iterable[str | None], contexts: dict[bytes, int]) -> tuple[lis
             found.extend([add(w, len(numbers)) for w in text.encode().lower().split()])
         found.append(0)
         ends.append(len(found))
-    ids, ends = np.array(found, np.int64), np.array(ends, np.int64)
-    words = list(numbers)
-    context_of = np.fromiter((contexts.get(w, 0) for w in words), np.int64, len(words))
-    own = context_of[ids]
-    own[ends - 1] = 0
-    last = np.where(own > 0, np.arange(len(ids)), -1)
-    last[ends - 1] = ends - 1
-    last = np.concatenate(([-1], np.maximum.accumulate(last)[:-1]))
-    context = np.where(last >= 0, own[last], 0)
-    return words, ids, context, np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    ids = np.array(found, np.int64)
+    return list(numbers), ids, np.concatenate(([0], ids))[:-1], np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def frequent_words(docs: DataFrame, share: float) -> list[bytes]:
-    """Words that make up ``share`` of all tokens, in byte order; at most ``1 / share`` of them.
-
-    Each slice of the corpus names the words with half that share in it, so
-    that few rows are shuffled.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            found: Counter = Counter()
-            for text in part["text"].to_pylist():
-                if text:
-                    found.update(text.encode().lower().split())
-            n = found.total()
-            named = {w: k for w, k in found.items() if 2 * k >= share * n}
-            yield pa.RecordBatch.from_arrays([pa.array([END, *named], pa.binary()), pa.array([n, *named.values()], pa.int64())],
-                                             ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = store(counts, "frequent-words")
-    total = counts.where(F.octet_length("word") == 0).agg(F.max("n")).first()[0] or 0
-    rows = counts.where((F.octet_length("word") > 0) & (F.col("n") >= share * total)).orderBy("word").collect()
-    return [bytes(r["word"]) for r in rows]
-
-
-def count_words(docs: DataFrame, contexts: list[bytes]) -> DataFrame:
-    """``key`` and ``counts`` (list of ``context``, ``n``) of every word of the corpus."""
-    numbers = {w: i for i, w in enumerate(contexts)}
-
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``context``, ``key`` and ``n`` of every pair of neighbouring words of the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 16 << 20):
-            words, ids, context, _ = tokens(part["text"].to_pylist(), numbers)
-            pairs, n = np.unique(ids * len(contexts) + context, return_counts=True)
+            words, ids, context, _ = tokens(part["text"].to_pylist())
+            keys = word_keys(words)
+            pairs, n = np.unique(context * len(words) + ids, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(word_keys(words)[pairs // len(contexts)]), pa.array((pairs % len(contexts)).astype(np.int32)),
-                 pa.array(n)], ["key", "context", "n"])
+                [pa.array(keys[pairs // len(words)]), pa.array(keys[pairs % len(words)]), pa.array(n)], ["context", "key", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "context long, key long, n long")
+    return counted.groupBy("context", "key").agg(F.sum("n").alias("n"))
+
+
+def seat_rows(df: DataFrame, customers: str, discount: float, seeds: list[int], *order: str) -> DataFrame:
+    """The table with ``tables``, those that the ``customers`` of each row fill, in place of ``weight``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rng = np.random.default_rng([*seeds, *(batch[c][0].as_py() & 0xFFFFFFFFFFFFFFFF for c in order)])
+                n, weight = (batch[c].to_numpy(zero_copy_only=False).astype(float) for c in (customers, "weight"))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(seat(n, weight, discount, rng))],
+                                                 [*kept, "tables"])
 
-    counted = docs.select("text").mapInArrow(run, "key long, context int, n long")
-    return (counted.groupBy("key", "context").agg(F.sum("n").alias("n"))
-            .groupBy("key").agg(F.collect_list(F.struct("context", "n")).alias("counts")))
+    kept = [c for c in df.columns if c != "weight"]
+    return df.sortWithinPartitions(*order).mapInArrow(run, schema_with(df.drop("weight"), tables="double"))
 
 
-def fit_model(docs: DataFrame, context_share: float = 0.005, burn_in: int = 1, samples: int = 2,
-              seed: int = 5) -> LanguageModel:
+def fit_model(docs: DataFrame, burn_in: int = 1, samples: int = 2, seed: int = 5) -> LanguageModel:
     """Learn from every row of ``docs`` (column ``text``; null: empty).
 
-    Words with at least ``context_share`` of all tokens become contexts.  From
-    an empty table the model knows the unknown word only.
+    From an empty table the model knows the unknown word only.
     """
-    spark = docs.sparkSession
-    contexts = [END, *frequent_words(docs, context_share)]
-    size = len(contexts)
-    counts = store(count_words(docs, contexts), "word-counts")
-    pair = counts.select("key", F.explode("counts").alias("c")).select("key", "c.*")
+    pairs = store(count_pairs(docs), "word-pairs")
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    by_context = {r["context"]: r for r in pair.groupBy("context").agg(
-        F.sum("n").alias("customers"), F.count("*").alias("tables"), once.alias("once"), twice.alias("twice")).collect()}
-    n_distinct, single, double = counts.agg(F.count("*"), F.count_if(F.size("counts") == 1),
-                                            F.count_if(F.size("counts") == 2)).first()
-
-    def column(name: str) -> np.ndarray:
-        return np.array([float(by_context[i][name]) if i in by_context else 0.0 for i in range(size)])
+    served = pairs.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("served"), once.alias("served_once"))
+    opened = pairs.groupBy(F.col("context").alias("key")).agg(F.count("*").cast("double").alias("opened"), once.alias("opened_once"))
+    # Every token is the context of the next one, so a word's count is also that of its restaurant's customers.
+    none = F.array().cast("array<double>")
+    words = store(served.join(opened, "key").select("*", F.lit(1.0).alias("above"), none.alias("opens"), none.alias("parent")), "words")
 
-    def discount(ones: float, twos: float) -> float:
+    def discount(ones: int, twos: int) -> float:
         return float(np.clip(ones / max(ones + 2 * twos, 1), 0.1, 0.95))
 
-    low, high = discount(column("once").sum(), column("twice").sum()), discount(single, double)
-    history = [Totals(column("customers"), column("tables"), float(n_distinct))]
-    n_tokens = int(history[0].customers.sum())
-
-    def sweeps(part: pa.RecordBatch, history: list[Totals]) -> Iterator[tuple]:
-        """Replay all sweeps for some words: contexts, counts, tables and parent tables after each."""
-        lists = part["counts"]
-        context = lists.flatten().field("context").to_numpy(zero_copy_only=False)
-        n = lists.flatten().field("n").to_numpy(zero_copy_only=False).astype(float)
-        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        rng = np.random.default_rng([seed, part["key"][0].as_py() & 0xFFFFFFFF])
-        tables, above = np.bincount(owner, minlength=len(lists)).astype(float), np.ones(len(lists))
-        for totals in history:
-            dish = totals.parent(tables, above, high, n_distinct)
-            seats = seat(n, (STRENGTH + low * totals.tables[context]) * dish[owner], low, rng)
-            tables = np.bincount(owner, seats, len(lists))
-            above = seat(tables, np.full(len(lists), (STRENGTH + high * totals.parent_tables) / (n_distinct + 1)), high, rng)
-            yield context, n, owner, seats, tables, above
-
-    for _ in range(burn_in + samples if n_tokens else 0):
-        held = spark.sparkContext.broadcast(history)
-
-        def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            filled, parent = np.zeros(size), 0.0
-            for batch in batches:
-                *_, (context, _, _, seats, _, above) = sweeps(batch, held.value)
-                filled += np.bincount(context, seats, size)
-                parent += above.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(range(-1, size), pa.int64()), pa.array([parent, *filled])], ["context", "n"])
-
-        found = dict(counts.mapInArrow(run, "context long, n double").groupBy("context").agg(F.sum("n")).collect())
-        history = [*history, Totals(history[0].customers, np.array([found[i] for i in range(size)]), found[-1])]
-    held = spark.sparkContext.broadcast(history)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history = held.value
-        for batch in batches:
-            parents, seen = [], 0.0
-            for sweep, (context, n, owner, seats, tables, above) in enumerate(sweeps(batch, history[:-1])):
-                if sweep < burn_in:
-                    continue
-                totals = history[sweep + 1]
-                parents.append(totals.parent(tables, above, high, n_distinct))
-                own = (n - low * seats) / (STRENGTH + totals.customers[context])
-                seen = seen + own + totals.new_table(low)[context] * parents[-1][owner]
-            ends = pa.array(np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=batch.num_rows)))).astype(np.int32))
-            flat = pa.array(np.stack(parents, 1).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(np.bincount(owner, n, batch.num_rows).astype(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * samples), flat),
-                 pa.MapArray.from_arrays(ends, pa.array(context.astype(np.int32)), pa.array(np.log10(seen / samples)))],
-                ["key", "n", "parent", "seen"])
-
-    words = store(counts.mapInArrow(judge, "key long, n long, parent array<double>, seen map<int, double>"), "word-scores")
-    kept = history[burn_in + 1:] or history
-    return LanguageModel(contexts, words, n_tokens, n_distinct, np.stack([t.new_table(low) for t in kept], 1),
-                         np.array([t.parent(np.zeros(1), np.zeros(1), high, n_distinct)[0] for t in kept]))
+    low = discount(*pairs.agg(once, twice).first())
+    n_tokens, n_distinct, single, double = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2)).first()
+    high = discount(single, double)
+
+    def parent_totals() -> tuple[float, float]:
+        """Customers of the parent restaurant, and the weight there of one new dish."""
+        customers, tables = words.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in ("served", "above"))).first()
+        return STRENGTH + customers, (STRENGTH + high * tables) / (n_distinct + 1)
+
+    def dish() -> Column:
+        return (F.col("served") - high * F.col("above") + fresh) / customers
+
+    opening = STRENGTH + low * F.col("opened")
+    seats = pairs.where("n > 1").withColumn("seated", F.lit(0.0))
+    (customers, fresh), unknown = parent_totals(), []
+    for sweep in range(burn_in + samples):
+        weighed = (seats.join(words.select(F.col("key").alias("context"), opening.alias("opening")), "context")
+                   .join(words.select("key", dish().alias("dish")), "key")
+                   .select("context", "key", "n", "seated", (F.col("opening") * F.col("dish")).alias("weight")))
+        drawn = store(seat_rows(weighed, "n", low, [seed, sweep], "context", "key"), "seats")
+        moved = (words.drop("served", "opened", "above")
+                 .join(drawn.groupBy("key").agg(F.sum("tables").alias("served")), "key", "left")
+                 .join(drawn.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("opened")), "key", "left")
+                 .withColumns({c: F.col(f"{c}_once") + F.coalesce(c, F.lit(0.0)) for c in ("served", "opened")})
+                 .withColumn("weight", F.lit(fresh)))
+        words = store(seat_rows(moved, "served", high, [seed, sweep], "key").withColumnRenamed("tables", "above"), "words")
+        customers, fresh = parent_totals()
+        seats = drawn.drop("tables")
+        if sweep >= burn_in:
+            seats = drawn.withColumn("seated", F.col("seated") + F.col("tables")).drop("tables")
+            words = words.withColumns({"opens": F.array_append("opens", opening / (STRENGTH + F.col("n"))),
+                                       "parent": F.array_append("parent", dish())})
+            unknown.append(fresh / customers)
+
+    words = words.select("key", "n", "opens", "parent")
+    model = LanguageModel(pairs, words, n_tokens, n_distinct, unknown)
+    before = words.select(F.col("key").alias("context"), F.col("n").alias("context_n"), "opens")
+    own = (F.col("n") - low * F.col("seated") / samples) / (STRENGTH + F.col("context_n"))
+    model.pairs = store(
+        pairs.where("n = 1").withColumn("seated", F.lit(float(samples))).unionByName(seats)
+        .join(before, "context").join(words.select("key", F.col("n").alias("word_n"), "parent"), "key")
+        .select("context", "key", "n", "word_n", F.log10(own + model.unseen(F.col("opens"), F.col("parent"))).alias("score")),
+        "pair-scores")
+    return model
+
+
+def mixed(contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One number for each pair of keys, to look pairs up by."""
+    return contexts * np.int64(0x1E3779B97F4A7C15) ^ keys
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, frequent_share: float = 2e-5) -> DataFrame:
     """Every document's columns but ``text``, with its log10 probability under the model and under add-one unigrams.
 
     Results: ``n_tokens``, ``n_known``, ``base_score``, ``score``,
-    ``perplexity`` (per token).  Words with at least ``frequent_share`` of all
+    ``perplexity`` (per token).  Pairs with at least ``frequent_share`` of all
     training tokens, of which there are at most ``1 / frequent_share``, are
-    scored where the text is; all others are joined with the table of words.
+    scored where the text is; all others are joined with the table of pairs,
+    and those never seen with the table of words.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_tokens", "n_known", "base_score", "score", "perplexity", "doc_number")
     total = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    rows = model.words.where(F.col("n") >= max(1, frequent_share * model.n_tokens)).toArrow()
-    common = {key: i for i, key in enumerate(rows["key"].to_pylist())}
-    parents = np.array(rows["parent"].to_pylist()).reshape(len(common), len(model.unknown))
-    table = np.full((len(common), len(model.contexts)), -np.inf, np.float32)
-    if common:
-        table[:] = np.log10(parents @ model.new_table.T / parents.shape[1])
-        for i, seen in enumerate(rows["seen"].to_pylist()):
-            for context, score in seen:
-                table[i, context] = score
-    base = np.log10(np.array(rows["n"].to_pylist(), float) + 1) - total
-    held = spark.sparkContext.broadcast((common, table, base, {w: i for i, w in enumerate(model.contexts)}))
+    rows = model.pairs.where(F.col("n") >= max(1, frequent_share * model.n_tokens)).toArrow()
+    common = [rows[c].to_numpy() for c in ("context", "key", "word_n", "score")]
+    order = np.argsort(mixed(*common[:2]))
+    held = spark.sparkContext.broadcast([c[order] for c in common])
     kept = [c for c in docs.columns if c != "text"]
-    kind = pa.struct([("key", pa.int64()), ("context", pa.int32()), ("times", pa.int32())])
+    kind = pa.struct([("context", pa.int64()), ("key", pa.int64()), ("times", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, table, base, contexts = held.value
+        before, after, word_n, score = held.value
+        codes, base = mixed(before, after), np.log10(word_n + 1.0) - total
         number = TaskContext.get().partitionId() << 40
         for part in text_slices(batches, "text"):
             n_docs = part.num_rows
-            words, ids, context, doc = tokens(part["text"].to_pylist(), contexts)
-            keys = word_keys(words)
-            place = np.fromiter((common.get(k, -1) for k in keys.tolist()), np.int64, len(keys))[ids]
-            here, rare = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-            own = np.bincount(doc[here], table[place[here], context[here]], n_docs) if len(here) else np.zeros(n_docs)
-            known = np.bincount(doc[here], base[place[here]], n_docs) if len(here) else np.zeros(n_docs)
-            width = len(contexts)
-            codes, times = np.unique((doc[rare] * len(words) + ids[rare]) * width + context[rare], return_counts=True)
-            whose = codes // width // len(words)
+            words, ids, context, doc = tokens(part["text"].to_pylist())
+            keys, width = word_keys(words), len(words)
+            pairs, times = np.unique((doc * width + context) * width + ids, return_counts=True)
+            whose, first, second = pairs // width // width, keys[pairs // width % width], keys[pairs % width]
+            here = np.zeros(len(pairs), bool)
+            if len(codes):
+                place = np.minimum(np.searchsorted(codes, mixed(first, second)), len(codes) - 1)
+                here = (before[place] == first) & (after[place] == second)
+                own, known = (np.bincount(whose[here], times[here] * c[place[here]], n_docs) for c in (score, base))
+            else:
+                own = known = np.zeros(n_docs)
             rest = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(whose, np.arange(n_docs + 1)).astype(np.int32)),
-                pa.StructArray.from_arrays([pa.array(keys[codes // width % len(words)]), pa.array((codes % width).astype(np.int32)),
-                                            pa.array(times.astype(np.int32))], fields=list(kind)))
+                pa.array(np.searchsorted(whose[~here], np.arange(n_docs + 1)).astype(np.int32)),
+                pa.StructArray.from_arrays([pa.array(first[~here]), pa.array(second[~here]),
+                                            pa.array(times[~here].astype(np.int32))], fields=list(kind)))
             numbers = np.arange(number, number + n_docs)
             number += n_docs
             yield pa.RecordBatch.from_arrays(
                 [*(part[c] for c in kept), pa.array(numbers), pa.array(np.bincount(doc, minlength=n_docs)),
-                 pa.array(np.bincount(doc[here], minlength=n_docs)), pa.array(known), pa.array(own), rest],
+                 pa.array(np.bincount(whose[here], times[here], n_docs).astype(np.int64)), pa.array(known), pa.array(own), rest],
                 [*kept, "doc_number", "n_tokens", "n_common", "common_base", "common_score", "rest"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
     counted = store(docs.select(*kept, "text").mapInArrow(
         run, f"{fields}doc_number long, n_tokens long, n_common long, common_base double, common_score double, "
-             "rest array<struct<key: long, context: int, times: int>>"), "scored-words")
+             "rest array<struct<context: long, key: long, times: int>>"), "scored-words")
     rare = counted.select("doc_number", F.explode("rest").alias("r")).select("doc_number", "r.*")
-    met = rare.join(model.words, "key", "left")
-    opens = F.array(*[F.array(*map(F.lit, row)) for row in model.new_table.tolist()])[F.col("context")]
-    parent = F.coalesce("parent", F.array(*map(F.lit, model.unknown.tolist())))
-    samples = len(model.unknown)
-    fallback = F.log10(sum((opens[i] * parent[i] for i in range(samples)), F.lit(0.0)) / samples)
-    sums = met.groupBy("doc_number").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - F.lit(total))).alias("base"),
-        F.sum(F.col("times") * F.coalesce(F.try_element_at("seen", F.col("context")), fallback)).alias("own"))
+    missing = F.col("score").isNull()
+    met = store(rare.join(model.pairs.drop("n"), ["context", "key"], "left").select(
+        "doc_number", "times", "word_n", "score", *(F.when(missing, F.col(c)).alias(c) for c in ("context", "key"))), "met-pairs")
+    unseen = (met.where(missing).select("doc_number", "times", "context", "key")
+              .join(model.words.select(F.col("key").alias("context"), "opens"), "context", "left")
+              .join(model.words.select("key", F.col("n").alias("word_n"), "parent"), "key", "left")
+              .withColumn("score", F.log10(model.unseen(F.col("opens"), F.col("parent")))))
+    columns = "doc_number", "times", "word_n", "score"
+    sums = met.where(~missing).select(*columns).unionByName(unseen.select(*columns)).groupBy("doc_number").agg(
+        F.sum(F.when(F.col("word_n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
+        F.sum(F.col("times") * (F.log10(F.coalesce("word_n", F.lit(0)) + 1) - F.lit(total))).alias("base"),
+        F.sum(F.col("times") * F.col("score")).alias("own"))
     score = F.col("common_score") + F.coalesce("own", F.lit(0.0))
     return counted.drop("rest").join(sums, "doc_number", "left").select(
         *kept, "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"),

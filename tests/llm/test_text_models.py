@@ -134,13 +134,16 @@ def test_language_model_is_a_distribution_and_counts_exactly(spark):
     rows = [(i, " ".join(rng.choice(["of", "The", "a", f"n{rng.randrange(40)}"]) for _ in range(rng.randrange(40))), "e")
             for i in range(150)] + [(500 + i, t, None) for i, t in enumerate(ODD[:4])]
     docs = spark.createDataFrame(rows, DOCS)
-    model = pitman_yor.fit_model(docs, context_share=0.1)
-    words = model.words.collect()
-    for context in range(len(model.contexts)):
-        total = (model.new_table[context] * model.unknown).mean()
+    model = pitman_yor.fit_model(docs)
+    words, seen = model.words.collect(), {(r["context"], r["key"]): r["score"] for r in model.pairs.collect()}
+    texts = [["", *(text or "").lower().split(), ""] for _, text, _ in rows]
+    assert len(words) == len({w for text in texts for w in text})
+    assert len(seen) == len({pair for text in texts for pair in zip(text, text[1:])})
+    for context in words:
+        total = np.dot(context["opens"], model.unknown) / len(model.unknown)
         for word in words:
-            seen = dict(word["seen"]).get(context)
-            total += 10**seen if seen is not None else (model.new_table[context] * np.array(word["parent"])).mean()
+            score = seen.get((context["key"], word["key"]))
+            total += 10**score if score is not None else np.dot(context["opens"], word["parent"]) / len(model.unknown)
         assert total == pytest.approx(1)
 
     counts = Counter(w for _, text, _ in rows for w in [*(text or "").lower().split(), ""])
@@ -156,3 +159,12 @@ def test_language_model_is_a_distribution_and_counts_exactly(spark):
     assert model.n_tokens == n and model.n_distinct == distinct
     nothing = pitman_yor.fit_model(docs.limit(0))
     assert pitman_yor.score_texts(docs, nothing).where("n_known > 0").count() == 0
+
+
+def test_rare_words_are_contexts_too(spark):
+    rows = [(i, " ".join(f"a{k} b{k}" for k in random.Random(i).sample(range(300), 100)), None) for i in range(30)]
+    model = pitman_yor.fit_model(spark.createDataFrame(rows, DOCS))
+    new = spark.createDataFrame([(1, "a7 b7", None), (2, "a7 b8", None)], DOCS)
+    for share in (2e-5, 0.05):
+        score = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(new, model, share).collect()}
+        assert score[1] > score[2] + 1
