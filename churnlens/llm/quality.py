@@ -147,24 +147,27 @@ class Trees:
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, directions: list[int], n_trees: int = 60, depth: int = 3,
-              rate: float = 0.2, bins: int = 64, leaf_weight: float = 2.0) -> Trees:
+              rate: float = 0.2, bins: int = 64, leaf_weight: float = 2.0,
+              weights: np.ndarray | None = None) -> Trees:
     """Newton boosting on log loss with quantile bins.
 
     ``directions`` constrains a feature: with 1 the score never falls as the
     feature grows, with -1 it never rises.  Splits that break this are not
     taken, and the values below a constrained split stay on their side of its
-    middle.  With one class only, every tree is flat.
+    middle.  With one class only, every tree is flat.  Rows count by their
+    ``weights``, by default equally.
     """
     cuts = [np.unique(np.quantile(x[:, j], np.linspace(0, 1, bins + 1)[1:-1])) for j in range(x.shape[1])]
     binned = np.stack([np.searchsorted(c, x[:, j], side="left") for j, c in enumerate(cuts)], 1)
-    share = min(max(y.mean(), 1e-3), 1 - 1e-3)
+    weights = np.ones(len(y)) if weights is None else weights
+    share = min(max(np.average(y, weights=weights), 1e-3), 1 - 1e-3)
     score = np.full(len(y), np.log(share / (1 - share)))
     start, nodes = float(score[0]), 2 ** (depth + 1) - 1
     feature = np.zeros((n_trees, nodes), np.int64)
     threshold, value = np.full((n_trees, nodes), np.inf), np.zeros((n_trees, nodes))
     for tree in range(n_trees):
         p = 1 / (1 + np.exp(-score))
-        slope, curve = y - p, p * (1 - p)
+        slope, curve = weights * (y - p), weights * p * (1 - p)
         place = np.zeros(len(y), np.int64)
         bounds = {0: (-np.inf, np.inf)}
         for node in range(nodes):
@@ -211,11 +214,15 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_chars: int = 20_000) -> Trees:
     """Fit the trees on ``labels.quality``, on at most ``per_class`` texts of each class up to ``max_chars``.
 
-    Without a labelled text the trees call every text good.
+    The sample may be balanced; weights restore the share of good texts among
+    all labels.  Without a labelled text the trees call every text good.
     """
     rows = labelled_sample(docs, labels, "quality", per_class, max_chars)
     x = features(text_statistics(pa.array([r["text"] for r in rows] or [""], pa.string())))
-    return fit_trees(x, np.array([float(r["label"]) for r in rows] or [1.0]), list(FEATURES.values()))
+    y = np.array([float(r["label"]) for r in rows] or [1.0])
+    shares = dict(labels.where("quality is not null").groupBy(F.col("quality").cast("int")).count().collect())
+    weights = np.where(y > 0, shares.get(1, 1) / max(y.sum(), 1), shares.get(0, 1) / max((1 - y).sum(), 1))
+    return fit_trees(x, y, list(FEATURES.values()), weights=weights * len(y) / weights.sum())
 
 
 def judge_quality(docs: DataFrame, trees: Trees, threshold: float = 0.5, min_words: int = 20,

@@ -59,6 +59,14 @@ def test_quality_rules_separate_junk_and_bear_odd_rows(spark):
     assert empty.count() == 0
 
 
+def test_quality_keeps_the_share_of_good_labels_in_a_balanced_sample(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(i, text, None) for i in range(200)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(200)], "doc_id long, quality int")
+    trees = quality.fit_quality(docs, labels, per_class=20)
+    assert quality.judge_quality(docs, trees).first()["quality"] == pytest.approx(0.9, abs=0.01)
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(4)
     emission, transition = rng.normal(size=9), rng.normal(size=(2, 2))
