@@ -220,5 +220,5 @@ def prefix_nodes(turns: DataFrame, members: DataFrame | None = None, container_s
     ends = settled.where(~inner).select(F.col("string").alias("head"), "ends")
     upper = (upper.join(sums, "head").join(ends, "head", "left")
              .withColumn("ends_sha256", F.coalesce("ends", F.lit(NO_ENDS))))
-    columns = [c.split()[0] for c in FIGURES.split(", ")]
-    return swept.select(*columns).unionByName(upper.select(*columns))
+    columns = [F.col(c.split()[0]) for c in FIGURES.split(", ")]
+    return swept.select(*columns).unionByName(upper.select(*columns)).withColumn("depth", F.col("depth").cast("long"))
