@@ -1,7 +1,7 @@
 """Jobs that apply one operator each to the corpus tables under a folder.
 
-``job(spark, folder)`` reads ``documents``, ``labels``, ``pages`` or
-``benchmark`` (``.parquet``) and returns one row per document or page.  Jobs
+``job(spark, folder)`` reads ``documents``, ``labels``, ``pages``, ``benchmark``
+or ``embeddings`` (``.parquet``) and returns one row per document, page or vector.  Jobs
 that learn hold out the rows their docstrings name, so that results can be
 judged on texts the model has not seen.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.llm import (byte_bpe, html_text, language_id, pitman_yor, postings, quality, simhash,
-                           toxicity)
+                           toxicity, vector_graph)
 from churnlens.llm.batches import crc_remainder
 
 
@@ -87,3 +87,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     decoded = byte_bpe.decode_ids(byte_bpe.ids_digest(encoded), bpe)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every vector to near duplicates, and the smallest id of its group."""
+    return vector_graph.near_duplicate_vectors(table(spark, folder, "embeddings"))
