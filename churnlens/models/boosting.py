@@ -36,6 +36,7 @@ steps.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -321,3 +322,8 @@ class NewtonBoostingModel(StageModel):
         return (df.withColumn("_m", margin)
                 .withColumn("probability", F.lit(1.0) / (1 + F.exp(-F.col("_m"))))
                 .withColumn("prediction", (F.col("_m") > 0).cast("double")).drop("_m"))
+
+    def decider(self) -> Callable:
+        """A function from an array of rows to whether each is of class 1."""
+        trees, start = self.value("trees"), self.value("start")
+        return lambda x: start + sum(predict_tree(tree, x) for tree in trees) > 0

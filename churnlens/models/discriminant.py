@@ -10,6 +10,7 @@ algebra runs on the driver; scoring is a projection of built-in expressions
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -39,11 +40,23 @@ def _linear(xs: list[Column], coef, intercept: float) -> Column:
     return expr
 
 
-def class_moments(df: DataFrame, features_col: str, label_col: str) -> tuple[dict, int]:
-    feats, d = _feature_exprs(df, features_col)
-    shift = column_means(df, feats)
-    groups = grouped_moments(df.withColumn("_y", F.col(label_col).cast("int")), feats, "_y", shift)
-    return groups, d
+def class_moments(rows: DataFrame, n_slots: int) -> tuple[list[dict], int]:
+    """Moments of both classes in every slot; ``rows`` has x, y and a 0/1 ``slots`` array.
+
+    Rows with the same slots are added up once, and a slot adds up its groups.
+    The fold models of a cross-validation thus need no pass of their own.
+    """
+    d = len(rows.select("x").first()[0])
+    feats = [F.col("x")[i] for i in range(d)]
+    kind = F.concat_ws(",", F.col("y").cast("int").cast("string"), F.col("slots").cast("array<int>").cast("array<string>"))
+    groups = grouped_moments(rows.withColumn("kind", kind), feats, "kind", column_means(rows, feats))
+    slots = [{} for _ in range(n_slots)]
+    for key, moments in sorted(groups.items()):
+        label, *member = map(int, key.split(","))
+        for s in range(n_slots):
+            if member[s]:
+                slots[s].setdefault(label, []).append(moments)
+    return [{label: combine(parts) for label, parts in found.items()} for found in slots], d
 
 
 def _posterior(score0: Column, score1: Column) -> Column:
@@ -58,12 +71,18 @@ class _GaussianBase(StageEstimator):
         super().__init__(**kwargs)
         self._setDefault(features_col="features", label_col="is_churn")
 
-    def _moments(self, df: DataFrame):
-        groups, d = class_moments(df, self.value("features_col"), self.value("label_col"))
-        classes = sorted(k for k in groups if k is not None)
-        if classes != [0, 1]:
-            raise ValueError(f"expected classes 0 and 1, found {classes}")
-        return groups, d
+    def _fit(self, df: DataFrame):
+        return self.fit_slots(df.select(vector_to_array(self.value("features_col")).alias("x"),
+                                        F.col(self.value("label_col")).alias("y"),
+                                        F.array(F.lit(1)).alias("slots")).where("y is not null"), 1)[0]
+
+    def fit_slots(self, rows: DataFrame, n_slots: int) -> list:
+        """The models of all slots from one pass; ``rows`` has x, y and a 0/1 ``slots`` array."""
+        slots, d = class_moments(rows, n_slots)
+        for groups in slots:
+            if sorted(groups) != [0, 1]:
+                raise ValueError(f"expected classes 0 and 1, found {sorted(groups)}")
+        return [self.from_moments(groups, d) for groups in slots]
 
 
 class _ScoreModel(StageModel):
@@ -75,6 +94,10 @@ class _ScoreModel(StageModel):
     def class_scores(self, xs):
         raise NotImplementedError
 
+    def decider(self) -> Callable:
+        """A function from an array of rows to whether each is of class 1."""
+        raise NotImplementedError
+
     def _transform(self, df: DataFrame) -> DataFrame:
         xs, _ = _feature_exprs(df, self.value("features_col"), self.value("d"))
         s0, s1 = self.class_scores(xs)
@@ -95,8 +118,7 @@ class GaussianNaiveBayes(_GaussianBase):
         super().__init__(**kwargs)
         self._setDefault(var_smoothing=1e-9)
 
-    def _fit(self, df: DataFrame) -> "GaussianNaiveBayesModel":
-        groups, d = self._moments(df)
+    def from_moments(self, groups: dict, d: int) -> "GaussianNaiveBayesModel":
         total = combine([groups[0], groups[1]])
         eps = self.value("var_smoothing") * float(np.max(np.diag(total.scatter()) / total.n))
         n = total.n
@@ -123,12 +145,21 @@ class GaussianNaiveBayesModel(_ScoreModel):
             out.append(expr)
         return out[0], out[1]
 
+    def decider(self) -> Callable:
+        parts = [(math.log(p["prior"]) - 0.5 * np.log(2 * math.pi * np.array(p["var"])).sum(), np.array(p["mean"]),
+                  2 * np.array(p["var"])) for p in self.value("classes")]
+
+        def decide(x):
+            clean, churned = (const - ((x - mean) ** 2 / spread).sum(axis=1) for const, mean, spread in parts)
+            return churned > clean
+
+        return decide
+
 
 class LinearDiscriminant(_GaussianBase):
     """Gaussian classes sharing one covariance (pooled scatter / (n - 2)), observed priors."""
 
-    def _fit(self, df: DataFrame) -> "LinearDiscriminantModel":
-        groups, d = self._moments(df)
+    def from_moments(self, groups: dict, d: int) -> "LinearDiscriminantModel":
         n = groups[0].n + groups[1].n
         pooled = (groups[0].scatter() + groups[1].scatter()) / (n - 2)
         inv = np.linalg.pinv(pooled)
@@ -150,6 +181,11 @@ class LinearDiscriminantModel(_ScoreModel):
         return _linear(xs, c[0], b[0]), _linear(xs, c[1], b[1])
 
 
+    def decider(self) -> Callable:
+        (c0, c1), (b0, b1) = np.array(self.value("coefs")), self.value("intercepts")
+        return lambda x: x @ c1 + b1 > x @ c0 + b0
+
+
 class QuadraticDiscriminant(_GaussianBase):
     """One Gaussian per class (covariance divisor class rows - 1, no regularisation).
 
@@ -163,8 +199,7 @@ class QuadraticDiscriminant(_GaussianBase):
         super().__init__(**kwargs)
         self._setDefault(tol=1e-12)
 
-    def _fit(self, df: DataFrame) -> "QuadraticDiscriminantModel":
-        groups, d = self._moments(df)
+    def from_moments(self, groups: dict, d: int) -> "QuadraticDiscriminantModel":
         n = groups[0].n + groups[1].n
         classes = []
         for c in (0, 1):
@@ -195,3 +230,12 @@ class QuadraticDiscriminantModel(_ScoreModel):
                 expr = expr - F.lit(0.5) * proj * proj
             out.append(expr)
         return out[0], out[1]
+
+    def decider(self) -> Callable:
+        parts = [(p["const"], np.array(p["mean"]), np.array(p["whiten"])) for p in self.value("classes")]
+
+        def decide(x):
+            clean, churned = (const - 0.5 * (((x - mean) @ whiten.T) ** 2).sum(axis=1) for const, mean, whiten in parts)
+            return churned > clean
+
+        return decide

@@ -68,7 +68,8 @@ def times_drawn(mean: np.ndarray, u: np.ndarray) -> np.ndarray:
         drawn[more] += 1
         chance[more] *= mean[more] / drawn[more]
         below[more] += chance[more]
-        more &= (u >= below) & (chance > 1e-18)
+        # Chances rise up to the mean and may start out tiny.
+        more &= (u >= below) & ((chance > 1e-18) | (drawn < mean))
     normal = NormalDist()
     for i in np.flatnonzero(large):
         drawn[i] = max(0.0, round(mean[i] + math.sqrt(mean[i]) * normal.inv_cdf(max(u[i], 1e-16))))

@@ -1,16 +1,14 @@
 """Exact k-nearest-neighbour classification as a pruned similarity join.
 
-Nothing is compared pair by pair across the whole tables.  Training rows are
-placed in a grid over the leading ``grid_dims`` coordinates, with cell
-boundaries at quantiles of the training data (so dense regions get small
-cells).  Each query first looks at its own and the adjacent cells, which
-gives an upper bound r on its k-th neighbour distance.  Any training row
-within distance r lies, in every gridded coordinate, within r of the query,
-so the cells overlapping that box hold every true neighbour; queries whose box
-reaches beyond the adjacent cells are looked up again over exactly those cells.
-Queries that found fewer than k candidates take their bound from a small
-seeded sample of training rows.  The result is exact; the work per query is
-proportional to the training rows near it.
+Nothing is compared pair by pair across the whole tables.  A bounded sample of
+training vectors serves as pivots.  Every training row belongs to the cell of
+its nearest pivot and there to a ring, a range of distances from the pivot.  The
+k-th nearest pivot bounds how far a query's k neighbours can lie, and so does
+the k-th nearest row of the rings around the query itself.  By the
+triangle inequality, a row within that bound r has a distance from any pivot
+that differs from the query's by r at most, in whichever coordinates the two
+differ.  So a query is joined with the rings that can hold such rows, and with no
+others.  The result is exact.
 
 Identical training vectors are collapsed to the k representatives with the
 smallest keys before the join (ranked within salted groups first), so a
@@ -21,11 +19,12 @@ Distance ties are broken by the smaller training key.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlens.functions.hashing import unit_hash_int
 
@@ -42,86 +41,120 @@ def _cell(value, cuts: list[float]):
     return F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c < value))
 
 
-def _collapse_duplicates(train: DataFrame, key: str, k: int, salts: int = 64) -> DataFrame:
+def _collapse_duplicates(train: DataFrame, key: str, k: int, salts: int = 64, by: tuple = ("_x",)) -> DataFrame:
     """Keep, per distinct vector, the k rows with the smallest keys (two-phase, salted)."""
     salted = train.withColumn("_salt", (unit_hash_int(7, key) % salts).cast("int"))
     first = salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy("_x", "_salt").orderBy(key))).where(F.col("_r") <= k)
-    return (first.withColumn("_r", F.row_number().over(Window.partitionBy("_x").orderBy(key)))
+        Window.partitionBy(*by, "_salt").orderBy(key))).where(F.col("_r") <= k)
+    return (first.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(key)))
             .where(F.col("_r") <= k).drop("_r", "_salt"))
 
 
-def _top_k(pairs: DataFrame, qid: str, tkey: str, k: int) -> DataFrame:
-    w = Window.partitionBy(qid).orderBy("_d2", tkey)
-    return pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, (x * x).sum(axis=1)[:, None] - 2 * x @ pivots.T + (pivots * pivots).sum(axis=1)))
+
+
+def _wider(df: DataFrame, added: str) -> StructType:
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def neighbour_candidates(train: DataFrame, queries: DataFrame, k: int, n_pivots: int = 1024,
+                         per_ring: int = 64) -> DataFrame:
+    """Pairs of a query and a training row that include every query's k nearest rows.
+
+    ``train`` has ``_tkey``, ``_tlabel``, ``_x`` and ``_group``, ``queries`` has
+    ``_qid``, ``_q`` and ``_group``; rows of one group are no neighbours.
+    """
+    drawn = (train.select("_tkey", "_x", "_group").orderBy(unit_hash_int(11, "_tkey"), "_tkey").limit(n_pivots)
+             .toPandas())
+    pivots, groups = np.stack(drawn["_x"].to_numpy()), drawn["_group"].to_numpy()
+
+    def place(batches):
+        for pdf in batches:
+            if len(pdf):
+                apart = _distances(np.stack(pdf["_x"].to_numpy()), pivots)
+                yield pdf.assign(_cell=apart.argmin(axis=1), _from=apart.min(axis=1))
+
+    placed = train.mapInPandas(place, _wider(train, "_cell int, _from double")).persist()
+    cells = placed.groupBy("_cell").agg(F.count("*").alias("n"), F.min("_from").alias("low"),
+                                        F.max("_from").alias("high")).toPandas()
+    # A cell has a ring for every ``per_ring`` rows, all of one width.
+    cell, low, high = cells["_cell"].to_numpy(), cells["low"].to_numpy(), cells["high"].to_numpy()
+    rings = 1 + cells["n"].to_numpy() // per_ring
+    width = np.maximum((high - low) / rings, 1e-12)
+    slack = 1e-6 * (1 + np.abs(pivots).max())
+
+    def ring_of(where, apart):
+        return np.clip((apart - low[where]) // width[where], 0, rings[where] - 1).astype(int)
+
+    at = np.full(len(pivots), -1)
+    at[cell] = np.arange(len(cell))
+
+    def rank(batches):
+        for pdf in batches:
+            yield pdf.assign(_ring=ring_of(at[pdf["_cell"]], pdf["_from"].to_numpy())).drop(columns="_from")
+
+    def look(whole: bool):
+        """Rings to compare a query with: all that may hold neighbours, or those around it in the nearest cell."""
+        def run(batches):
+            for pdf in batches:
+                for start in range(0, len(pdf), 1024):
+                    part = pdf.iloc[start:start + 1024]
+                    apart = _distances(np.stack(part["_q"].to_numpy()), pivots)
+                    near = apart[:, cell]
+                    if whole:
+                        other = np.where(groups == part["_group"].to_numpy()[:, None], np.inf, apart)
+                        bound = np.sort(other, axis=1)[:, k - 1] if k <= len(pivots) else np.full(len(part), np.inf)
+                        bound = np.fmin(bound, part["_bound"].to_numpy(float))[:, None] + slack
+                        q, c = np.nonzero((near - bound <= high) & (near + bound >= low))
+                        reach = np.minimum(bound[q, 0], 1e300)
+                    else:
+                        q, c = np.arange(len(part)), near.argmin(axis=1)
+                        reach = width[c]
+                    first, last = (ring_of(c, near[q, c] + side * reach) for side in (-1, 1))
+                    times = last - first + 1
+                    ring = np.arange(times.sum()) - (np.cumsum(times) - times - first).repeat(times)
+                    yield pd.DataFrame({"_qid": part["_qid"].to_numpy()[q].repeat(times),
+                                        "_cell": cell[c].repeat(times), "_ring": ring})
+        return run
+
+    ringed = placed.mapInPandas(rank, _wider(train, "_cell int, _ring int")).withColumnRenamed("_group", "_tgroup")
+
+    def pairs(looked: DataFrame) -> DataFrame:
+        return (looked.join(ringed, ["_cell", "_ring"]).join(queries, "_qid")
+                .where(~F.col("_group").eqNullSafe(F.col("_tgroup")))
+                .withColumn("_d2", _sq_distance("_q", "_x")))
+
+    found = "_qid long, _cell int, _ring int"
+    around = nearest_rows(pairs(queries.mapInPandas(look(False), found)), k).groupBy("_qid").agg(
+        F.when(F.count("*") == k, F.sqrt(F.max("_d2"))).alias("_bound"))
+    return pairs(queries.join(around, "_qid", "left").mapInPandas(look(True), found))
+
+
+def nearest_rows(pairs: DataFrame, k: int) -> DataFrame:
+    nearest = Window.partitionBy("_qid").orderBy("_d2", "_tkey")
+    return pairs.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= k)
 
 
 def knn_vote(train: DataFrame, queries: DataFrame, k: int = 5, key: str = "msno",
-             label: str = "is_churn", vector: str = "components", grid_dims: int = 3,
-             per_cell: int = 64, sample_size: int = 256) -> DataFrame:
+             label: str = "is_churn", vector: str = "components", group: str | None = None,
+             n_pivots: int = 1024) -> DataFrame:
     """Majority vote of the k nearest training rows for every query row.
 
-    Returns the query columns plus ``probability`` (share of churned
-    neighbours) and ``prediction`` (1 when more than half churned).
+    With ``group``, a column of both tables, rows of the query's own group do
+    not vote; the folds of a cross-validation are such groups.  Returns the
+    query columns plus ``probability`` (share of churned neighbours) and
+    ``prediction`` (1 when more than half churned).
     """
     q = queries.withColumn("_qid", F.monotonically_increasing_id()).cache()
-    t = train.select(F.col(key).alias("_tkey"), F.col(label).alias("_tlabel"),
-                     F.col(vector).alias("_x"))
-    d = len(t.select("_x").first()[0])
-    g = max(1, min(grid_dims, d))
-    n = t.count()
-    per_dim = max(1, int((n / per_cell) ** (1.0 / g)))
-    probs = [i / per_dim for i in range(1, per_dim)]
-    cuts = []
-    if probs:
-        row = t.agg(*[F.percentile_approx(F.col("_x")[j], probs, 10000).alias(f"c{j}")
-                      for j in range(g)]).first()
-        cuts = [sorted(set(row[f"c{j}"])) for j in range(g)]
-    else:
-        cuts = [[] for _ in range(g)]
-    cell_cols = [f"_c{j}" for j in range(g)]
-    t = _collapse_duplicates(t, "_tkey", k).withColumns(
-        {cell_cols[j]: _cell(F.col("_x")[j], cuts[j]) for j in range(g)})
-    qx = q.select("_qid", F.col(vector).alias("_q")).withColumns(
-        {cell_cols[j]: _cell(F.col("_q")[j], cuts[j]) for j in range(g)})
-
-    def pairs_for(cells: DataFrame) -> DataFrame:
-        joined = cells.join(t.withColumnsRenamed({c: f"{c}n" for c in cell_cols}),
-                            [F.col(c) == F.col(f"{c}n") for c in cell_cols])
-        return joined.select("_qid", "_tkey", "_tlabel", _sq_distance("_q", "_x").alias("_d2"))
-
-    # Pass 1: own and adjacent cells.
-    near = qx
-    for c in cell_cols:
-        near = near.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
-    first = _top_k(pairs_for(near), "_qid", "_tkey", k).cache()
-    bound = first.groupBy("_qid").agg(F.count(F.lit(1)).alias("_found"),
-                                      F.max("_d2").alias("_r2"))
-    # Fallback bound from a small seeded sample of training rows, held as literals.
-    sample = [r["_x"] for r in t.select("_x", "_tkey")
-              .orderBy(unit_hash_int(11, "_tkey"), "_tkey").limit(max(sample_size, k)).collect()]
-    sample_arr = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for vec in sample])
-    sample_d2 = F.array_sort(F.transform(sample_arr, lambda s: F.aggregate(
-        F.zip_with(s, F.col("_q"), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-        lambda acc, v: acc + v)))
-    sample_bound = qx.select("_qid", sample_d2[min(k, len(sample)) - 1].alias("_s2"))
-    boxed = (qx.join(bound, "_qid", "left").join(sample_bound, "_qid", "left")
-             .withColumn("_r", F.sqrt(F.when(F.col("_found") >= k, F.col("_r2"))
-                                      .otherwise(F.col("_s2")))))
-    lo = {j: _cell(F.col("_q")[j] - F.col("_r"), cuts[j]) for j in range(g)}
-    hi = {j: _cell(F.col("_q")[j] + F.col("_r"), cuts[j]) for j in range(g)}
-    inside = reduce(lambda a, b: a & b, [(lo[j] >= F.col(cell_cols[j]) - 1)
-                                         & (hi[j] <= F.col(cell_cols[j]) + 1) for j in range(g)])
-    boxed = boxed.withColumn("_done", F.coalesce(F.col("_found") >= k, F.lit(False)) & inside)
-    done = boxed.where("_done").select("_qid")
-    todo = boxed.where(~F.col("_done"))
-    for j, c in enumerate(cell_cols):
-        todo = todo.withColumn(c, F.explode(F.sequence(lo[j], hi[j])))
-    second = _top_k(pairs_for(todo.select("_qid", "_q", *cell_cols)), "_qid", "_tkey", k)
-    neighbours = first.join(done, "_qid", "left_semi").unionByName(second)
-    votes = neighbours.groupBy("_qid").agg(
-        F.avg(F.col("_tlabel").cast("double")).alias("probability"),
-        F.sum(F.col("_tlabel")).alias("_churned"), F.count(F.lit(1)).alias("_n"))
+    own = [F.col(group).cast("int") if group else F.lit(side) for side in (0, 1)]
+    t = _collapse_duplicates(train.select(F.col(key).alias("_tkey"), F.col(label).alias("_tlabel"),
+                                          F.col(vector).alias("_x"), own[0].alias("_group")),
+                             "_tkey", k, by=("_x", "_group"))
+    pairs = neighbour_candidates(t, q.select("_qid", F.col(vector).alias("_q"), own[1].alias("_group")), k, n_pivots)
+    votes = (nearest_rows(pairs.select("_qid", "_tkey", "_tlabel", "_d2"), k)
+             .groupBy("_qid").agg(F.avg(F.col("_tlabel").cast("double")).alias("probability"),
+                                  F.sum("_tlabel").alias("_churned"), F.count("*").alias("_n")))
     return (q.join(votes, "_qid", "left")
             .withColumn("prediction", (F.col("_churned") * 2 > F.col("_n")).cast("int"))
             .drop("_qid", "_churned", "_n"))
@@ -182,9 +215,11 @@ def approx_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: str
     qb = q.withColumn("_b", buckets("_q"))
     pairs = qb.join(tb, "_b").select("_qkey", "_qh", "_tkey", "_tlabel",
                                      _sq_distance("_q", "_x").alias("_d2"))
+    # An account with several vectors ranks once, by the nearest of them.
+    nearest = pairs.groupBy("_qkey", "_qh", "_tkey").agg(F.min(F.struct("_d2", "_tlabel")).alias("n"))
     w = Window.partitionBy("_qkey", "_qh").orderBy("_d2", "_tkey")
-    top = (pairs.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-           .dropDuplicates(["_qkey", "_qh", "_tkey"]))
+    top = (nearest.select("_qkey", "_qh", "_tkey", "n.*").withColumn("rank", F.row_number().over(w))
+           .where(F.col("rank") <= k))
     return (q.join(top, ["_qkey", "_qh"], "left")
             .select(F.col("_qkey").alias(key), F.col("_tkey").alias(f"neighbour_{key}"),
                     F.col("_tlabel").alias(f"neighbour_{label}"), F.col("rank").cast("int"),

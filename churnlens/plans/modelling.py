@@ -12,9 +12,9 @@ from __future__ import annotations
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from statistics import mean, pstdev
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -24,9 +24,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from churnlens.models.base import churn_scores, with_features
-from churnlens.models.boosting import NewtonBoosting
-from churnlens.models.forest import FullTrees
-from churnlens.models.neighbors import approx_neighbours
+from churnlens.models.forest import FullTreesModel
+from churnlens.models.neighbors import approx_neighbours, knn_vote
 from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
                                        fit_predict, fit_tuned_forest, score_kind)
 from churnlens.operators.metrics import (classification_metrics, confusion_counts,
@@ -132,31 +131,40 @@ def _held_out_scores(scored: DataFrame) -> list[tuple[int, int, float]]:
     return out
 
 
+def _decisions(folded: DataFrame, models: list) -> DataFrame:
+    """Label and prediction of every row by the model of its own fold, in one pass."""
+    deciders = [m.decider() for m in models]
+
+    def run(batches):
+        for pdf in batches:
+            for f, part in pdf.groupby("fold"):
+                yield part[["fold", LABEL]].assign(
+                    prediction=deciders[f](np.stack(part["components"].to_numpy())).astype(int))
+
+    return folded.select("fold", LABEL, "components").mapInPandas(run, f"fold int, {LABEL} int, prediction int")
+
+
 def fold_scores(data: ModelData, name: str, bagging: dict | None = None,
                 fit=None) -> list[tuple[int, int, float]]:
     """(fold, rows scored, F1 of class 1) for every fold.
 
-    Trees of all folds grow together; the other models are fitted fold by fold,
-    several at a time.
+    The models of all folds are fitted together: each pass over the rows serves
+    those of every fold that trains on them.  Only a model given as ``fit(train,
+    held_out)`` is fitted fold by fold, several at a time.
     """
     folded = data.folds()
-    model = estimator(name, data.n_features, SEED, bagging) if fit is None and name != "knn" else None
-    if isinstance(model, (FullTrees, NewtonBoosting)):
+    if fit is None and name == "knn":
+        return _held_out_scores(knn_vote(folded, folded, k=5, group="fold"))
+    if fit is None:
         slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
-        grown = model.fit_slots(folded.select(vector_to_array("features").alias("x"),
-                                              F.col("label").alias("y"), slots.alias("slots")), FOLDS)
-        if isinstance(model, FullTrees):
+        grown = estimator(name, data.n_features, SEED, bagging).fit_slots(
+            folded.select(vector_to_array("features").alias("x"), F.col("label").alias("y"), slots.alias("slots")), FOLDS)
+        if isinstance(grown, FullTreesModel):
             return _held_out_scores(churn_scores(grown.score_slots(folded, "fold"), "probability"))
-        parts = [m.transform(folded.where(F.col("fold") == f)) for f, m in enumerate(grown)]
-        return _held_out_scores(churn_scores(reduce(DataFrame.unionByName, parts), "probability"))
+        return _held_out_scores(_decisions(folded, grown))
 
     def one(f: int):
-        train = folded.where(F.col("fold") != f).drop("fold")
-        held = folded.where(F.col("fold") == f).drop("fold")
-        if fit is not None:
-            scored = fit(train, held)
-        else:
-            scored = fit_predict(name, train, held, data.n_features, SEED, bagging)
+        scored = fit(folded.where(F.col("fold") != f).drop("fold"), folded.where(F.col("fold") == f).drop("fold"))
         c = confusion_counts(scored).first()
         rows = c["tp"] + c["fp"] + c["fn"] + c["tn"]
         return f, rows, f1_from_counts(c["tp"], c["fp"], c["fn"])

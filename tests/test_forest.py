@@ -104,7 +104,7 @@ def test_a_saved_model_keeps_its_trees(spark, noisy, tmp_path):
 
 def test_samples_hold_the_expected_number_of_copies():
     u = (np.arange(10_000) + 0.5) / 10_000
-    for mean in (0.8, 30.0, 2000.0):
+    for mean in (0.8, 30.0, 80.0, 450.0, 2000.0):
         drawn = times_drawn(np.full(10_000, mean), u)
         assert drawn.mean() == pytest.approx(mean, rel=0.01)
         assert drawn.var() == pytest.approx(mean, rel=0.02)

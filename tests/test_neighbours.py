@@ -2,7 +2,10 @@ import math
 
 import numpy as np
 
-from churnlens.models.neighbors import approx_neighbours
+import pytest
+from pyspark.sql import functions as F
+
+from churnlens.models.neighbors import approx_neighbours, knn_vote, neighbour_candidates
 
 
 def _rows(spark):
@@ -59,3 +62,51 @@ def test_one_wide_bucket_is_exact(spark):
         mine = got[got["msno"] == qkey].sort_values("rank")
         assert [round(d, 9) for d in mine["distance"]] == \
             [round(d, 9) for d, _ in _exact(train, qvec, 3)]
+
+
+@pytest.mark.parametrize("n_pivots", [7, 100, 5000])
+def test_exact_votes_equal_brute_force(spark, n_pivots):
+    train_df, query_df, train, queries = _rows(spark)
+    labels = {}
+    for key, label, x in train:
+        labels[key, tuple(x)] = label
+    got = knn_vote(train_df, query_df, k=5, n_pivots=n_pivots).toPandas().set_index("msno")
+    assert sorted(got.index) == sorted(q for q, _ in queries)
+    for qkey, qvec in queries:
+        best = sorted((math.dist(qvec, x), key, tuple(x)) for key, _, x in train)[:5]
+        churned = sum(labels[key, x] for _, key, x in best)
+        assert got.loc[qkey, "probability"] == churned / 5
+        assert got.loc[qkey, "prediction"] == (churned >= 3)
+
+
+def test_rows_of_the_own_group_do_not_vote(spark):
+    train_df, _, train, _ = _rows(spark)
+    rows = train_df.where("msno like 't%'").withColumn("fold", F.crc32("msno") % 4)
+    local = rows.collect()
+    got = {(r["msno"], tuple(r["components"])): r["probability"]
+           for r in knn_vote(rows, rows, k=5, group="fold", n_pivots=50).collect()}
+    for r in local[:60]:
+        others = sorted((math.dist(r["components"], o["components"]), o["msno"], o["is_churn"])
+                        for o in local if o["fold"] != r["fold"])[:5]
+        assert got[r["msno"], tuple(r["components"])] == pytest.approx(sum(o[2] for o in others) / 5)
+
+
+def test_candidates_grow_far_slower_than_the_table(spark):
+    rng = np.random.default_rng(4)
+    counts = []
+    for n in (4000, 32000):
+        x = rng.normal(size=(n, 3))
+        train = spark.createDataFrame([(f"{i}", 0, v, 0) for i, v in enumerate(x.tolist())],
+                                      "_tkey string, _tlabel int, _x array<double>, _group int")
+        q = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rng.normal(size=(50, 3)).tolist())],
+                                  "_qid long, _q array<double>, _group int")
+        counts.append(neighbour_candidates(train, q, 5, n_pivots=64).count() / 50)
+    assert counts[1] < 3 * counts[0] and counts[1] < 32000 / 20, counts
+
+
+def test_an_account_with_two_vectors_takes_one_rank(spark):
+    train = spark.createDataFrame([("a", 0, [0.0]), ("a", 0, [0.1]), ("b", 1, [0.2]), ("c", 1, [0.3])],
+                                  "msno string, is_churn int, components array<double>")
+    query = spark.createDataFrame([("q", [0.0])], "msno string, components array<double>")
+    got = approx_neighbours(train, query, k=3).orderBy("rank").collect()
+    assert [(r["neighbour_msno"], r["rank"]) for r in got] == [("a", 1), ("b", 2), ("c", 3)]
