@@ -24,6 +24,7 @@ def valid_date_sql(column: str) -> str:
 
 PAYMENT_ROLLUP_SQL = _read("payment_rollup")
 ACTIVITY_ROLLUP_SQL = _read("activity_rollup")
+RENEWAL_OUTCOME_HISTORY_SQL = _read("renewal_outcome_history")
 
 
 def _features_sql(base: str, with_label: bool) -> str:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnlens.sources.schemas import SCHEMAS
+from churnlens.sources.schemas import SCHEMAS, SOURCE_NAMES
 
 
 def source_path(base_dir: str, name: str) -> str:
@@ -28,7 +28,7 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
     """Read several raw sources at once, keyed by name."""
-    return {name: read_source(spark, base_dir, name) for name in (names or SCHEMAS)}
+    return {name: read_source(spark, base_dir, name) for name in (names or SOURCE_NAMES)}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

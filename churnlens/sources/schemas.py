@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw sources.
+"""Declared schemas of the five raw sources and of rows that arrive later.
 
 Dates are ``yyyyMMdd`` integers, not date types; ``msno`` is the account key.
 Every column is nullable because the sources arrive dirty.
@@ -43,6 +43,9 @@ SCHEMAS: dict[str, StructType] = {
 
 SOURCE_NAMES = tuple(SCHEMAS)
 
+# Rows that arrive after the sources above, in the same form.
+SCHEMAS |= {"new_payments": PAYMENTS, "new_listening_logs": LISTENING_LOGS}
+
 # Columns holding yyyyMMdd dates, per source.
 DATE_COLUMNS: dict[str, tuple[str, ...]] = {
     "churn_labels": (),

@@ -6,7 +6,8 @@ import os
 import duckdb
 import pandas as pd
 
-SOURCES = ("churn_labels", "score_requests", "member_profiles", "payments", "listening_logs")
+SOURCES = ("churn_labels", "score_requests", "member_profiles", "payments", "listening_logs",
+           "new_payments", "new_listening_logs")
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
