@@ -1,16 +1,18 @@
-"""Fully grown classification trees and their ensembles, without a depth limit.
+"""Classification trees of any depth and their ensembles.
 
 Equal feature vectors become one row that counts its clean and churned copies,
-so a vector that many accounts share is never a burden to one task.  A tree
-then grows in two steps:
-
-1. While a node holds more than ``task_rows`` vectors, one pass over the data
-   splits all such nodes of all trees.  Tasks walk their rows down the trees
-   grown so far and count classes per (tree, node, feature, bin); a keyed
-   aggregate adds the counts and picks each node's best cut among ``max_bins``
-   quantiles of a feature.
-2. Each smaller node goes to one task, which grows everything below it with
-   exact cuts.
+so a vector that many accounts share is never a burden to one task.  A node is
+split by the same rule wherever it is: of up to ``exact_rows`` vectors, every
+cut between two values is tried; a larger node tries ``max_bins`` cuts spread
+evenly between its smallest and largest value; random cuts are drawn between
+these two.  What differs is only who does the work:
+
+1. While a node holds more than ``task_rows`` vectors, passes over the data
+   split all such nodes of all trees.  Tasks walk their rows down the trees
+   grown so far; one pass finds the range of each feature in each node, another
+   counts classes per (tree, node, feature, bin), and keyed aggregates add the
+   tasks' results up.
+2. Each smaller node goes to one task, which grows everything below it.
 
 The driver only sees the nodes of the first step, about one for every
 ``task_rows`` vectors and tree.  What tasks grow stays in a Parquet table, and
@@ -18,13 +20,15 @@ scoring joins the rows to it by (tree, node).  Several models can grow together
 ("slots"): a row says which of them it trains, so the ten fold models of a
 cross-validation cost the jobs of one.
 
-Samples and random choices depend on the seed, the tree and the vector, never
-on the layout of the data.
+Samples and random choices depend on the seed, the tree, the node and the
+vector, never on the layout of the data.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
@@ -32,22 +36,29 @@ import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.models.boosting import node_of, quantile_cuts
+from churnlens.models.boosting import node_of
 from churnlens.models.treeutil import TreeBuilder, predict_tree
 from churnlens.operators.stages import StageEstimator, StageModel, param
 from churnlens.session import spread, work_dir
 
 NODE = "model int, node int"
-SUBTREE = f"{NODE}, feature array<int>, threshold array<double>, left array<int>, right array<int>, value array<double>"
+SUBTREE = (f"{NODE}, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
+           "value array<double>, gain array<double>")
 LEAST = float(np.finfo(float).eps)
 
 
-def impurity(weight: np.ndarray, churned: np.ndarray) -> np.ndarray:
-    """Gini impurity times weight, up to the factor 2."""
-    return churned - churned * churned / np.maximum(weight, 1e-300)
+def gini(weight: np.ndarray, churned: np.ndarray) -> np.ndarray:
+    """Gini impurity times weight."""
+    return 2 * (churned - churned * churned / np.maximum(weight, 1e-300))
+
+
+def entropy(weight: np.ndarray, churned: np.ndarray) -> np.ndarray:
+    """Entropy in nats times weight."""
+    parts = np.stack([churned, weight - churned])
+    return -np.where(parts > 0, parts * np.log(np.maximum(parts, 1e-300) / np.maximum(weight, 1e-300)), 0.0).sum(axis=0)
 
 
 def uniform(ids: np.ndarray, *salt: int) -> np.ndarray:
@@ -76,44 +87,94 @@ def times_drawn(mean: np.ndarray, u: np.ndarray) -> np.ndarray:
     return drawn
 
 
-def grow_below(x, weight, churned, features, tries: int, random_cuts: bool, rng) -> dict:
-    """Nodes of a tree on weighted vectors, split until a leaf is pure or holds equal vectors."""
+def mixed(seed: int, step: int) -> int:
+    """The next 64-bit number of a chain, for the names of nodes."""
+    z = (seed + (step + 1) * 0x9E3779B97F4A7C15) % 2**64
+    z = (z ^ (z >> 30)) * 0xBF58476D1CE4E5B9 % 2**64
+    return z ^ (z >> 27)
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """How a node chooses its cut; a node has a ``name``, a number that follows from seed, tree and path."""
+
+    impurity: Callable
+    tries: int  # random features per split, 0 for all
+    random_cuts: bool
+    exact_rows: int
+    max_bins: int
+    max_depth: int
+    min_split: float
+    min_leaf: float
+
+    def is_leaf(self, weight: float, churned: float, depth: int) -> bool:
+        return (churned <= 0 or churned >= weight or weight < self.min_split
+                or 0 < self.max_depth <= depth)
+
+    def pick(self, name: int, features: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the features to try, and the places of their cuts between smallest and largest value."""
+        able, even = np.flatnonzero(high > low), np.arange(1, self.max_bins + 1) / (self.max_bins + 1)
+        if self.tries and self.tries < len(able):
+            chance = [mixed(name, 2 * int(f)) for f in features[able]]
+            able = able[np.sort(np.argsort(np.array(chance, np.uint64), kind="stable")[:self.tries])]
+        if self.random_cuts:
+            return able, np.array([[mixed(name, 2 * int(f) + 1) / 2**64] for f in features[able]])
+        return able, np.broadcast_to(even, (len(able), self.max_bins))
+
+    @staticmethod
+    def cuts(low: np.ndarray, high: np.ndarray, places: np.ndarray) -> np.ndarray:
+        cuts = low[:, None] + (high - low)[:, None] * places
+        return np.where(cuts >= high[:, None], low[:, None], cuts)
+
+    def best(self, left_w, left_c, weight: float, churned: float) -> tuple[int, float]:
+        """Position and gain of the best cut from the sums on its left; -1 if none leaves enough on both sides."""
+        score = self.impurity(left_w, left_c) + self.impurity(weight - left_w, churned - left_c)
+        least = max(self.min_leaf, 1e-300)
+        score = np.where((left_w >= least) & (weight - left_w >= least), score, np.inf)
+        # Sums that differ in rounding only are equal, so that their order does not decide.
+        i = int(np.argmax(score <= score.min() + 1e-9 * weight)) if score.size else -1
+        if i < 0 or not np.isfinite(score.flat[i]):
+            return -1, 0.0
+        return i, float(self.impurity(np.float64(weight), np.float64(churned)) - score.flat[i])
+
+
+def grow_below(x, weight, churned, features, rule: SplitRule, name: int, depth: int) -> dict:
+    """The tree below a node, from its weighted vectors."""
     tree = TreeBuilder()
-    stack = [(tree.new_node(), np.arange(len(x)))]
+    stack = [(tree.new_node(), np.arange(len(x)), name, depth)]
     while stack:
-        node, at = stack.pop()
+        node, at, name, depth = stack.pop()
         w, c = weight[at], churned[at]
         tree.leaf(node, c.sum() / w.sum())
-        if not c.any() or (c == w).all():
+        if rule.is_leaf(w.sum(), c.sum(), depth):
             continue
         values = x[at][:, features]
-        usable = np.flatnonzero(values.max(axis=0) > values.min(axis=0))
-        if not len(usable):
-            continue
-        if tries and tries < len(usable):
-            usable = rng.choice(usable, tries, replace=False)
-        values = values[:, usable]
-        if random_cuts:
-            low, high = values.min(axis=0), values.max(axis=0)
-            cuts = low + (high - low) * rng.random(len(usable))
-            cuts = np.where(cuts >= high, low, cuts)
-            left = (values <= cuts).astype(float)
-            lw, lc = w @ left, c @ left
-            j = int(np.argmin(impurity(lw, lc) + impurity(w.sum() - lw, c.sum() - lc)))
-            cut = cuts[j]
+        low, high = values.min(axis=0), values.max(axis=0)
+        able, places = rule.pick(name, features, low, high)
+        values = values[:, able]
+        if rule.random_cuts or len(at) > rule.exact_rows:
+            cuts = rule.cuts(low[able], high[able], places)
+            bins = np.column_stack([np.searchsorted(row, v) for row, v in zip(cuts, values.T)]) if len(able) else values
+            left = [np.array([np.cumsum(np.bincount(b, v, cuts.shape[1] + 1))[:-1] for b in bins.T]) for v in (w, c)]
+            i, gain = rule.best(*left, w.sum(), c.sum())
+            j, cut = i // max(1, cuts.shape[1]), cuts.flat[i] if i >= 0 else 0.0
         else:
             order = np.argsort(values, axis=0, kind="stable")
             ranked = np.take_along_axis(values, order, axis=0)
-            lw, lc = np.cumsum(w[order], axis=0), np.cumsum(c[order], axis=0)
-            score = impurity(lw[:-1], lc[:-1]) + impurity(lw[-1] - lw[:-1], lc[-1] - lc[:-1])
-            score[ranked[1:] <= ranked[:-1]] = np.inf
-            i, j = divmod(int(np.argmin(score)), len(usable))
-            cut = (ranked[i, j] + ranked[i + 1, j]) / 2
-            if not ranked[i, j] <= cut < ranked[i + 1, j]:
-                cut = ranked[i, j]
+            between = ranked[1:] > ranked[:-1]
+            left = [np.where(between, np.cumsum(v[order], axis=0)[:-1], 0.0).T for v in (w, c)]
+            i, gain = rule.best(*left, w.sum(), c.sum())
+            if i >= 0:
+                j, at_rank = divmod(i, len(between))
+                cut = (ranked[at_rank, j] + ranked[at_rank + 1, j]) / 2
+                if not ranked[at_rank, j] <= cut < ranked[at_rank + 1, j]:
+                    cut = ranked[at_rank, j]
+        if i < 0:
+            continue
         goes_left = values[:, j] <= cut
-        for child, part in zip(tree.split(node, features[usable[j]], cut), (at[goes_left], at[~goes_left])):
-            stack.append((child, part))
+        children = tree.split(node, features[able[j]], cut, gain)
+        for side, (child, part) in enumerate(zip(children, (at[goes_left], at[~goes_left]))):
+            stack.append((child, part, mixed(name, side), depth + 1))
     return tree.to_dict()
 
 
@@ -124,17 +185,23 @@ class FullTrees(StageEstimator):
     max_samples = param("max_samples", "rows drawn with replacement per tree, as a share (0: every row once)",
                         TypeConverters.toFloat)
     max_features = param("max_features", "features of a tree, as a share", TypeConverters.toFloat)
-    split_features = param("split_features", "'all' features of the tree at each split, or a random 'sqrt' of all",
-                           TypeConverters.toString)
+    split_features = param("split_features", "features tried at each split: 'all' of the tree, a random 'sqrt' of all, "
+                                             "or so many", TypeConverters.toString)
+    criterion = param("criterion", "impurity that splits reduce: 'gini' or 'entropy'", TypeConverters.toString)
+    max_depth = param("max_depth", "largest depth (0: none)", TypeConverters.toInt)
+    min_split = param("min_split", "fewest rows to split", TypeConverters.toInt)
+    min_leaf = param("min_leaf", "fewest rows on each side of a split", TypeConverters.toInt)
     random_cuts = param("random_cuts", "one random threshold per feature, not the best", TypeConverters.toBoolean)
     task_rows = param("task_rows", "most vectors of a node that one task finishes", TypeConverters.toInt)
-    max_bins = param("max_bins", "candidate cuts of a feature at larger nodes", TypeConverters.toInt)
+    exact_rows = param("exact_rows", "most vectors of a node that tries every cut", TypeConverters.toInt)
+    max_bins = param("max_bins", "cuts of a feature that larger nodes try", TypeConverters.toInt)
     seed = param("seed", "random seed", TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
         self._setDefault(n_estimators=1, max_samples=0.0, max_features=1.0, split_features="all",
-                         random_cuts=False, task_rows=50_000, max_bins=256, seed=0)
+                         random_cuts=False, task_rows=20_000, exact_rows=1000, max_bins=256, seed=0,
+                         criterion="gini", max_depth=0, min_split=2, min_leaf=1)
 
     def _fit(self, df: DataFrame) -> "FullTreesModel":
         return self.fit_slots(df.select(vector_to_array("features").alias("x"),
@@ -170,13 +237,17 @@ class FullTrees(StageEstimator):
             raise ValueError("no rows to grow trees on")
         d, trees = len(first["x"]), self.plan(vectors, n_slots)
         seed, share, random_cuts = self.value("seed"), self.value("max_features"), self.value("random_cuts")
-        tries = max(1, math.isqrt(d)) if self.value("split_features") == "sqrt" else 0
+        tries = {"all": 0, "sqrt": max(1, math.isqrt(d))}.get(self.value("split_features"))
+        rule = SplitRule({"gini": gini, "entropy": entropy}[self.value("criterion")],
+                         int(self.value("split_features")) if tries is None else tries, random_cuts,
+                         *[self.value(n) for n in ("exact_rows", "max_bins", "max_depth", "min_split", "min_leaf")])
         subsets = [np.sort(np.random.default_rng([seed, t]).choice(d, max(1, int(share * d)), replace=False))
                    for t in range(max(trees))]
         weigh, models = self.weigher(), [(s, t) for s in range(n_slots) for t in range(trees[s])]
         tops, leaves = [TreeBuilder() for _ in models], []
         for top in tops:
             top.new_node()
+        places = {(m, 0): (mixed(mixed(seed, t), 2), 0) for m, (_, t) in enumerate(models)}  # name and depth
 
         def drawn(pdf, wanted):
             """(model, node of each vector, vectors, weights) of every model, for the nodes wanted of it."""
@@ -194,62 +265,75 @@ class FullTrees(StageEstimator):
         grown = [top.to_dict() for top in tops]
         open_nodes = {m: [0] for m in range(len(models))} if n > self.value("task_rows") else {}
         finish = {} if open_nodes else {m: [0] for m in range(len(models))}
-        if open_nodes:
-            cuts = quantile_cuts(vectors.select("x", F.array(F.lit(1.0)).alias("slots")), d,
-                                 self.value("max_bins"), 1)[0]
-            n_bins = max(len(c) for c in cuts) + 1
         while open_nodes:
-            def count(batches):
+            def ranges(batches):
                 for pdf in batches:
                     for m, at, _, x, w, c in drawn(pdf, open_nodes):
-                        bins = np.column_stack([np.searchsorted(cuts[j], x[:, j]) for j in range(d)])
-                        cell, where = np.unique((at[:, None] * d + np.arange(d)) * n_bins + bins, return_inverse=True)
-                        node, rest = np.divmod(cell, d * n_bins)
-                        sums = [np.bincount(where.ravel(), np.repeat(v, d)) for v in (w, c, np.ones(len(w)))]
-                        yield pd.DataFrame({"model": m, "node": node, "feature": rest // n_bins,
-                                            "bin": rest % n_bins, "w": sums[0], "c": sums[1], "n": sums[2]})
+                        sums = pd.DataFrame({"node": at, "w": w, "c": c}).groupby("node").sum()
+                        values = pd.DataFrame(x).groupby(at)
+                        yield pd.DataFrame({"model": m, "node": sums.index, "w": sums["w"], "c": sums["c"],
+                                            "low": list(values.min().to_numpy()), "high": list(values.max().to_numpy())})
+
+            sides = [F.array(*[f(F.col(side)[j]) for j in range(d)]).alias(side)
+                     for f, side in ((F.min, "low"), (F.max, "high"))]
+            tried = {}
+            for m, node, w, c, low, high in (
+                    vectors.mapInPandas(ranges, f"{NODE}, w double, c double, low array<double>, high array<double>")
+                    .groupBy("model", "node").agg(F.sum("w"), F.sum("c"), *sides).collect()):
+                features, (name, depth) = subsets[models[m][1]], places[m, node]
+                low, high = np.array(low)[features], np.array(high)[features]
+                able, between = rule.pick(name, features, low, high)
+                if rule.is_leaf(w, c, depth) or not len(able):
+                    leaves.append((m, node, [-1], [0.0], [-1], [-1], [c / w], [0.0]))
+                else:
+                    tried[m, node] = features[able], low[able], high[able], between[:, :1] if random_cuts else None
+            even = np.arange(1, rule.max_bins + 1) / (rule.max_bins + 1)
+
+            def cuts_of(key):
+                features, low, high, between = tried[key]
+                return features, rule.cuts(low, high, np.broadcast_to(even, (len(low), len(even)))
+                                           if between is None else between)
+
+            def count(batches):
+                for pdf in batches:
+                    for m, at, _, x, w, c in drawn(pdf, {m: [k for i, k in tried if i == m] for m, _ in tried}):
+                        for node in np.unique(at):
+                            here = at == node
+                            for j, (feature, row) in enumerate(zip(*cuts_of((m, node)))):
+                                bins = np.searchsorted(row, x[here, feature])
+                                sums = [np.bincount(bins, v) for v in (w[here], c[here], None)]
+                                used = np.flatnonzero(sums[2])
+                                yield pd.DataFrame({"model": m, "node": node, "feature": j, "bin": used, "w": sums[0][used],
+                                                    "c": sums[1][used], "n": sums[2][used].astype(float)})
 
             def choose(key, pdf):
-                m, node = int(key[0]), int(key[1])
-                sums = np.zeros((3, d, n_bins))
+                key = int(key[0]), int(key[1])
+                features, cuts = cuts_of(key)
+                sums = np.zeros((3, len(cuts), cuts.shape[1] + 1))
                 for k, name in enumerate("wcn"):
                     sums[k, pdf["feature"], pdf["bin"]] = pdf[name]
                 left = np.cumsum(sums, axis=2)
-                (w, c, rows), features = left[:, 0, -1], subsets[models[m][1]]
-                rng = np.random.default_rng([seed, models[m][1], node])
-                able = [j for j in features if np.count_nonzero(sums[2, j]) > 1]
-                if c == 0 or c == w or not able:
-                    return pd.DataFrame([(m, node, c / w, c == 0 or c == w, -1, 0.0, 0, 0)])
-                if tries and tries < len(able):
-                    able = rng.choice(able, tries, replace=False)
-                score = np.full((d, n_bins), np.inf)
-                for j in able:
-                    used = np.flatnonzero(sums[2, j])
-                    at = np.arange(used[0], used[-1])
-                    if random_cuts:
-                        aim = rng.uniform(cuts[j][at[0]], cuts[j][at[-1]])
-                        at = at[[min(int(np.searchsorted(cuts[j], aim)) - at[0], len(at) - 1)]]
-                    score[j, at] = impurity(left[0, j, at], left[1, j, at]) \
-                        + impurity(w - left[0, j, at], c - left[1, j, at])
-                j, b = divmod(int(np.argmin(score)), n_bins)
-                return pd.DataFrame([(m, node, c / w, False, j, cuts[j][b], left[2, j, b], rows - left[2, j, b])])
+                w, c, rows = left[:, 0, -1]
+                i, gain = rule.best(left[0, :, :-1], left[1, :, :-1], w, c)
+                if i < 0:
+                    return pd.DataFrame([(*key, c / w, -1, 0.0, 0.0, 0, 0)])
+                j, b = divmod(i, cuts.shape[1])
+                return pd.DataFrame([(*key, c / w, features[j], cuts[j, b], gain, left[2, j, b], rows - left[2, j, b])])
 
             best = (vectors.mapInPandas(count, f"{NODE}, feature int, bin int, w double, c double, n double")
                     .groupBy("model", "node", "feature", "bin").agg(*[F.sum(v).alias(v) for v in "wcn"])
                     .groupBy("model", "node").applyInPandas(
-                        choose, f"{NODE}, share double, pure boolean, feature int, threshold double, "
-                                "low double, high double").orderBy("model", "node").collect())
+                        choose, f"{NODE}, share double, feature int, threshold double, gain double, "
+                                "low double, high double").orderBy("model", "node").collect()) if tried else []
             open_nodes = {}
-            for r in best:
-                m = r["model"]
-                if r["pure"]:
-                    leaves.append((m, r["node"], [-1], [0.0], [-1], [-1], [r["share"]]))
-                elif r["feature"] < 0:
-                    finish.setdefault(m, []).append(r["node"])
-                else:
-                    for child, size in zip(tops[m].split(r["node"], r["feature"], r["threshold"]),
-                                           (r["low"], r["high"])):
-                        (open_nodes if size > self.value("task_rows") else finish).setdefault(m, []).append(child)
+            for m, node, share, feature, threshold, gain, *sizes in best:
+                if feature < 0:
+                    leaves.append((m, node, [-1], [0.0], [-1], [-1], [share], [0.0]))
+                    continue
+                name, depth = places[m, node]
+                for side, (child, size) in enumerate(zip(tops[m].split(node, feature, threshold, gain), sizes)):
+                    places[m, child] = mixed(name, side), depth + 1
+                    (open_nodes if size > self.value("task_rows") else finish).setdefault(m, []).append(child)
             grown = [top.to_dict() for top in tops]
 
         def deal(batches):
@@ -261,9 +345,8 @@ class FullTrees(StageEstimator):
         def grow(key, pdf):
             m, node = int(key[0]), int(key[1])
             pdf = pdf.sort_values("id")
-            t = models[m][1]
-            tree = grow_below(np.stack(pdf["x"].to_numpy()), pdf["w"].to_numpy(), pdf["c"].to_numpy(), subsets[t],
-                              tries, random_cuts, np.random.default_rng([seed, t, node, 1]))
+            tree = grow_below(np.stack(pdf["x"].to_numpy()), pdf["w"].to_numpy(), pdf["c"].to_numpy(),
+                              subsets[models[m][1]], rule, *places[m, node])
             return pd.DataFrame({"model": [m], "node": [node], **{k: [v] for k, v in tree.items()}})
 
         dealt = vectors.mapInPandas(deal, f"{NODE}, id long, x array<double>, w double, c double")
@@ -288,7 +371,8 @@ class RealAdaBoost(FullTrees):
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
-        self._setDefault(n_estimators=50, learning_rate=1.0)
+        # Weights of later rounds are no longer numbers of rows.
+        self._setDefault(n_estimators=50, learning_rate=1.0, min_split=0, min_leaf=0)
 
     def plan(self, vectors: DataFrame, n_slots: int) -> list[int]:
         self._scales = []
@@ -359,6 +443,17 @@ class FullTreesModel(StageModel):
     def read(cls) -> _TreesReader:
         return _TreesReader(cls)
 
+    def importances(self, n_features: int) -> np.ndarray:
+        """Decrease of impurity by each feature, weighted by rows and summed over all splits of all trees."""
+        nodes = SparkSession.active().read.parquet(self.value("nodes"))
+        split = F.explode(F.arrays_zip("feature", "gain")).alias("s")
+        total = np.zeros(n_features + 1)  # leaves have feature -1 and no gain
+        for feature, gain in nodes.select(split).groupBy("s.feature").agg(F.sum("s.gain")).collect():
+            total[feature] += gain
+        for top in self.value("tops"):
+            np.add.at(total, top["feature"], top["gain"])
+        return total[:-1]
+
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.score_slots(df.withColumn("_slot", F.lit(0)), "_slot").drop("_slot")
 

@@ -18,18 +18,18 @@ class TreeBuilder:
     """Collects the nodes of one tree while it is grown level by level."""
 
     def __init__(self):
-        self.feature, self.threshold, self.left, self.right, self.value = [], [], [], [], []
+        self.feature, self.threshold, self.left, self.right, self.value, self.gain = [], [], [], [], [], []
 
     def new_node(self) -> int:
         for arr, v in ((self.feature, -1), (self.threshold, 0.0), (self.left, -1),
-                       (self.right, -1), (self.value, 0.0)):
+                       (self.right, -1), (self.value, 0.0), (self.gain, 0.0)):
             arr.append(v)
         return len(self.feature) - 1
 
-    def split(self, node: int, feature: int, threshold: float) -> tuple[int, int]:
+    def split(self, node: int, feature: int, threshold: float, gain: float = 0.0) -> tuple[int, int]:
         left, right = self.new_node(), self.new_node()
         self.feature[node], self.threshold[node] = int(feature), float(threshold)
-        self.left[node], self.right[node] = left, right
+        self.left[node], self.right[node], self.gain[node] = left, right, float(gain)
         return left, right
 
     def leaf(self, node: int, value: float) -> None:
@@ -37,7 +37,7 @@ class TreeBuilder:
 
     def to_dict(self) -> dict:
         return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
-                "right": self.right, "value": self.value}
+                "right": self.right, "value": self.value, "gain": self.gain}
 
 
 def predict_tree(tree: dict, x: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnlens.models.boosting import NewtonBoosting
+from churnlens.models.forest import entropy
 from churnlens.models.forest import FullTrees, FullTreesModel, RealAdaBoost, times_drawn
 
 
@@ -51,6 +52,44 @@ def test_the_first_cut_has_the_lowest_gini_impurity(spark):
     assert (root["feature"][0], root["threshold"][0]) == (1, 0.5)
 
 
+@pytest.mark.parametrize("settings", [
+    dict(), dict(exact_rows=30, max_bins=9), dict(random_cuts=True, split_features="sqrt"),
+    dict(exact_rows=30, max_samples=1.0, split_features="2", max_depth=4, min_split=9, min_leaf=3, criterion="entropy")])
+def test_passes_and_tasks_grow_the_same_trees(spark, noisy, settings):
+    df = labelled(spark, *noisy)
+    trees = [FullTrees(n_estimators=3, task_rows=rows, seed=4, **settings).fit(df) for rows in (10_000, 45)]
+    if settings.get("exact_rows", 1000) < 45:
+        # Nodes that passes split are larger than those that try every cut.
+        assert scores(trees[0], df) == pytest.approx(scores(trees[1], df))
+        assert trees[0].importances(3) == pytest.approx(trees[1].importances(3))
+    elif settings.get("random_cuts"):
+        assert scores(trees[0], df) == pytest.approx(scores(trees[1], df))
+    assert len(trees[1].value("tops")[0]["feature"]) > 1 == len(trees[0].value("tops")[0]["feature"])
+
+
+def test_limits_of_depth_and_size_hold(spark, noisy):
+    df = labelled(spark, *noisy)
+    model = FullTrees(max_depth=3, min_split=60, min_leaf=20, criterion="entropy").fit(df)
+    tree = spark.read.parquet(model.value("nodes")).first()
+
+    def walk(node, rows, depth):
+        x, y = rows
+        churned = float(y.sum())
+        assert tree["value"][node] == pytest.approx(churned / len(y))
+        if tree["feature"][node] < 0:
+            return
+        assert depth < 3 and len(y) >= 60
+        low = x[:, tree["feature"][node]] <= tree["threshold"][node]
+        assert min(low.sum(), (~low).sum()) >= 20
+        parts = [entropy(np.float64(len(v)), np.float64(v.sum())) for v in (y, y[low], y[~low])]
+        assert tree["gain"][node] == pytest.approx(parts[0] - parts[1] - parts[2])
+        for child, part in ((tree["left"][node], low), (tree["right"][node], ~low)):
+            walk(child, (x[part], y[part]), depth + 1)
+
+    walk(0, noisy, 0)
+    assert model.importances(3).sum() == pytest.approx(sum(tree["gain"]))
+
+
 @pytest.mark.parametrize("task_rows", [50_000, 60])
 def test_forests_learn_and_do_not_depend_on_the_layout(spark, noisy, task_rows):
     x, y = noisy
