@@ -28,14 +28,12 @@ materialisation are recomputed inside the pass; every ``materialize_every``
 rounds they are folded into a stored score column and the rows are
 checkpointed, which keeps both the per-row work and the lineage short.
 
-A model with at most ``task_rows`` training rows needs no pass over the cluster
-for each level: one task per slot adds up the same histograms and takes the same
-steps.
+Rows are kept in partitions of about ``partition_rows``, so that a small table
+costs few tasks a pass and a large one occupies the cluster.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -47,7 +45,7 @@ from pyspark.sql import functions as F
 
 from churnlens.models.treeutil import TreeBuilder, apply_ensemble, predict_tree
 from churnlens.operators.stages import StageEstimator, StageModel, param
-from churnlens.session import checkpoint_dir, spread
+from churnlens.session import checkpoint_dir
 
 
 def quantile_cuts(df: DataFrame, d: int, bins: int, n_slots: int) -> list[list[list[float]]]:
@@ -215,12 +213,12 @@ class NewtonBoosting(StageEstimator):
     max_bins = param("max_bins", "histogram bins per feature", TypeConverters.toInt)
     materialize_every = param("materialize_every", "rounds between stored score updates",
                               TypeConverters.toInt)
-    task_rows = param("task_rows", "most rows that one task trains on alone", TypeConverters.toInt)
+    partition_rows = param("partition_rows", "rows of a partition", TypeConverters.toInt)
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
         self._setDefault(n_estimators=100, eta=0.3, max_depth=6, l2=1.0, min_child_weight=1.0,
-                         max_bins=256, materialize_every=10, task_rows=50_000)
+                         max_bins=256, materialize_every=10, partition_rows=20_000)
 
     def _fit(self, df: DataFrame) -> "NewtonBoostingModel":
         rows = df.select(vector_to_array("features").alias("x"),
@@ -242,21 +240,24 @@ class NewtonBoosting(StageEstimator):
             "n_estimators", "eta", "max_depth", "l2", "min_child_weight", "max_bins", "materialize_every")}
         settings["split_weight"] = self.split_weight
         rows = rows.withColumn("m", F.array(*[F.lit(v) for v in starts]))
-        small = rows.count() <= self.value("task_rows")
-        trees = (self._grow_in_tasks if small else self._grow_in_passes)(rows, settings, cuts, starts)
+        parts = 1 + rows.count() // self.value("partition_rows")
+        trees = self._grow(rows.repartition(parts), parts, settings, cuts, starts)
         return [NewtonBoostingModel(trees=t, start=v) for t, v in zip(trees, starts)]
 
     @staticmethod
-    def _grow_in_passes(rows: DataFrame, settings: dict, cuts, starts) -> list[list[dict]]:
+    def _grow(rows: DataFrame, parts: int, settings: dict, cuts, starts) -> list[list[dict]]:
         data, schema = rows.checkpoint(), rows.schema
         d, n_slots = len(cuts[0]), len(starts)
+        keys, sums = ["slot", "node", "feature", "bin"], ["g", "h", "n"]
 
         def histogram(pending, partial, open_nodes):
-            return (data.mapInPandas(
+            found = data.mapInPandas(
                 _histograms(d, n_slots, cuts, pending, partial, open_nodes, settings["max_bins"]),
                 "slot long, node long, feature long, bin long, g double, h double, n double")
-                .groupBy("slot", "node", "feature", "bin")
-                .agg(*[F.sum(c).alias(c) for c in ("g", "h", "n")]).toPandas())
+            if parts <= 8:
+                # So few histograms need no shuffle to be added up.
+                return found.toPandas().groupby(keys, as_index=False).sum()
+            return found.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).toPandas()
 
         def fold_in(pending):
             nonlocal data
@@ -264,30 +265,6 @@ class NewtonBoosting(StageEstimator):
 
         return grow_rounds(settings, cuts, starts, histogram, fold_in)
 
-    @staticmethod
-    def _grow_in_tasks(rows: DataFrame, settings: dict, cuts, starts) -> list[list[dict]]:
-        def grow(key, data):
-            s, d = int(key[0]), len(cuts[0])
-            # The order of shuffled rows would show in the last digits of the sums.
-            data = data.sort_values(["x", "y"], key=lambda v: v.map(tuple) if v.name == "x" else v)
-
-            def histogram(pending, partial, open_nodes):
-                run = _histograms(d, 1, [cuts[s]], pending, partial, open_nodes, settings["max_bins"])
-                return pd.concat(run([data]))
-
-            def fold_in(pending):
-                nonlocal data
-                data = next(_fold_in(d, 1, pending)([data]))
-
-            trees = grow_rounds(settings, [cuts[s]], [starts[s]], histogram, fold_in)
-            return pd.DataFrame({"slot": [s], "trees": [json.dumps(trees[0])]})
-
-        own = (rows.select("x", "y", "m", F.posexplode("slots").alias("slot", "member")).where("member = 1")
-               .select("slot", "x", "y", F.array("member").alias("slots"), F.array(F.col("m")[F.col("slot")]).alias("m")))
-        grown = spread(own, "slot").groupBy("slot").applyInPandas(grow, "slot int, trees string").collect()
-        trees = {r["slot"]: json.loads(r["trees"]) for r in grown}
-        return [trees.get(s, []) for s in range(len(starts))]
-
 
 class GradientBoosting(NewtonBoosting):
     """Least-squares trees on the log-loss gradient, from the training log-odds.

@@ -185,16 +185,19 @@ def churn_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and spread of ten-fold churn F1 of the fourteen classifiers on both matrices.
 
     The ten fold scores behind every row are written beside the result.
+    Several models are fitted at a time, as the jobs of one rarely fill a cluster.
     """
-    rows, detail = [], []
-    for branch in ("minmax", "standard"):
-        data = ModelData(spark, base_dir, branch)
-        for name in MODEL_NAMES:
-            scores = fold_scores(data, name)
-            f1s = [s[2] for s in scores]
-            rows.append((branch, name, float(mean(f1s)), float(pstdev(f1s))))
-            detail += [(branch, name, f, n, s) for f, n, s in scores]
+    branches = [ModelData(spark, base_dir, branch) for branch in ("minmax", "standard")]
+    runs = [(data, name) for name in reversed(MODEL_NAMES) for data in branches]
+    for data in branches:
+        data.folds().count()
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        scores = list(pool.map(lambda run: fold_scores(*run), runs))
+    for data in branches:
         data.release()
+    rows = [(data.branch, name, float(mean(s[2] for s in found)), float(pstdev(s[2] for s in found)))
+            for (data, name), found in zip(runs, scores)]
+    detail = [(data.branch, name, *s) for (data, name), found in zip(runs, scores) for s in found]
     detail_schema = StructType([StructField("branch", StringType()),
                                 StructField("model", StringType()),
                                 StructField("fold", IntegerType()),

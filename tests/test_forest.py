@@ -149,7 +149,7 @@ def test_samples_hold_the_expected_number_of_copies():
         assert drawn.var() == pytest.approx(mean, rel=0.02)
 
 
-def test_boosting_in_tasks_equals_boosting_in_passes(spark, noisy):
+def test_boosting_does_not_depend_on_partitions(spark, noisy):
     df = labelled(spark, *noisy)
-    both = [NewtonBoosting(n_estimators=3, materialize_every=2, task_rows=n).fit(df) for n in (0, 50_000)]
+    both = [NewtonBoosting(n_estimators=3, materialize_every=2, partition_rows=n).fit(df) for n in (20, 20_000)]
     assert scores(both[0], df) == pytest.approx(scores(both[1], df))
