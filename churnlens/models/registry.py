@@ -11,7 +11,6 @@ from churnlens.models.discriminant import (GaussianNaiveBayes, LinearDiscriminan
 from churnlens.models.forest import FullTrees, RealAdaBoost
 from churnlens.models.linear import PenalisedLogistic, RandomFourierSVM, SoftMarginLinearSVM
 from churnlens.models.neighbors import knn_vote
-from churnlens.models.trees import fit_forest, random_forest
 
 MODEL_NAMES = (
     "knn", "logistic_regression", "linear_discriminant", "quadratic_discriminant",
@@ -66,12 +65,11 @@ def estimator(name: str, n_features: int, seed: int = 0, bagging: dict | None =
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit_tuned_forest(train: DataFrame, n_features: int, params: dict, seed: int = 0):
-    """The forest with the settings of one grid combination, fitted on ``train``."""
-    forest = random_forest(n_features, n_trees=params["n_trees"], max_depth=params["max_depth"],
-                           max_features=params["max_features"], min_leaf=params["min_samples_leaf"],
-                           impurity=params["criterion"], seed=seed)
-    return fit_forest(forest, train, params["min_samples_split"])
+def tuned_forest(params: dict, seed: int = 0) -> FullTrees:
+    """The forest with the settings of one grid combination."""
+    return FullTrees(n_estimators=params["n_trees"], max_samples=1.0, split_features=str(params["max_features"]),
+                     max_depth=params["max_depth"], min_split=params["min_samples_split"],
+                     min_leaf=params["min_samples_leaf"], criterion=params["criterion"], seed=seed)
 
 
 def fit_predict(name: str, train: DataFrame, test: DataFrame, n_features: int,

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import days_to_anchor, yyyymmdd_to_date
 from churnlens.operators.rollups import activity_rollup, payment_rollup
-from churnlens.session import work_dir
-from churnlens.sources.readers import read_source
+from churnlens.session import stored_once, work_dir
+from churnlens.sources.readers import read_source, source_path
 
 # Member attributes kept in the feature table (bd and gender are left out:
 # more than half of them are missing or wrong).
@@ -175,18 +175,31 @@ def account_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+LABELLED_SOURCES = ("churn_labels", "member_profiles", "payments", "listening_logs")
+
+
+def stored_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, AnchorDate]:
+    """The labelled feature table and its anchor date, worked out once for given sources."""
+    folder = stored_once(spark, "features", [source_path(base_dir, s) for s in LABELLED_SOURCES],
+                         lambda path: save_feature_table(*labelled_features(spark, base_dir), path))
+    return load_feature_table(spark, folder)
+
+
+def scoring_inputs(spark: SparkSession, base_dir: str, payments: DataFrame | None = None,
+                   logs: DataFrame | None = None) -> DataFrame:
+    """Features of the accounts awaiting a score, against the stored anchor of the labelled table."""
+    _, anchor = stored_features(spark, base_dir)
+    return build_scoring_features(
+        read_source(spark, base_dir, "score_requests"), read_source(spark, base_dir, "member_profiles"),
+        read_source(spark, base_dir, "payments") if payments is None else payments,
+        read_source(spark, base_dir, "listening_logs") if logs is None else logs, anchor)
+
+
 def scoring_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features of the accounts awaiting a score, against the stored labelled anchor."""
-    src = labelled_inputs(spark, base_dir)
-    pay = payment_rollup(src["payments"])
-    anchor = fit_anchor(src["churn_labels"], pay)
-    requests = read_source(spark, base_dir, "score_requests")
-    features = assemble_features(requests, src["member_profiles"], pay,
-                                 activity_rollup(src["listening_logs"]), anchor, label=None)
     path = work_dir(spark, "scoring_features")
-    save_feature_table(features, anchor, path)
-    rows, _ = load_feature_table(spark, path)
-    return rows
+    save_feature_table(scoring_inputs(spark, base_dir), stored_features(spark, base_dir)[1], path)
+    return load_feature_table(spark, path)[0]
 
 
 def feature_anchor_date(spark: SparkSession, base_dir: str) -> DataFrame:

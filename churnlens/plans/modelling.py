@@ -16,7 +16,6 @@ from statistics import mean, pstdev
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,16 +23,15 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from churnlens.models.base import churn_scores, with_features
-from churnlens.models.forest import FullTreesModel
+from churnlens.models.forest import FullTrees, FullTreesModel
 from churnlens.models.neighbors import approx_neighbours, knn_vote
-from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator,
-                                       fit_predict, fit_tuned_forest, score_kind)
-from churnlens.operators.metrics import (classification_metrics, confusion_counts,
-                                         f1_from_counts)
-from churnlens.plans.preparation import (KEY, LABEL, fit_chain, folds_of, stored_features,
-                                         with_split)
-from churnlens.plans.reduction import save_matrix, scoring_inputs
-from churnlens.session import work_dir
+from churnlens.models.registry import (MODEL_NAMES, TUNED_BAGGING, TUNED_FOREST, estimator, fit_predict, score_kind,
+                                       tuned_forest)
+from churnlens.operators.metrics import classification_metrics, confusion_counts, f1_from_counts, with_ratios
+from churnlens.plans.features import FEATURE_COLUMNS, LABELLED_SOURCES, scoring_inputs
+from churnlens.plans.preparation import KEY, LABEL, folds_of, stored_branch, stored_features, with_split
+from churnlens.session import stored_once, work_dir
+from churnlens.sources.readers import source_path
 
 SEED = 0
 FOLDS = 10
@@ -44,10 +42,7 @@ class ModelData:
     """Model matrix of one branch split into training and hold-out rows (cached)."""
 
     def __init__(self, spark: SparkSession, base_dir: str, branch: str = "minmax"):
-        feats = stored_features(spark, base_dir)
-        self.chain = fit_chain(feats, branch)
-        matrix = self.chain.transform(feats).select(KEY, LABEL, "components")
-        matrix = save_matrix(self.chain, matrix, f"model_matrix_{branch}")
+        matrix = spark.read.parquet(os.path.join(stored_branch(spark, base_dir, branch), "matrix"))
         rows = self._rows = with_features(with_split(matrix)).cache()
         self.branch = branch
         self.train = rows.where(~F.col("is_test")).drop("is_test")
@@ -144,33 +139,21 @@ def _decisions(folded: DataFrame, models: list) -> DataFrame:
     return folded.select("fold", LABEL, "components").mapInPandas(run, f"fold int, {LABEL} int, prediction int")
 
 
-def fold_scores(data: ModelData, name: str, bagging: dict | None = None,
-                fit=None) -> list[tuple[int, int, float]]:
-    """(fold, rows scored, F1 of class 1) for every fold.
+def fold_scores(data: ModelData, name: str, model=None) -> list[tuple[int, int, float]]:
+    """(fold, rows scored, F1 of class 1) for every fold, of a named model or of a given estimator.
 
     The models of all folds are fitted together: each pass over the rows serves
-    those of every fold that trains on them.  Only a model given as ``fit(train,
-    held_out)`` is fitted fold by fold, several at a time.
+    those of every fold that trains on them.
     """
     folded = data.folds()
-    if fit is None and name == "knn":
+    if name == "knn":
         return _held_out_scores(knn_vote(folded, folded, k=5, group="fold"))
-    if fit is None:
-        slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
-        grown = estimator(name, data.n_features, SEED, bagging).fit_slots(
-            folded.select(vector_to_array("features").alias("x"), F.col("label").alias("y"), slots.alias("slots")), FOLDS)
-        if isinstance(grown, FullTreesModel):
-            return _held_out_scores(churn_scores(grown.score_slots(folded, "fold"), "probability"))
-        return _held_out_scores(_decisions(folded, grown))
-
-    def one(f: int):
-        scored = fit(folded.where(F.col("fold") != f).drop("fold"), folded.where(F.col("fold") == f).drop("fold"))
-        c = confusion_counts(scored).first()
-        rows = c["tp"] + c["fp"] + c["fn"] + c["tn"]
-        return f, rows, f1_from_counts(c["tp"], c["fp"], c["fn"])
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return sorted(pool.map(one, range(FOLDS)))
+    slots = F.array(*[(F.col("fold") != f).cast("double") for f in range(FOLDS)])
+    grown = (model or estimator(name, data.n_features, SEED)).fit_slots(
+        folded.select(vector_to_array("features").alias("x"), F.col("label").alias("y"), slots.alias("slots")), FOLDS)
+    if isinstance(grown, FullTreesModel):
+        return _held_out_scores(churn_scores(grown.score_slots(folded, "fold"), "probability"))
+    return _held_out_scores(_decisions(folded, grown))
 
 
 def gaussian_nb_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,68 +201,77 @@ FOREST_GRID = [dict(TUNED_FOREST)]
 BAGGING_GRID = [dict(TUNED_BAGGING)]
 
 
-def _forest_fit(data: ModelData, params: dict):
-    def fit(train, held):
-        model = fit_tuned_forest(train, data.n_features, params, SEED)
-        return churn_scores(model.transform(held), "probability")
-    return fit
+def tuned(spark: SparkSession, base_dir: str, name: str, renew: bool = False) -> str:
+    """Folder with the ``settings`` that a grid search chose and the ``model`` refitted on all training rows.
+
+    The search runs once for given sources; everything that needs the tuned
+    model loads it from here.  Ties go to the first combination of the grid.
+    """
+    grid, make = {"random_forest": (FOREST_GRID, tuned_forest),
+                  "bagging": (BAGGING_GRID, lambda params, seed: FullTrees(seed=seed, **params))}[name]
 
+    def build(path: str) -> None:
+        data = ModelData(spark, base_dir)
+        scores = [mean(s[2] for s in fold_scores(data, name, make(params, SEED))) for params in grid]
+        best = scores.index(max(scores))
+        make(grid[best], SEED).fit(data.train).write().save(os.path.join(path, "model"))
+        row = {"model": name, **grid[best], "best_mean_f1": float(scores[best])}
+        spark.createDataFrame([row]).write.parquet(os.path.join(path, "settings"))
 
-def tune_forest(data: ModelData) -> tuple[dict, float, RandomForestClassificationModel]:
-    """Grid search by mean fold F1 (ties to the first combination), then refit on all rows."""
-    best, best_score = None, -math.inf
-    for params in FOREST_GRID:
-        score = mean(s[2] for s in fold_scores(data, "random_forest",
-                                               fit=_forest_fit(data, params)))
-        if score > best_score:
-            best, best_score = params, score
-    model = fit_tuned_forest(data.train, data.n_features, best, SEED)
-    return best, best_score, model
+    return stored_once(spark, f"tuned-{name}", [source_path(base_dir, s) for s in LABELLED_SOURCES], build, renew)
 
 
 def churn_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated grid search of the random forest on the min-max matrix; best row."""
-    data = ModelData(spark, base_dir)
-    best, score, model = tune_forest(data)
-    model.write().overwrite().save(work_dir(spark, "tuned_forest"))
-    schema = StructType([StructField("model", StringType()), StructField("max_depth", IntegerType()),
-                         StructField("max_features", IntegerType()),
-                         StructField("min_samples_split", IntegerType()),
-                         StructField("min_samples_leaf", IntegerType()),
-                         StructField("criterion", StringType()),
-                         StructField("best_mean_f1", DoubleType())])
-    return spark.createDataFrame([("random_forest", best["max_depth"], best["max_features"],
-                                   best["min_samples_split"], best["min_samples_leaf"],
-                                   best["criterion"], float(score))], schema)
+    settings = spark.read.parquet(os.path.join(tuned(spark, base_dir, "random_forest", renew=True), "settings"))
+    return settings.select("model", *[F.col(c).cast("int") for c in (
+        "max_depth", "max_features", "min_samples_split", "min_samples_leaf")], "criterion", "best_mean_f1")
 
 
 def bagging_model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated grid search of bagged trees on the min-max matrix; best row."""
-    data = ModelData(spark, base_dir)
-    best, best_score = None, -math.inf
-    for params in BAGGING_GRID:
-        score = mean(s[2] for s in fold_scores(data, "bagging", bagging=params))
-        if score > best_score:
-            best, best_score = params, score
-    schema = StructType([StructField("model", StringType()),
-                         StructField("n_estimators", IntegerType()),
-                         StructField("max_samples", DoubleType()),
-                         StructField("max_features", DoubleType()),
-                         StructField("best_mean_f1", DoubleType())])
-    return spark.createDataFrame([("bagging", best["n_estimators"], float(best["max_samples"]),
-                                   float(best["max_features"]), float(best_score))], schema)
+    settings = spark.read.parquet(os.path.join(tuned(spark, base_dir, "bagging", renew=True), "settings"))
+    return settings.select("model", F.col("n_estimators").cast("int"), "max_samples", "max_features", "best_mean_f1")
 
 
-def tuned_forest_model(data: ModelData) -> RandomForestClassificationModel:
-    """The forest with the settings that the grid search chose, refit on all training rows."""
-    return tune_forest(data)[2]
+def model_settings_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated churn F1 of several settings of the two best models, to choose settings on evidence.
+
+    ``is_best`` marks each model's highest mean, of equals the smaller settings.
+    """
+    data = ModelData(spark, base_dir)
+    data.folds().count()
+    runs = [("random_forest", (leaf, split), tuned_forest(
+        {**TUNED_FOREST, "min_samples_leaf": leaf, "min_samples_split": split}, SEED))
+        for leaf in (5, 15) for split in (5, 15)]
+    runs += [("bagging", (samples, features), FullTrees(
+        seed=SEED, **{**TUNED_BAGGING, "max_samples": samples, "max_features": features}))
+        for samples in (0.8, 1.0) for features in (0.8, 1.0)]
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        scores = list(pool.map(lambda run: [s[2] for s in fold_scores(data, run[0], run[2])], runs))
+    data.release()
+    best = {name: max(mean(f) for (n, _, _), f in zip(runs, scores) if n == name) for name in ("random_forest", "bagging")}
+    rows = []
+    for (name, settings, _), found in zip(runs, scores):
+        is_best = mean(found) == best[name]
+        if is_best:
+            best[name] = None  # settings are in rising order, so the first one wins
+        own = (*settings, None, None) if name == "random_forest" else (None, None, *settings)
+        rows.append((name, *own, float(mean(found)), float(pstdev(found)), is_best))
+    return spark.createDataFrame(rows, "model string, min_samples_leaf int, min_samples_split int, max_samples double, "
+                                       "max_features double, mean_f1 double, std_f1 double, is_best boolean")
+
+
+def stored_scorer(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, FullTreesModel]:
+    """The stored preparation chain and tuned forest."""
+    return (PipelineModel.load(os.path.join(stored_branch(spark, base_dir, "minmax"), "chain")),
+            FullTreesModel.load(os.path.join(tuned(spark, base_dir, "random_forest"), "model")))
 
 
 def churn_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall and churn F1 of the tuned forest."""
-    data = ModelData(spark, base_dir)
-    model = tuned_forest_model(data)
-    scored = churn_scores(model.transform(data.test), "probability").select(
+    forest = stored_scorer(spark, base_dir)[1]
+    scored = churn_scores(forest.transform(ModelData(spark, base_dir).test), "probability").select(
         KEY, LABEL, "prediction", "probability")
     path = work_dir(spark, "holdout_predictions")
     scored.write.mode("overwrite").parquet(path)
@@ -287,15 +279,52 @@ def churn_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalised impurity importance of each principal component in a tuned forest."""
+    """Share of each principal component in the impurity that a tuned forest removes."""
     data = ModelData(spark, base_dir)
-    model = fit_tuned_forest(data.train, data.n_features, TUNED_FOREST, SEED)
-    imp = model.featureImportances.toArray()
-    total = float(imp.sum()) or 1.0
-    rows = [(f"pc_{i + 1}", float(v / total)) for i, v in enumerate(imp)]
-    schema = StructType([StructField("feature", StringType()),
-                         StructField("importance", DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    found = tuned_forest(TUNED_FOREST, SEED).fit(data.train).importances(data.n_features)
+    rows = [(f"pc_{i + 1}", float(v)) for i, v in enumerate(found / (found.sum() or 1.0))]
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
+def shuffled_copies(rows: DataFrame, columns: tuple[str, ...], tag: str) -> DataFrame:
+    """One copy of all rows per column, named in ``tag``, in which that column's values are permuted.
+
+    All rows stand in one random order, which follows from their contents; in
+    the copy of column i, a row takes the value of the row i + 1 shares of the
+    table further on.  Places are counted in buckets, so no task sees all rows.
+    """
+    order, buckets = F.xxhash64(F.lit("order"), *sorted(rows.columns)), 1024
+    hashed = rows.withColumn("_h", order).withColumn("_b", F.shiftrightunsigned("_h", 54))
+    sizes = dict(hashed.groupBy("_b").count().collect())
+    starts = F.create_map(*[F.lit(int(v)) for b in range(buckets)
+                            for v in (b, sum(sizes.get(i, 0) for i in range(b)))])
+    placed = hashed.withColumn("_at", F.element_at(starts, F.col("_b").cast("int")) - 1
+                               + F.row_number().over(Window.partitionBy("_b").orderBy("_h"))).drop("_h", "_b")
+    n = sum(sizes.values())
+    steps = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.lit(max(1, (i + 1) * n // (len(columns) + 1))).alias("s"))
+                                for i, c in enumerate(columns)]))
+    given = placed.select(F.col("_at").alias("_from"), *[F.col(c).alias(f"_{c}") for c in columns])
+    copies = (placed.withColumn("_step", steps)
+              .withColumn("_from", ((F.col("_at") + F.col("_step.s")) % max(n, 1)).cast("int")).join(given, "_from"))
+    return copies.select(F.col("_step.c").alias(tag), *[c for c in rows.columns if c not in (tag, *columns)], *[
+        F.when(F.col("_step.c") == c, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
+
+
+def churn_driver_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the tuned forest relies on each account feature.
+
+    The hold-out rows are scored again with the values of one feature shuffled
+    among them; the loss of churn F1 ranks the feature.
+    """
+    base = churn_holdout_evaluation(spark, base_dir).first()["f1"]
+    # The copies are named in the key column, which the chain passes on.
+    copies = shuffled_copies(_holdout_features(spark, base_dir), FEATURE_COLUMNS, KEY)
+    scored = score_accounts(*stored_scorer(spark, base_dir), copies)
+    shuffled = with_ratios(confusion_counts(scored, by=[KEY])).select(F.col(KEY).alias("feature"), "f1")
+    drop = F.lit(base) - F.col("f1")
+    place = F.row_number().over(Window.orderBy(drop.desc(), "feature"))  # over one row per feature
+    return shuffled.select("feature", F.lit(base).alias("base_f1"), F.col("f1").alias("shuffled_f1"),
+                           drop.alias("f1_drop"), place.alias("position"))
 
 
 def holdout_metrics_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,30 +351,19 @@ def holdout_metrics_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
-def _save_chain_and_forest(spark, data: ModelData, model) -> str:
-    base = work_dir(spark, "churn_model")
-    data.chain.write().overwrite().save(os.path.join(base, "chain"))
-    model.write().overwrite().save(os.path.join(base, "forest"))
-    return base
-
-
 def score_accounts(chain: PipelineModel, forest, rows: DataFrame) -> DataFrame:
     """Prepare rows with a stored chain and score them with a stored forest."""
+    if LABEL not in rows.columns:
+        rows = rows.withColumn(LABEL, F.lit(None).cast("int"))
     matrix = with_features(chain.transform(rows))
     return churn_scores(forest.transform(matrix), "probability")
 
 
 def churn_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Churn probabilities of the accounts awaiting a score, from the stored chain and forest."""
-    data = ModelData(spark, base_dir)
-    model = tuned_forest_model(data)
-    base = _save_chain_and_forest(spark, data, model)
-    chain = PipelineModel.load(os.path.join(base, "chain"))
-    forest = RandomForestClassificationModel.load(os.path.join(base, "forest"))
-    scored = score_accounts(chain, forest, scoring_inputs(spark, base_dir)).select(
-        KEY, "probability", "prediction")
-    path = os.path.join(base, "scores")
-    scored.write.mode("overwrite").parquet(path)
+    """Churn probabilities of the accounts awaiting a score, from the stored chain, anchor and forest."""
+    scored = score_accounts(*stored_scorer(spark, base_dir), scoring_inputs(spark, base_dir))
+    path = work_dir(spark, "scores")
+    scored.select(KEY, "probability", "prediction").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -369,10 +387,11 @@ def _paired(df: DataFrame, prediction: str) -> DataFrame:
 
 def churn_model_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save chain and tuned forest, reload them in a new session, compare hold-out predictions."""
-    data = ModelData(spark, base_dir)
-    model = tuned_forest_model(data)
-    base = _save_chain_and_forest(spark, data, model)
-    before = score_accounts(data.chain, model, _holdout_features(spark, base_dir))
+    chain, forest = stored_scorer(spark, base_dir)
+    base = work_dir(spark, "churn_model")
+    chain.write().save(os.path.join(base, "chain"))
+    forest.write().save(os.path.join(base, "forest"))
+    before = score_accounts(chain, forest, _holdout_features(spark, base_dir))
     before = before.select(KEY, LABEL, _row_identity().alias("_row"),
                            F.col("prediction").alias("prediction_before"))
     before_path = os.path.join(base, "before")
@@ -380,7 +399,7 @@ def churn_model_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
 
     fresh = spark.newSession()
     chain = PipelineModel.read().session(fresh).load(os.path.join(base, "chain"))
-    forest = RandomForestClassificationModel.read().session(fresh).load(os.path.join(base, "forest"))
+    forest = FullTreesModel.read().session(fresh).load(os.path.join(base, "forest"))
     after = score_accounts(chain, forest, _holdout_features(fresh, base_dir))
     after = after.select(KEY, _row_identity().alias("_row"),
                          F.col("prediction").alias("prediction_after"))

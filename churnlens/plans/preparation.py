@@ -15,6 +15,8 @@ only, to avoid leaking hold-out rows into the preparation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ from churnlens.operators.preprocess import (DropColumns, MeanImputer, MinMaxScal
                                             StandardScaling, TextOrderOneHot)
 from churnlens.operators.selection import SignificanceSelector
 from churnlens.operators.splitting import holdout_flag, stratified_fold
-from churnlens.plans.features import (labelled_features, load_feature_table,
-                                      save_feature_table)
-from churnlens.session import work_dir
+from churnlens.plans import features
+from churnlens.session import stored_once
+from churnlens.sources.readers import source_path
 
 KEY, LABEL = "msno", "is_churn"
 
@@ -107,11 +109,20 @@ def fit_chain(fit_rows: DataFrame, branch: str, components: int | None = None,
 
 
 def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labelled feature table, written once and read back (cuts the lineage)."""
-    features, anchor = labelled_features(spark, base_dir)
-    path = work_dir(spark, "features")
-    save_feature_table(features, anchor, path)
-    return load_feature_table(spark, path)[0]
+    """The labelled feature table, worked out once for given sources."""
+    return features.stored_features(spark, base_dir)[0]
+
+
+def stored_branch(spark: SparkSession, base_dir: str, branch: str) -> str:
+    """Folder with the fitted ``chain`` of a branch and its model ``matrix``, fitted once for given sources."""
+    def build(path: str) -> None:
+        rows = stored_features(spark, base_dir)
+        model = fit_chain(rows, branch)
+        model.write().save(os.path.join(path, "chain"))
+        model.transform(rows).select(KEY, LABEL, "components").write.parquet(os.path.join(path, "matrix"))
+
+    return stored_once(spark, f"prepared-{branch}",
+                       [source_path(base_dir, s) for s in features.LABELLED_SOURCES], build)
 
 
 def stage_of(model: PipelineModel, cls) -> object:

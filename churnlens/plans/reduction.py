@@ -16,11 +16,10 @@ from churnlens.operators.profiling import describe
 from churnlens.operators.selection import (anova_statistics, chi2_statistics,
                                            correlated_pairs_table, correlation_matrix,
                                            correlation_table, SignificanceSelectorModel)
-from churnlens.plans.features import (build_scoring_features, fit_anchor, labelled_inputs)
-from churnlens.operators.rollups import payment_rollup
+from churnlens.plans.features import scoring_inputs
 from churnlens.plans.preparation import (CLEAN_ORDER, KEY, LABEL, MINMAX_ANOVA_COLUMNS,
                                          chain, cleaning_stages, fit_chain, folds_of,
-                                         indicator_map, stage_of, stored_features,
+                                         indicator_map, stage_of, stored_branch, stored_features,
                                          training_rows, with_split)
 from churnlens.session import work_dir
 from churnlens.sources.readers import read_source
@@ -219,31 +218,27 @@ def model_matrix_minmax_no_leak(spark: SparkSession, base_dir: str) -> DataFrame
     return save_matrix(model, matrix, "model_matrix_minmax_no_leak")
 
 
-def scoring_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scoring features against the labelled anchor, with an empty label column."""
-    src = labelled_inputs(spark, base_dir)
-    anchor = fit_anchor(src["churn_labels"], payment_rollup(src["payments"]))
-    requests = read_source(spark, base_dir, "score_requests")
-    rows = build_scoring_features(requests, src["member_profiles"], src["payments"],
-                                  src["listening_logs"], anchor)
-    return rows.withColumn(LABEL, F.lit(None).cast("int"))
-
-
 def scoring_model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts awaiting a score, prepared with the statistics fitted on labelled accounts."""
-    _, model = _full_chain(spark, base_dir, "minmax")
-    return model.transform(scoring_inputs(spark, base_dir)).select(KEY, "components")
+    model = PipelineModel.load(os.path.join(stored_branch(spark, base_dir, "minmax"), "chain"))
+    rows = scoring_inputs(spark, base_dir).withColumn(LABEL, F.lit(None).cast("int"))
+    return model.transform(rows).select(KEY, "components")
+
+
+def labelled_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key and label of every row of the feature table, from the labels and the member rows alone."""
+    members = read_source(spark, base_dir, "member_profiles").select(KEY)
+    return read_source(spark, base_dir, "churn_labels").select(KEY, LABEL).join(members, KEY, "left")
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """70/30 training and hold-out split of labelled accounts by key hash."""
-    return with_split(stored_features(spark, base_dir)).select(KEY, LABEL, "is_test")
+    return with_split(labelled_keys(spark, base_dir)).select(KEY, LABEL, "is_test")
 
 
 def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten folds over the training rows that keep the churn balance."""
-    train = training_rows(stored_features(spark, base_dir)).select(KEY, LABEL)
-    return folds_of(train).select(KEY, LABEL, "fold")
+    return folds_of(training_rows(labelled_keys(spark, base_dir))).select(KEY, LABEL, "fold")
 
 
 def _summary(spark, base_dir, exact):

@@ -7,9 +7,11 @@ such folder is configured (a laptop or a test) is a private one created.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +79,42 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     to one task; it keeps a partition count that is asked for.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it, which need not be the machine's own."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def stored_once(spark: SparkSession, name: str, sources: list[str], build: Callable[[str], None],
+                renew: bool = False) -> str:
+    """The folder of a result that follows from the given files alone, built when first asked for.
+
+    ``build(folder)`` writes the result to a new folder, which counts once it is
+    complete.  Later calls, also of other sessions with the same
+    ``spark.checkpoint.dir``, get that folder as long as name, size and time of
+    the files stay the same.  ``renew`` builds it anew; the latest counts.
+    """
+    seen = [name]
+    for source in sources:
+        fs, path = hadoop_path(spark, source)
+        seen += [f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(path)]
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
+    root = os.path.join(base, "churnlens-stored", f"{name}-{hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:20]}")
+    fs, path = hadoop_path(spark, root)
+
+    def complete() -> list:
+        if not fs.exists(path):
+            return []
+        found = [(f.getModificationTime(), f.getPath().getName()) for f in fs.listStatus(path) if f.isFile()]
+        return sorted((time, name[:-len(".complete")]) for time, name in found if name.endswith(".complete"))
+
+    if renew or not complete():
+        folder = uuid.uuid4().hex
+        build(os.path.join(root, folder))
+        fs.create(hadoop_path(spark, os.path.join(root, f"{folder}.complete"))[1]).close()
+        return os.path.join(root, folder)
+    return os.path.join(root, complete()[-1][1])

@@ -1,13 +1,12 @@
-"""Boosting, the linear machine and pruned forests against small independent solutions."""
+"""Boosting and the linear machine against small independent solutions."""
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnlens.models.boosting import GradientBoosting
 from churnlens.models.linear import SoftMarginLinearSVM
-from churnlens.models.trees import fit_forest, random_forest
 
 
 def labelled(spark, x, y):
@@ -74,26 +73,3 @@ def test_linear_machine_matches_its_dual_solution(spark):
 def test_linear_machine_answers_the_only_class(spark):
     df = labelled(spark, [[1.0], [2.0]], [1, 1])
     assert [r[0] for r in SoftMarginLinearSVM().fit(df).transform(df).select("prediction").collect()] == [1, 1]
-
-
-def test_small_nodes_of_a_forest_stay_whole(spark):
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(300, 3))
-    df = labelled(spark, x, (x[:, 0] * x[:, 1] + 0.3 * rng.normal(size=300) > 0).astype(float))
-    forest = random_forest(3, n_trees=4, max_depth=8, seed=1)
-    full, pruned = fit_forest(forest, df), fit_forest(forest, df, min_split=40)
-
-    def leaf_of(node, row):
-        while node.numDescendants() and node.impurityStats().count() >= 40:
-            goes_left = row[node.split().featureIndex()] <= node.split().threshold()
-            node = node.leftChild() if goes_left else node.rightChild()
-        clean, churned = node.impurityStats().stats()
-        return churned / (clean + churned)
-
-    roots = [tree._call_java("rootNode") for tree in full.trees]
-    want = [np.mean([leaf_of(root, row) for root in roots]) for row in x[:40]]
-    got = [r[0] for r in pruned.transform(df).orderBy("id").select(
-        vector_to_array("probability")[1]).head(40)]
-    assert got == pytest.approx(want)
-    assert pruned.totalNumNodes < full.totalNumNodes
-    assert pruned.featureImportances.toArray().sum() == pytest.approx(1)
