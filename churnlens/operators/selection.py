@@ -51,6 +51,21 @@ def correlation_table(spark: SparkSession, cols: list[str], corr: np.ndarray) ->
     return spark.createDataFrame(rows, CORR_SCHEMA)
 
 
+def prune_by_threshold(cols: list[str], corr: np.ndarray, threshold: float = 0.8) -> list[tuple]:
+    """(column, whether it is kept, the kept column that replaces it, their correlation), in order.
+
+    A column goes if its absolute correlation with an earlier kept one exceeds
+    the threshold; columns that go remove no others, nor do constant ones.
+    """
+    kept, rows = [], []
+    for i, name in enumerate(cols):
+        over = [j for j in kept if abs(corr[i, j]) > threshold]
+        if not over:
+            kept.append(i)
+        rows.append((name, not over, cols[over[0]] if over else None, float(corr[i, over[0]]) if over else None))
+    return rows
+
+
 def correlated_pairs_table(spark: SparkSession, cols: list[str], corr: np.ndarray) -> DataFrame:
     """Each unordered pair once (later column first), strongest |r| first, ranked from 1."""
     rows = []

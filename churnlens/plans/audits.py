@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import is_valid_yyyymmdd, yyyymmdd_to_date
-from churnlens.operators.profiling import column_profile, duplicate_key_counts
+from churnlens.operators.profiling import column_profile, duplicate_key_counts, population_stability, tenths
 from churnlens.operators.rollups import activity_rollup, activity_sums, payment_rollup
-from churnlens.plans.features import join_accounts, labelled_features
+from churnlens.plans.features import (FEATURE_COLUMNS, join_accounts, labelled_features, scoring_inputs,
+                                      stored_features)
+from churnlens.plans.preparation import CATEGORY_COLUMNS
 from churnlens.sources.readers import read_source
 from churnlens.sources.schemas import DATE_COLUMNS, PLAY_COUNTERS, SOURCE_NAMES
 
@@ -158,3 +160,37 @@ def ingest_raw_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     from churnlens.sources.ingest import ingest_sources
 
     return ingest_sources(spark, base_dir, work_dir(spark, "ingest"))
+
+
+def churn_rate_by_listening_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate per decile of total listening seconds and of days since the last play.
+
+    Decile 1 holds the least listening or the most recent plays; equal values
+    share a decile, and accounts without a value form a group of their own.
+    """
+    rows, _ = stored_features(spark, base_dir)
+    measures = ["total_secs", "last_play_day"]
+    parts = []
+    for measure, starts in tenths(rows, measures, by_end=False).items():
+        value, n = F.col(measure).cast("double"), rows.where(F.col(measure).isNotNull()).count()
+        parts.append(rows.select(F.lit(measure).alias("measure"), value.alias("value"), "is_churn", F.size(F.filter(
+            F.array(*map(F.lit, starts)).cast("array<double>"), lambda start: start <= value)).alias("group"),
+            F.lit(n).alias("n")))
+    grouped = (parts[0].unionByName(parts[1]).withColumn("group", F.when(F.col("value").isNotNull(), F.col("group")))
+               .groupBy("measure", "group", "n").agg(
+        F.min("value").alias("lowest_value"), F.count("*").alias("rows"),
+        F.count_if(F.col("is_churn") == 1).alias("churned")))
+    # A group's decile follows from the rows of the groups before it.
+    before = F.coalesce(F.sum("rows").over(Window.partitionBy("measure", F.col("group").isNull()).orderBy("group")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    decile = F.when(F.col("group").isNotNull(), (1 + F.floor(10 * before / F.col("n"))).cast("int"))
+    return grouped.select("measure", decile.alias("decile"), "lowest_value", "rows", "churned",
+                          (F.col("churned") / F.col("rows")).alias("churn_rate"))
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population stability of every feature between labelled accounts and those awaiting a score."""
+    found = population_stability(stored_features(spark, base_dir)[0], scoring_inputs(spark, base_dir),
+                                 list(CATEGORY_COLUMNS), [c for c in FEATURE_COLUMNS if c not in CATEGORY_COLUMNS])
+    return found.select("feature", "psi", F.col("expected_missing").alias("labelled_missing"),
+                        F.col("actual_missing").alias("scoring_missing"))

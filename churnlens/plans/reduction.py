@@ -15,7 +15,7 @@ from churnlens.operators.preprocess import TextOrderOneHotModel
 from churnlens.operators.profiling import describe
 from churnlens.operators.selection import (anova_statistics, chi2_statistics,
                                            correlated_pairs_table, correlation_matrix,
-                                           correlation_table, SignificanceSelectorModel)
+                                           correlation_table, prune_by_threshold, SignificanceSelectorModel)
 from churnlens.plans.features import scoring_inputs
 from churnlens.plans.preparation import (CLEAN_ORDER, KEY, LABEL, MINMAX_ANOVA_COLUMNS,
                                          chain, cleaning_stages, fit_chain, folds_of,
@@ -117,6 +117,18 @@ def prune_correlated(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def correlation_threshold_pruning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which scaled features go because they are collinear with an earlier one, and both tables without them."""
+    out, cols = _scaled_features(spark, base_dir)
+    found = prune_by_threshold(cols, correlation_matrix(out, cols))
+    dropped = [name for name, kept, *_ in found if not kept]
+    path = work_dir(spark, "pruned_by_threshold")
+    out.drop(*dropped).write.parquet(os.path.join(path, "minmax"))
+    _encoded(spark, base_dir, "standard", "scale")[1].drop(*dropped).write.parquet(os.path.join(path, "standard"))
+    return spark.createDataFrame([(name, i + 1, *rest) for i, (name, *rest) in enumerate(found)],
+                                 "feature string, position int, is_kept boolean, kept_instead string, corr double")
+
+
 _SCORE_SCHEMA = StructType([StructField("feature", StringType()),
                             StructField("chi2", DoubleType()),
                             StructField("p_value", DoubleType())])
