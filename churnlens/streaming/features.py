@@ -8,16 +8,12 @@ micro-batch carries the current aggregates of the accounts it touched.  The
 stream is semi-joined with the labelled accounts first, so the state holds only
 accounts that belong in the table.
 
-Every micro-batch is merged into a stored table by ``msno``: the previous
-snapshot without the touched accounts, plus their rebuilt rows (label, member
-rows and both roll-ups).  The snapshot keeps the raw ``yyyyMMdd`` dates beside
-the day offsets, so when the anchor date moves the offsets of every row are a
-projection of the stored dates against the new anchor.  Snapshots are written
-to a folder named after the batch id (:mod:`churnlens.streaming.store`): a
-batch replayed after a stop rewrites the same folder from the same previous
-snapshot, so it is never applied twice, and Spark's checkpoint makes sure none
-is skipped.  Before the first batch the table holds every labelled account
-with empty roll-ups.
+Every micro-batch replaces the rows of the accounts it touched (label, member
+rows and both roll-ups) in a stored table, which rewrites their buckets only
+(:mod:`churnlens.streaming.store`).  The table keeps raw ``yyyyMMdd`` dates; day
+offsets are worked out against the current anchor when it is read, so a moved
+anchor changes no stored row.  Accounts without a batch so far have empty
+roll-ups.
 """
 
 from __future__ import annotations
@@ -32,7 +28,7 @@ from churnlens.functions.dates import days_to_anchor, is_valid_yyyymmdd, yyyymmd
 from churnlens.operators.rollups import activity_aggregates, payment_aggregates, play_shares
 from churnlens.plans.features import DAY_FEATURES, FEATURE_COLUMNS, AnchorDate, join_accounts
 from churnlens.sources.schemas import LISTENING_LOGS, PAYMENTS
-from churnlens.streaming.store import committed_versions
+from churnlens.streaming.store import BucketTable
 
 KEY = "msno"
 PAYMENT_COLUMNS = tuple(f.name for f in PAYMENTS if f.name != KEY)
@@ -104,33 +100,20 @@ def current_anchor(rows: DataFrame) -> AnchorDate:
     return AnchorDate(row["anchor_date"], int(row["accounts"]))
 
 
-def _previous(spark: SparkSession, table_dir: str, batch_id: int, labels: DataFrame,
-              members: DataFrame) -> DataFrame:
-    versions = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-    if versions:
-        return spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}"))
-    pay, act = _empty_rollups(spark)
-    return raw_rows(labels, members, pay, act)
+def feature_store(spark: SparkSession, out_dir: str, labels: DataFrame, members: DataFrame) -> BucketTable:
+    rows = raw_rows(labels, members, *_empty_rollups(spark))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return BucketTable(spark, os.path.join(out_dir, "features"), schema, [KEY])
 
 
-def merge_batch(labels: DataFrame, members: DataFrame, table_dir: str):
-    """The ``foreachBatch`` function: upsert the touched accounts and refresh day offsets."""
+def merge_batch(labels: DataFrame, members: DataFrame, out_dir: str):
+    """The ``foreachBatch`` function: replace the rows of the touched accounts."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        try:
-            touched = batch.select(KEY)
-            pay, act = split_rollups(batch)
-            updated = raw_rows(labels.join(touched, KEY, "left_semi"), members, pay, act)
-            previous = _previous(spark, table_dir, batch_id, labels, members)
-            kept = previous.select(*updated.columns).join(touched, KEY, "left_anti")
-            merged = kept.unionByName(updated)
-            anchor = current_anchor(merged)
-            (with_day_offsets(merged, anchor).write.mode("overwrite")
-             .parquet(os.path.join(table_dir, f"v={batch_id}")))
-        finally:
-            batch.unpersist()
+        updated = raw_rows(labels.join(batch.select(KEY), KEY, "left_semi"), members, *split_rollups(batch))
+        feature_store(batch.sparkSession, out_dir, labels, members).upsert(batch_id, updated)
+        batch.unpersist()
 
     return apply
 
@@ -149,19 +132,15 @@ def start_feature_upsert(spark: SparkSession, payments_source: str, logs_source:
     state = per_account(rows.join(labelled, KEY, "left_semi"))
     writer = (state.writeStream.queryName("account_features_upsert").outputMode("update")
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "features"))
-              .foreachBatch(merge_batch(labels, members, os.path.join(out_dir, "features"))))
+              .foreachBatch(merge_batch(labels, members, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_feature_table(spark: SparkSession, out_dir: str, labels: DataFrame,
                        members: DataFrame) -> DataFrame:
-    """The current feature table: the newest complete snapshot, or all accounts before any batch."""
-    table_dir = os.path.join(out_dir, "features")
-    versions = committed_versions(spark, table_dir)
-    if versions:
-        rows = spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}"))
-    else:
-        pay, act = _empty_rollups(spark)
-        rows = with_day_offsets(raw_rows(labels, members, pay, act), AnchorDate(None, 0))
-    return rows.select(KEY, "is_churn", *FEATURE_COLUMNS)
+    """The current feature table of all labelled accounts."""
+    stored = feature_store(spark, out_dir, labels, members).read()
+    waiting = labels.join(stored.select(KEY).distinct(), KEY, "left_anti")
+    rows = stored.unionByName(raw_rows(waiting, members, *_empty_rollups(spark)))
+    return with_day_offsets(rows, current_anchor(rows)).select(KEY, "is_churn", *FEATURE_COLUMNS)
