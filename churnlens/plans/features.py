@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.dates import days_to_anchor, yyyymmdd_to_date
 from churnlens.operators.rollups import activity_rollup, payment_rollup
 from churnlens.session import stored_once, work_dir
+from churnlens.sources.ingest import set_aside_invalid
 from churnlens.sources.readers import read_source, source_path
 
 # Member attributes kept in the feature table (bd and gender are left out:
@@ -166,10 +167,12 @@ def account_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Modelling table: each labelled account with its label, member rows, roll-ups and day offsets.
 
     The table is written with its anchor date and read back, which also cuts
-    the lineage for every later step.
+    the lineage for every later step.  Source rows with an invalid date are
+    written beside it, in ``quarantine``.
     """
     features, anchor = labelled_features(spark, base_dir)
     path = work_dir(spark, "account_features")
+    set_aside_invalid(spark, base_dir, ("member_profiles", "payments", "listening_logs"), os.path.join(path, "quarantine"))
     save_feature_table(features, anchor, path)
     rows, _ = load_feature_table(spark, path)
     return rows
@@ -215,5 +218,6 @@ def payment_rollup_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def activity_rollup_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily listening rolled up to one row per account."""
+    """Daily listening rolled up to one row per account; log rows with an invalid date are set aside."""
+    set_aside_invalid(spark, base_dir, ("listening_logs",), work_dir(spark, "activity_quarantine"))
     return activity_rollup(read_source(spark, base_dir, "listening_logs"))

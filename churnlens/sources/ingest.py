@@ -38,6 +38,13 @@ def ingest_source(df: DataFrame, name: str, out_dir: str) -> None:
      .parquet(os.path.join(out_dir, name)))
 
 
+def set_aside_invalid(spark: SparkSession, base_dir: str, names: tuple[str, ...], out_dir: str) -> None:
+    """Write the rows of sources that break a rule, with that rule, under ``out_dir/<source>``."""
+    for name in names:
+        (read_source(spark, base_dir, name).withColumn("failed_rule", failed_rule(name))
+         .where("failed_rule is not null").write.mode("overwrite").parquet(os.path.join(out_dir, name)))
+
+
 def read_clean(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The clean table of one source, with exactly its declared columns."""
     path = os.path.join(out_dir, name, f"status={CLEAN}")
