@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,23 @@ def schema_with(df: DataFrame, **added: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(", ".join(f"{n} {k}" for n, k in added.items())).fields])
 
 
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The columns ``used``, with all others packed into one, and a function that restores them.
+
+    Columns of the input can then not clash with those of an operator, whatever
+    their names.  ``restore(result, *added)`` gives the original columns in
+    their order, then the added ones.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = docs.select(*used, *([F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns")] if others else []))
+
+    def restore(result: DataFrame, *added: str) -> DataFrame:
+        own = [F.col(c) if c in used else F.col("other_columns").getField(c).alias(c) for c in docs.columns]
+        return result.select(*own, *added)
+
+    return packed, restore
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared work folder and read it back.
 

@@ -179,6 +179,8 @@ def decode_ids(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
 
 def ids_digest(encoded: DataFrame) -> DataFrame:
     """Every row's columns with ``ids_sha256`` of the ids as little-endian 32-bit integers."""
+    encoded = encoded.drop("ids_sha256")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             found = [hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in id_rows(part["ids"])]

@@ -23,7 +23,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.llm.batches import schema_with, store, text_slices
+from churnlens.llm.batches import schema_with, set_apart, store, text_slices
 
 STRENGTH = 1.0
 END = b""  # the token that ends a text and is the context of its first word; no word is empty
@@ -190,8 +190,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, frequent_share: float = 2
     scored where the text is; all others are joined with the table of pairs,
     and those never seen with the table of words.
     """
-    spark = docs.sparkSession
-    docs = docs.drop("n_tokens", "n_known", "base_score", "score", "perplexity", "doc_number")
+    spark, results = docs.sparkSession, ("n_tokens", "n_known", "base_score", "score", "perplexity")
+    docs, restore = set_apart(docs.drop(*results), "text")
     total = float(np.log10(model.n_tokens + model.n_distinct + 1))
     rows = model.pairs.where(F.col("n") >= max(1, frequent_share * model.n_tokens)).toArrow()
     common = [rows[c].to_numpy() for c in ("context", "key", "word_n", "score")]
@@ -246,7 +246,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, frequent_share: float = 2
         F.sum(F.col("times") * (F.log10(F.coalesce("word_n", F.lit(0)) + 1) - F.lit(total))).alias("base"),
         F.sum(F.col("times") * F.col("score")).alias("own"))
     score = F.col("common_score") + F.coalesce("own", F.lit(0.0))
-    return counted.drop("rest").join(sums, "doc_number", "left").select(
-        *kept, "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"),
+    scored = counted.drop("rest").join(sums, "doc_number", "left").select(
+        *kept, F.lit(None).alias("text"), "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("common_base") + F.coalesce("base", F.lit(0.0))).alias("base_score"), score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))
+    return restore(scored, *results).drop("text")

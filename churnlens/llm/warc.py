@@ -33,9 +33,10 @@ def mark_revisits(records: DataFrame, key: str, min_bytes: int = 1000) -> DataFr
     """Add ``original``: the largest key among records with the same payload, where it is another.
 
     ``records`` has ``payload`` (binary).  Payloads under ``min_bytes`` are
-    never revisits.  Rows that share the largest key are all originals.
+    never revisits.  Rows that share the largest key are all originals.  Input
+    columns ``original``, ``payload_digest`` and ``payload_bytes`` are replaced.
     """
-    sized = (records.withColumn("payload_digest", F.sha1("payload"))
+    sized = (records.drop("original").withColumn("payload_digest", F.sha1("payload"))
              .withColumn("payload_bytes", F.octet_length("payload").cast("long")))
     repeated = (sized.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
                 .agg(F.max(key).alias("original"), F.count("*").alias("copies"))
