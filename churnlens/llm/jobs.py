@@ -58,11 +58,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of every document that repeat a benchmark text, and a digest of the texts' ids."""
+    """Words of every document that repeat a benchmark text, a digest of the texts' ids, and texts met out of order."""
     found = postings.contamination(table(spark, folder, "documents").select("doc_id", "text"),
-                                   table(spark, folder, "benchmark"))
+                                   table(spark, folder, "benchmark"), slack=5)
     return found.select("doc_id", "n_words", "n_hit", "n_items",
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,20 +88,34 @@ def find_phrases(index: DataFrame, items: DataFrame, words: int = 10) -> DataFra
             .select("doc_key", "item_key", "start", "stop"))
 
 
-def find_near(index: DataFrame, items: DataFrame, slack: int = 5) -> DataFrame:
-    """Places ``doc_key``, ``item_key``, ``start``, ``stop`` where all terms of a short item stand close together.
+def find_near(index: DataFrame, items: DataFrame, slack: int = 5, rarest: int = 3) -> DataFrame:
+    """Places ``doc_key``, ``item_key``, ``start``, ``stop`` where all terms of an item stand close together.
 
     The terms may come in any order within ``slack`` words more than the item
     has distinct terms.  Each place is the smallest that ends with its last word.
+    Only documents with the item's ``rarest`` terms are searched, and there only
+    the surroundings of the rarest one, so common terms cost little.
     """
-    wanted = items.select("item_key", F.explode(F.array_distinct("terms")).alias("term"),
-                          F.size(F.array_distinct("terms")).alias("n_terms"))
-    hits = index.join(wanted, "term").where("term <> ''")
-    reach = hits.select("*", (F.col("n_terms") + slack).alias("width"))
-    cell = reach.select("*", F.floor(F.col("pos") / F.col("width")).alias("cell"))
-    both = cell.unionByName(cell.withColumn("cell", F.col("cell") + 1))  # a place spans two cells at most
+    wanted = store(items.select("item_key", F.array_distinct("terms").alias("terms")).select(
+        "item_key", F.explode("terms").alias("term"), F.size("terms").alias("n_terms"),
+        (F.size("terms") + slack).alias("width")), "near-terms")
+    frequency = index.groupBy("term").agg(F.count("*").alias("n")).join(wanted.select("term").distinct(), "term", "left_semi")
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")))
+    rare = store(wanted.join(frequency, "term", "left").groupBy("item_key", "width").agg(F.slice(ranked, 1, rarest).alias("r"))
+                 .where(F.col("r")[0]["n"] > 0)
+                 .select("item_key", "width", F.size("r").alias("n_rare"), F.posexplode("r").alias("rank", "r"))
+                 .select("item_key", "width", "n_rare", "rank", "r.term"), "near-rarest")
+    lists = index.join(rare, "term")
+    both = (lists.select("doc_key", "item_key", "n_rare", "rank").distinct().groupBy("doc_key", "item_key", "n_rare")
+            .agg(F.count("*").alias("met")).where("met = n_rare").select("doc_key", "item_key"))
+    own = F.floor(F.col("pos") / F.col("width"))
+    # A place spans two cells of its width at most, and the later one names it.
+    cells = store(lists.where("rank = 0").join(both, ["doc_key", "item_key"]).select(
+        "doc_key", "item_key", F.explode(F.array(own, own + 1)).alias("cell")).distinct(), "near-cells")
+    hits = (index.join(cells.select("doc_key").distinct(), "doc_key", "left_semi").distinct().join(wanted, "term")
+            .withColumn("cell", F.explode(F.array(own, own + 1))).join(cells, ["doc_key", "item_key", "cell"], "left_semi"))
     before = Window.partitionBy("doc_key", "item_key", "cell").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    seen = both.withColumn("last", F.collect_list(F.struct("pos", "term")).over(before))
+    seen = hits.withColumn("last", F.collect_list(F.struct("pos", "term")).over(before))
     latest = F.array_distinct(F.transform(F.reverse("last"), lambda x: x["term"]))
     places = F.transform(latest, lambda t: F.array_max(F.transform(
         F.filter("last", lambda x: x["term"] == t), lambda x: x["pos"])))
@@ -110,16 +124,17 @@ def find_near(index: DataFrame, items: DataFrame, slack: int = 5) -> DataFrame:
             .select("doc_key", "item_key", "start", (F.col("pos") + 1).alias("stop")).distinct())
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, slack: int | None = None) -> DataFrame:
     """Every document's columns with the words and benchmark items it repeats.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  A word is hit if it lies in a run of ``words`` consecutive words
     of an item, or in a whole shorter item.  Results: ``n_words``, ``n_hit``,
     ``n_items``, ``items`` (ids as sorted strings; a null id is not listed),
-    ``contaminated``.  Null texts have no words.
+    ``contaminated``.  Null texts have no words.  With ``slack``, ``n_near`` counts
+    the different texts of items whose terms all stand close together, in any order.
     """
-    added = ["n_words", "n_hit", "n_items", "items", "contaminated"]
+    added = ["n_words", "n_hit", "n_items", "items", "contaminated", "n_near"]
     docs = docs.drop(*added, "doc_key").withColumn("doc_key", F.xxhash64("doc_id", "text"))
     listed = store(benchmark.select(F.col("item_id").cast("string").alias("item"), terms(F.col("text")).alias("terms"))
                    .groupBy("terms").agg(F.collect_set("item").alias("names"))
@@ -134,8 +149,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
              .groupBy("doc_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("items")))
     found = store(hit.join(named, "doc_key"), "contaminated-documents")
     lengths = index.where("term = ''").groupBy("doc_key").agg(F.max("pos").cast("long").alias("n_words"))
-    result = docs.join(lengths, "doc_key").join(found, "doc_key", "left")
+    result, near = docs.join(lengths, "doc_key").join(found, "doc_key", "left"), []
+    if slack is not None:
+        places = find_near(index.where("term <> ''"), listed.where(F.size("terms") > 0), slack)
+        close = store(places.groupBy("doc_key").agg(F.count_distinct("item_key").alias("close")), "near-matches")
+        result, near = result.join(close, "doc_key", "left"), [F.coalesce("close", F.lit(0)).alias("n_near")]
     return result.select(
         *[c for c in docs.columns if c != "doc_key"], "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"), *near)

@@ -191,3 +191,25 @@ def test_token_ids_equal_tiktoken_and_decode_back(spark):
         assert r["ids"] == expected.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
         packed = b"".join(i.to_bytes(4, "little") for i in r["ids"])
         assert r["ids_sha256"] == hashlib.sha256(packed).hexdigest()
+
+
+def test_terms_close_together_equal_brute_force(spark):
+    rng = random.Random(6)
+    # Few words, some of them rare, so that items are met in and out of order.
+    words = ["the"] * 12 + ["of"] * 6 + list("abcdefg")
+    texts = {i: [rng.choice(words) for _ in range(120)] for i in range(60)}
+    items = {i: rng.choices(words, k=rng.randrange(2, 7)) for i in range(100, 130)}
+    for i in range(30):
+        piece = items[100 + i] + ["x"] * (i % 4)
+        texts[i][40:40 + len(piece)] = rng.sample(piece, len(piece))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_key long, text string")
+    listed = spark.createDataFrame(list(items.items()), "item_key long, terms array<string>")
+    got = postings.find_near(postings.build_index(docs).where("term <> ''"), listed, slack=2).collect()
+    want = set()
+    for d, t in texts.items():
+        for i, terms in items.items():
+            for stop in range(1, len(t) + 1):
+                last = [max((p for p in range(stop) if t[p] == w), default=-10**6) for w in set(terms)]
+                if stop - 1 in last and stop - min(last) <= len(last) + 2:
+                    want.add((d, i, min(last), stop))
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
