@@ -129,7 +129,7 @@ class ByteBPE:
 class Seen(dict):
     """Packed ids of pre-tokens met before; it starts afresh when full."""
 
-    def __init__(self, bpe: ByteBPE, limit: int = 1_000_000):
+    def __init__(self, bpe: ByteBPE, limit: int = 300_000):
         super().__init__()
         self.bpe, self.limit = bpe, limit
 

@@ -156,7 +156,7 @@ def stems(word: str) -> list[str]:
 class WordIds(dict):
     """Numbers of the words met so far: that of a known stem, else the word's own, else 0."""
 
-    def __init__(self, words: dict[str, int], limit: int = 500_000):
+    def __init__(self, words: dict[str, int], limit: int = 200_000):
         super().__init__()
         self.words, self.limit = words, limit
 
