@@ -153,3 +153,15 @@ def test_boosting_does_not_depend_on_partitions(spark, noisy):
     df = labelled(spark, *noisy)
     both = [NewtonBoosting(n_estimators=3, materialize_every=2, partition_rows=n).fit(df) for n in (20, 20_000)]
     assert scores(both[0], df) == pytest.approx(scores(both[1], df))
+
+
+def test_a_long_tail_costs_few_passes(spark):
+    # Even cuts take a few vectors at a time off the end of such a feature.
+    df = spark.range(25_000).select(
+        "id", F.array(F.pow(F.lit(2.0), F.col("id") / 100)).alias("x"), (F.hash("id") % 2 == 0).cast("double").alias("label"))
+    spark.sparkContext.setJobGroup("long tail", "one tree")
+    try:
+        FullTrees(max_depth=8).fit(df.withColumn("features", array_to_vector("x")))
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long tail")) < 12
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
