@@ -321,7 +321,7 @@ class VectorGraph:
             for i, n in (points.select("data", "n").mapInArrow(compare, "i long, n long").groupBy("i")
                          .agg(F.sum("n")).collect()):
                 exact[i] = n
-        exact -= [r["n"] for r in drawn]
+        exact -= np.array([r["n"] for r in drawn], np.int64)
         found = sum(min(int(e), r["links"]) for e, r in zip(exact, drawn))
         return found / exact.sum() if exact.sum() > 0 else 1.0
 
