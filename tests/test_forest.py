@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from churnlens.models import forest as forest_module
 from churnlens.models.boosting import NewtonBoosting
 from churnlens.models.forest import entropy
 from churnlens.models.forest import FullTrees, FullTreesModel, RealAdaBoost, times_drawn
@@ -103,6 +104,19 @@ def test_forests_learn_and_do_not_depend_on_the_layout(spark, noisy, task_rows):
     assert scores(forest.fit(train.repartition(7, "label")), held) == pytest.approx(got)
 
 
+def test_trees_of_a_task_share_their_vectors(spark, noisy, monkeypatch):
+    blocks = []
+
+    def seen(df, *keys):
+        blocks.append(df.count())
+        return df.repartition(8, *keys)
+
+    monkeypatch.setattr(forest_module, "spread", seen)
+    FullTrees(n_estimators=100, max_samples=1.0, max_depth=2).fit(labelled(spark, *noisy).coalesce(1))
+    batches = blocks[0] / 25  # four trees a task on the four cores of this session
+    assert batches == int(batches) <= 8, blocks
+
+
 def test_models_grown_together_equal_models_grown_alone(spark, noisy):
     df = labelled(spark, *noisy)
     rows = df.select("x", F.col("label").alias("y"),
