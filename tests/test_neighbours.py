@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.models import neighbors
 from churnlens.models.neighbors import approx_neighbours, knn_vote, neighbour_candidates
 
 
@@ -104,6 +105,29 @@ def test_candidates_grow_far_slower_than_the_table(spark):
     assert counts[1] < 3 * counts[0] and counts[1] < 32000 / 20, counts
 
 
+@pytest.mark.parametrize("part_rows", [200_000, 100])
+def test_only_the_nearest_of_each_part_travel(spark, monkeypatch, part_rows):
+    train, queries, rows, asked = _rows(spark)
+    monkeypatch.setattr(neighbors, "PART_ROWS", part_rows)
+    compare, sent = neighbors.compare_parts, []
+
+    def seen(*given):
+        pairs = compare(*given)
+        sent.append((pairs.count(), pairs.groupBy("_qid").count().count()))
+        return pairs
+
+    monkeypatch.setattr(neighbors, "compare_parts", seen)
+    exact = knn_vote(train, queries, k=5).collect()
+    near = approx_neighbours(train, queries, k=5, tables=1, bucket_rows=10_000).toPandas()
+    parts = 1 if part_rows > len(rows) else 7
+    assert all(found <= 5 * parts * n and n == len(asked) for found, n in sent) and len(sent) == 2, sent
+    labels = {(key, tuple(x)): label for key, label, x in rows}
+    for r in exact:
+        best = sorted((math.dist(r["components"], x), key, tuple(x)) for key, _, x in rows)[:5]
+        assert r["probability"] == sum(labels[key, x] for _, key, x in best) / 5
+        assert list(near[near["msno"] == r["msno"]].sort_values("rank")["neighbour_msno"]) == [key for _, key, _ in best]
+
+
 def test_an_account_with_two_vectors_takes_one_rank(spark):
     train = spark.createDataFrame([("a", 0, [0.0]), ("a", 0, [0.1]), ("b", 1, [0.2]), ("c", 1, [0.3])],
                                   "msno string, is_churn int, components array<double>")
