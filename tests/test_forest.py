@@ -10,6 +10,7 @@ from churnlens.models import forest as forest_module
 from churnlens.models.boosting import NewtonBoosting
 from churnlens.models.forest import entropy
 from churnlens.models.forest import FullTrees, FullTreesModel, RealAdaBoost, times_drawn
+from churnlens.models.treeutil import predict_tree
 
 
 def labelled(spark, x, y):
@@ -117,6 +118,31 @@ def test_trees_of_a_task_share_their_vectors(spark, noisy, monkeypatch):
     assert batches == int(batches) <= 8, blocks
 
 
+def test_a_task_takes_as_many_vectors_as_its_memory_holds(spark, noisy, monkeypatch):
+    df = labelled(spark, *noisy)
+    n = df.select("x").distinct().count()
+    for room, whole in ((n, True), (n - 1, False)):
+        monkeypatch.setattr(forest_module, "TASK_BYTES", room * 8 * 6)
+        assert (len(FullTrees().fit(df).value("tops")[0]["feature"]) == 1) == whole
+
+
+def test_rows_to_score_travel_once_for_several_trees(spark, noisy, monkeypatch):
+    df = labelled(spark, *noisy)
+    model = FullTrees(n_estimators=100, max_samples=1.0, max_depth=3).fit(df)
+    sent = []
+
+    def seen(df, *keys):
+        sent.append(sum(len(r["ids"]) // 8 for r in df.collect()) if "ids" in df.columns else 0)
+        return df.repartition(8, *keys)
+
+    monkeypatch.setattr(forest_module, "spread", seen)
+    got = scores(model, df)
+    assert sent[0] == 4 * df.select("x").distinct().count()
+    nodes = spark.read.parquet(model.value("nodes")).collect()
+    x = np.array(noisy[0])
+    assert got == pytest.approx(np.mean([predict_tree(tree.asDict(), x) for tree in nodes], axis=0))
+
+
 def test_models_grown_together_equal_models_grown_alone(spark, noisy):
     df = labelled(spark, *noisy)
     rows = df.select("x", F.col("label").alias("y"),
