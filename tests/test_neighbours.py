@@ -134,3 +134,20 @@ def test_an_account_with_two_vectors_takes_one_rank(spark):
     query = spark.createDataFrame([("q", [0.0])], "msno string, components array<double>")
     got = approx_neighbours(train, query, k=3).orderBy("rank").collect()
     assert [(r["neighbour_msno"], r["rank"]) for r in got] == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_parts_of_queries_in_turn_give_the_same_neighbours(spark, monkeypatch):
+    train, queries, _, asked = _rows(spark)
+    at_once = sorted(approx_neighbours(train, queries, k=5, tables=1, bucket_rows=10_000).collect())
+    monkeypatch.setattr(neighbors, "PART_ROWS", 100)
+    monkeypatch.setattr(neighbors, "SENT_ROWS", 1)
+    compare, passed_on = neighbors.compare_parts, []
+
+    def seen(*given):
+        passed_on.append(compare(*given))
+        return passed_on[-1]
+
+    monkeypatch.setattr(neighbors, "compare_parts", seen)
+    assert sorted(approx_neighbours(train, queries, k=5, tables=1, bucket_rows=10_000).collect()) == at_once
+    # Whatever the number of parts, keys and labels are looked up for five rows per query.
+    assert passed_on[0].count() == 5 * len(asked)
