@@ -11,6 +11,7 @@ from churnlens.models.boosting import NewtonBoosting
 from churnlens.models.forest import entropy
 from churnlens.models.forest import FullTrees, FullTreesModel, RealAdaBoost, times_drawn
 from churnlens.models.treeutil import predict_tree
+from churnlens.session import spread
 
 
 def labelled(spark, x, y):
@@ -205,3 +206,9 @@ def test_a_long_tail_costs_few_passes(spark):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long tail")) < 12
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_long_groups_seldom_share_a_task(spark):
+    groups = spark.range(6000).selectExpr("cast(id % 60 as int) as model", "0 as node")
+    held = spread(groups, "model", "node", groups=60).groupBy(F.spark_partition_id()).agg(F.countDistinct("model")).collect()
+    assert sum(n for _, n in held) == 60 and max(n for _, n in held) <= 4
