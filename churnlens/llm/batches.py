@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from churnlens.session import work_dir
+from churnlens.session import store as store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,25 +74,14 @@ def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., Dat
     return packed, restore
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that
-    did it.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    max_chars: int) -> list:
-    """Rows (text, label) to fit a classifier on, at most ``per_class`` of each of two classes.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
+                   max_chars: int) -> DataFrame:
+    """Rows (text, label) to fit a classifier on, at most ``per_class`` of each of two classes, in a fixed order.
 
     The rows are those with the smallest hash of their id, so the choice does
     not depend on the layout of the tables.  Only ids travel before the choice
     is made; texts over ``max_chars`` are left out of the fit, which bounds
-    what reaches the driver.
+    what the rows take.
     """
     labelled = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
                 .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
@@ -103,4 +92,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
     return (texts.join(F.broadcast(chosen), "doc_id")
-            .orderBy(*order, F.xxhash64("text")).select("text", "label").collect())
+            .orderBy(*order, F.xxhash64("text")).select("text", "label"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> list:
+    """The rows of ``labelled_texts``, brought to the driver."""
+    return labelled_texts(docs, labels, label, per_class, max_chars).collect()

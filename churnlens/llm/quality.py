@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from churnlens.llm.batches import labelled_sample, schema_with, text_bytes, text_slices
+from churnlens.llm.batches import labelled_texts, schema_with, text_bytes, text_slices
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -216,9 +216,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_c
 
     The sample may be balanced; weights restore the share of good texts among
     all labels.  Without a labelled text the trees call every text good.
+    Texts are counted in tasks, so only their features reach the driver.
     """
-    rows = labelled_sample(docs, labels, "quality", per_class, max_chars)
-    x = features(text_statistics(pa.array([r["text"] for r in rows] or [""], pa.string())))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(list(features(text_statistics(part["text"])))), part["label"]], ["x", "label"])
+
+    sample = labelled_texts(docs, labels, "quality", per_class, max_chars)
+    rows = sample.mapInArrow(measure, "x array<double>, label int").collect()
+    x = np.array([r["x"] for r in rows]) if rows else features(text_statistics(pa.array([""])))
     y = np.array([float(r["label"]) for r in rows] or [1.0])
     shares = dict(labels.where("quality is not null").groupBy(F.col("quality").cast("int")).count().collect())
     weights = np.where(y > 0, shares.get(1, 1) / max(y.sum(), 1), shares.get(0, 1) / max((1 - y).sum(), 1))

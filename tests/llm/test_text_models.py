@@ -1,6 +1,7 @@
 """Classifiers and the language model, on small made-up texts."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -67,6 +68,20 @@ def test_quality_keeps_the_share_of_good_labels_in_a_balanced_sample(spark):
     assert quality.judge_quality(docs, trees).first()["quality"] == pytest.approx(0.9, abs=0.01)
 
 
+def test_labelled_texts_are_counted_in_tasks(spark, monkeypatch):
+    counted, driver = quality.text_statistics, os.getpid()
+
+    def elsewhere(column):
+        assert os.getpid() != driver
+        return counted(column)
+
+    monkeypatch.setattr(quality, "text_statistics", elsewhere)
+    docs = spark.createDataFrame([(i, "word " * (1 + 50 * (i % 2)), None) for i in range(40)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    low, high = quality.fit_quality(docs, labels).probability(quality.features(counted(pa.array(["word", "word " * 51]))))
+    assert low < 0.1 and high > 0.9
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(4)
     emission, transition = rng.normal(size=9), rng.normal(size=(2, 2))
